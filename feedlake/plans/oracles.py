@@ -1,0 +1,18 @@
+"""DuckDB SQL that states what a query returns, kept beside the jobs as ``<query>.sql``.
+
+The SQL reads the input tables as views named after them; tests run it next
+to the Spark job over the same tables and compare the results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Every ``<query>.sql`` file of this package, by query name."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
