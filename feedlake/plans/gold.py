@@ -79,3 +79,65 @@ def approx_distinct_articles_job(spark: SparkSession, tables_dir: str) -> DataFr
         F.approx_count_distinct("id", rsd=0.01).cast("double").alias("approx_articles")
     )
     return out
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them).
+
+WINDOW_MICROS = 300_000_000
+
+
+def _windowed_sql(table: str, where: str = "event_time IS NOT NULL") -> str:
+    return (
+        f"SELECT *, (epoch_us(event_time) // {WINDOW_MICROS}) * {WINDOW_MICROS} AS w "
+        f"FROM {table} WHERE {where}"
+    )
+
+
+def _bounds_sql() -> str:
+    return f"make_timestamp(w) AS window_start, make_timestamp(w + {WINDOW_MICROS}) AS window_end"
+
+
+STOCK_WINDOWS_SQL = f"""
+SELECT ticker, {_bounds_sql()}, avg(close) AS avg_close, avg(volume) AS avg_volume
+FROM ({_windowed_sql("stocks")}) GROUP BY ticker, w
+"""
+
+SENTIMENT_WINDOWS_SQL = f"""
+SELECT {_bounds_sql()}, avg(sentiment_polarity) AS avg_sentiment,
+       avg(sentiment_subjectivity) AS avg_subjectivity
+FROM ({_windowed_sql("news_posts")}) GROUP BY w
+"""
+
+FX_WINDOWS_SQL = f"""
+SELECT base, target, {_bounds_sql()}, avg(rate) AS avg_rate
+FROM ({_windowed_sql("fx_rates")}) GROUP BY base, target, w
+"""
+
+
+def gold_sql(stocks: str, news: str) -> str:
+    """Gold over two relations: price windows left-joined with sentiment windows."""
+    return f"""
+WITH s AS (
+  SELECT ticker, w, avg(close) AS avg_close, avg(volume) AS avg_volume
+  FROM ({_windowed_sql(stocks)}) GROUP BY ticker, w),
+n AS (
+  SELECT w, avg(sentiment_polarity) AS avg_sentiment, avg(sentiment_subjectivity) AS avg_subjectivity
+  FROM ({_windowed_sql(news)}) GROUP BY w)
+SELECT s.ticker, make_timestamp(s.w) AS window_start, make_timestamp(s.w + {WINDOW_MICROS}) AS window_end,
+       s.avg_close, s.avg_volume, n.avg_sentiment, n.avg_subjectivity
+FROM s LEFT JOIN n ON s.w = n.w
+"""
+
+
+JOIN_SENTIMENT_SQL = gold_sql("stocks", "news_posts")
+FLATTEN_GOLD_WINDOWS_SQL = JOIN_SENTIMENT_SQL
+GOLD_STOCK_SENTIMENT_SQL = gold_sql("(SELECT DISTINCT * FROM stocks)", "(SELECT DISTINCT * FROM news_posts)")
+
+REFERENCE_SQL = {
+    "stock_windows": STOCK_WINDOWS_SQL,
+    "sentiment_windows": SENTIMENT_WINDOWS_SQL,
+    "fx_windows": FX_WINDOWS_SQL,
+    "join_sentiment": JOIN_SENTIMENT_SQL,
+    "flatten_gold_windows": FLATTEN_GOLD_WINDOWS_SQL,
+    "gold_stock_sentiment": GOLD_STOCK_SENTIMENT_SQL,
+}

@@ -112,3 +112,139 @@ def union_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _bronze(spark, tables_dir)
     stocks = read_table(spark, tables_dir, "stocks")
     return staging.union_all(stocks, silver.parse_stocks(bronze, time_unit="s"))
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them).
+
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+
+
+def _num(path: str) -> str:
+    return f"CASE WHEN json_type(v, '{path}') IN {_NUMBER_TYPES} THEN CAST(json_extract(v, '{path}') AS DOUBLE) END"
+
+
+def _str(path: str) -> str:
+    return f"json_extract_string(v, '{path}')"
+
+
+def _payload_sql(topic: str) -> str:
+    """Rows of one topic with ``v``, the payload text when it is a JSON object, else null."""
+    return f"""(SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS v
+  FROM (SELECT *, decode(value) AS txt FROM bronze_messages WHERE topic = '{topic}'))"""
+
+
+_MILLIS = f"CAST(round({_num('$.timestamp')} * 1000) AS BIGINT)"
+_ARRIVAL = 'ingested_at, "partition", "offset"'
+
+PARSED_STOCKS_SQL = f"""
+SELECT {_ARRIVAL}, {_str('$.ticker')} AS ticker, {_num('$.open')} AS open, {_num('$.high')} AS high,
+       {_num('$.low')} AS low, coalesce({_num('$.close')}, {_num('$.price')}) AS close,
+       CAST(trunc({_num('$.volume')}) AS BIGINT) AS volume, {_MILLIS} AS timestamp,
+       make_timestamp({_MILLIS} * 1000) AS event_time
+FROM {_payload_sql(config.STOCK_TOPIC)}
+"""
+
+PARSED_NEWS_SQL = f"""
+SELECT {_ARRIVAL}, {_str('$.id')} AS id, {_str('$.title')} AS title, {_str('$.subnews')} AS subnews,
+       {_num('$.score')} AS score, {_num('$.sentiment_polarity')} AS sentiment_polarity,
+       {_num('$.sentiment_subjectivity')} AS sentiment_subjectivity, {_MILLIS} AS timestamp,
+       make_timestamp({_MILLIS} * 1000) AS event_time, {_str('$.description')} AS description,
+       {_str('$.content')} AS content, {_str('$.author')} AS author, {_str('$.source')} AS source,
+       {_str('$.url')} AS url, {_str('$.image_url')} AS image_url, {_str('$.published_at')} AS published_at
+FROM {_payload_sql(config.NEWS_TOPIC)}
+"""
+
+PARSED_FX_SQL = f"""
+SELECT {_ARRIVAL}, {_str('$.base')} AS base, {_str('$.target')} AS target, {_num('$.rate')} AS rate,
+       {_MILLIS} AS timestamp, make_timestamp({_MILLIS} * 1000) AS event_time
+FROM {_payload_sql(config.FX_TOPIC)}
+"""
+
+
+def _columns(schema) -> str:
+    return ", ".join(schema.fieldNames())
+
+
+def _first_arrival_sql(parsed: str, keys: list[str], schema) -> str:
+    return f"""
+SELECT {_columns(schema)} FROM ({parsed})
+QUALIFY row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY {_ARRIVAL}) = 1
+"""
+
+
+PARSE_STOCKS_SQL = f"SELECT {_columns(schemas.SILVER_STOCKS)} FROM ({PARSED_STOCKS_SQL})"
+PARSE_NEWS_SQL = f"SELECT {_columns(schemas.SILVER_NEWS)} FROM ({PARSED_NEWS_SQL})"
+PARSE_FX_SQL = f"SELECT {_columns(schemas.SILVER_FX)} FROM ({PARSED_FX_SQL})"
+SILVER_STOCKS_BATCH_SQL = _first_arrival_sql(PARSED_STOCKS_SQL, ["ticker", "event_time"], schemas.SILVER_STOCKS)
+SILVER_NEWS_BATCH_SQL = _first_arrival_sql(PARSED_NEWS_SQL, ["id", "event_time"], schemas.SILVER_NEWS)
+SILVER_FX_BATCH_SQL = _first_arrival_sql(PARSED_FX_SQL, ["base", "target", "event_time"], schemas.SILVER_FX)
+
+
+def _gold_over_silver_sql() -> str:
+    from feedlake.plans.gold import gold_sql
+
+    return gold_sql(f"({SILVER_STOCKS_BATCH_SQL})", f"({SILVER_NEWS_BATCH_SQL})")
+
+
+BRONZE_TO_GOLD_BATCH_SQL = _gold_over_silver_sql()
+
+READ_TOPICS_SQL = f"SELECT * FROM bronze_messages WHERE topic IN {tuple(config.FEED_TOPICS)}"
+ROUTE_TOPIC_SQL = f"SELECT * FROM bronze_messages WHERE topic = '{config.NEWS_TOPIC}'"
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset",
+       struct_pack(timestamp := {_num('$.timestamp')}, base := {_str('$.base')},
+                   target := {_str('$.target')}, rate := {_num('$.rate')}) AS payload
+FROM {_payload_sql(config.FX_TOPIC)}
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset",
+  CASE WHEN value IS NULL THEN 'null_value'
+       WHEN NOT json_valid(txt) OR json_type(txt) <> 'OBJECT' THEN 'invalid_json'
+       WHEN coalesce(json_type(txt, '$.timestamp') NOT IN {_NUMBER_TYPES}, true) THEN 'no_timestamp' END AS reason
+FROM (SELECT *, decode(value) AS txt FROM bronze_messages WHERE topic IN {tuple(config.FEED_TOPICS)})
+WHERE reason IS NOT NULL
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", ingested_at,
+         make_timestamp(CAST(round(CAST(json_extract(txt, '$.timestamp') AS DOUBLE) * 1000) AS BIGINT) * 1000) AS event_time
+  FROM (SELECT *, decode(value) AS txt FROM bronze_messages WHERE topic IN {tuple(config.FEED_TOPICS)})
+  WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.timestamp') IN {_NUMBER_TYPES}),
+b AS (SELECT topic, ingested_at, max(event_time) AS m FROM r GROUP BY topic, ingested_at),
+wm AS (SELECT topic, ingested_at,
+         max(m) OVER (PARTITION BY topic ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 2 MINUTE AS watermark FROM b)
+SELECT r.topic, r."partition", r."offset", r.event_time, wm.watermark
+FROM r JOIN wm USING (topic, ingested_at) WHERE r.event_time <= wm.watermark
+"""
+
+DEDUP_EVENTS_SQL = """
+SELECT DISTINCT ON (ticker, event_time) * FROM stocks
+ORDER BY ticker, event_time, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,
+         volume NULLS FIRST, timestamp NULLS FIRST
+"""
+
+UNION_ALL_SQL = f"SELECT {_columns(schemas.SILVER_STOCKS)} FROM stocks UNION ALL {PARSE_STOCKS_SQL}"
+
+REFERENCE_SQL = {
+    "parse_stocks": PARSE_STOCKS_SQL,
+    "parse_news": PARSE_NEWS_SQL,
+    "parse_fx": PARSE_FX_SQL,
+    "silver_stocks_batch": SILVER_STOCKS_BATCH_SQL,
+    "silver_news_batch": SILVER_NEWS_BATCH_SQL,
+    "silver_fx_batch": SILVER_FX_BATCH_SQL,
+    "bronze_to_gold_batch": BRONZE_TO_GOLD_BATCH_SQL,
+    "read_topics": READ_TOPICS_SQL,
+    "route_topic": ROUTE_TOPIC_SQL,
+    "decode_messages": DECODE_MESSAGES_SQL,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "dedup_events": DEDUP_EVENTS_SQL,
+    "union_all": UNION_ALL_SQL,
+    "silver_stocks_stream": SILVER_STOCKS_BATCH_SQL,
+    "silver_news_stream": SILVER_NEWS_BATCH_SQL,
+    "silver_fx_stream": SILVER_FX_BATCH_SQL,
+}
