@@ -15,12 +15,13 @@ def latest_bar(bars: DataFrame) -> DataFrame:
 
     Per ticker (compared exactly as stored), the row with the greatest
     ``bar_time``, then ``polled_at``, then ``close``, then ``volume``, nulls
-    last.  A grouped ``max_by`` combines on the map side, so a ticker with a
+    last; full ties go to the greatest open, high and low, so the pick is
+    deterministic.  A grouped ``max_by`` combines on the map side, so a ticker with a
     large share of the bars is reduced before the shuffle.
     """
     timed = bars.where(F.col("bar_time").isNotNull())
     others = [c for c in BAR_COLUMNS if c != "ticker"]
-    order = F.struct("bar_time", "polled_at", "close", "volume")
+    order = F.struct("bar_time", "polled_at", "close", "volume", "open", "high", "low")
     best = timed.groupBy("ticker").agg(F.max_by(F.struct(*others), order).alias("__bar"))
     return best.select("ticker", *[F.col(f"__bar.{c}").alias(c) for c in others])
 

@@ -301,3 +301,156 @@ def responses_to_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = gold.join_sentiment(windows.stock_windows(quotes), windows.sentiment_windows(news))
     write_table(result, layout.gold("stock_prices"))
     return spark.read.parquet(layout.gold("stock_prices"))
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them).
+
+_REASON_SQL = """CASE
+  WHEN feed IN ('news', 'fx') AND http_status >= 400 THEN 'http_error'
+  WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json'
+  WHEN feed = 'quotes' AND (json_type(body) <> 'OBJECT' OR NOT list_contains(json_keys(body), 'values')) THEN 'no_values'
+  WHEN feed = 'news' AND (json_type(body) <> 'OBJECT' OR coalesce(json_extract_string(body, '$.status') <> 'ok', true))
+    THEN 'status_not_ok'
+  WHEN feed = 'fx' AND json_type(body) <> 'ARRAY' THEN 'not_a_list'
+END"""
+
+SPLIT_RESPONSES_SQL = f"""
+SELECT response_id, feed, reason IS NULL AS ok, reason
+FROM (SELECT *, {_REASON_SQL} AS reason FROM api_responses)
+"""
+
+
+def _usable_sql(feed: str) -> str:
+    return f"(SELECT * FROM (SELECT *, {_REASON_SQL} AS reason FROM api_responses WHERE feed = '{feed}') WHERE reason IS NULL)"
+
+
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_EPOCH_SECONDS = "epoch_us(fetched_at) / 1000000.0"
+
+NORMALIZE_QUOTES_SQL = f"""
+SELECT response_id, request_key AS ticker, CAST(bar->>'close' AS DOUBLE) AS price,
+       CAST(bar->>'open' AS DOUBLE) AS open, CAST(bar->>'high' AS DOUBLE) AS high,
+       CAST(bar->>'low' AS DOUBLE) AS low, CAST(bar->>'volume' AS DOUBLE) AS volume,
+       {_EPOCH_SECONDS} AS timestamp, 'USD' AS currency
+FROM (SELECT *, json_extract(body, '$.values[0]') AS bar FROM {_usable_sql("quotes")})
+WHERE {" AND ".join(f"regexp_matches(coalesce(bar->>'{c}', ''), '{_DECIMAL}')" for c in ("open", "high", "low", "close", "volume"))}
+"""
+
+ARTICLES_SQL = f"""
+SELECT response_id, fetched_at, CAST(i AS INTEGER) AS item_index, e->>'url' AS id, e->>'title' AS title,
+       e->>'description' AS description, e->>'content' AS content, e->>'author' AS author,
+       e->'source'->>'name' AS source, e->>'url' AS url, e->>'urlToImage' AS image_url,
+       e->>'publishedAt' AS published_at, e->>'language' AS language
+FROM (SELECT response_id, fetched_at, i, json_extract(body, '$.articles[' || i || ']') AS e
+      FROM {_usable_sql("news")} AS r,
+           LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(r.body, '$.articles'), 0) AS BIGINT))) AS i))
+WHERE e->>'url' IS NOT NULL AND e->>'url' <> ''
+"""
+NORMALIZE_ARTICLES_SQL = ARTICLES_SQL
+
+NORMALIZE_FX_SQL = f"""
+SELECT response_id, CAST(i AS INTEGER) AS item_index, e->>'base' AS base, e->>'quote' AS target,
+       CASE WHEN json_type(e, '$.rate') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(e->'rate' AS DOUBLE) END AS rate,
+       {_EPOCH_SECONDS} AS timestamp
+FROM (SELECT response_id, fetched_at, i, json_extract(body, '$[' || i || ']') AS e
+      FROM {_usable_sql("fx")} AS r, LATERAL (SELECT unnest(range(CAST(json_array_length(r.body) AS BIGINT))) AS i))
+"""
+
+SAFE_CASTS_SQL = f"""
+SELECT response_id, try_strptime(bar->>'datetime', '%Y-%m-%d %H:%M:%S') AS bar_time,
+       TRY_CAST(bar->>'open' AS DOUBLE) AS open, TRY_CAST(bar->>'high' AS DOUBLE) AS high,
+       TRY_CAST(bar->>'low' AS DOUBLE) AS low, TRY_CAST(bar->>'close' AS DOUBLE) AS close,
+       TRY_CAST(bar->>'volume' AS DOUBLE) AS volume
+FROM (SELECT *, json_extract(body, '$.values[0]') AS bar FROM api_responses
+      WHERE feed = 'quotes' AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(body, '$.values') = 'ARRAY' AND json_array_length(body, '$.values') > 0)
+"""
+
+_TERMS = "|".join(t.replace(" ", " ") for t in feeds.MARKET_TERMS)
+_TERMS_RE = rf"(?i)(^|[^\pL\p{{Nd}}])({_TERMS})([^\pL\p{{Nd}}]|$)"
+
+MATCH_ARTICLES_SQL = f"""
+SELECT response_id, item_index, id, title, description, language FROM ({ARTICLES_SQL})
+WHERE language = 'en' AND (coalesce(regexp_matches(title, '{_TERMS_RE}'), false)
+                           OR coalesce(regexp_matches(description, '{_TERMS_RE}'), false))
+"""
+
+FIRST_SEEN_ARTICLES_SQL = f"""
+SELECT id, response_id, fetched_at, item_index, count(*) OVER (PARTITION BY id) AS sightings
+FROM ({ARTICLES_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, response_id, item_index) = 1
+"""
+
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
+
+def iso_sql(col: str) -> str:
+    return f"CASE WHEN regexp_matches({col}, '{_ISO}') THEN TRY_CAST({col} AS TIMESTAMPTZ) END"
+
+
+NEWEST_ARTICLES_PER_POLL_SQL = f"""
+SELECT response_id, CAST(rank AS INTEGER) AS rank, id, published_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY published_at DESC, id, item_index) AS rank
+  FROM (SELECT response_id, id, item_index, {iso_sql("published_at")} AS published_at FROM ({ARTICLES_SQL}))
+  WHERE published_at IS NOT NULL)
+WHERE rank <= 20
+"""
+
+NEWEST_ARTICLES_SQL = f"""
+SELECT id, published_at, CAST(row_number() OVER (ORDER BY published_at DESC, id) AS INTEGER) AS rank
+FROM (SELECT id, max({iso_sql("published_at")}) AS published_at FROM news_posts
+      WHERE id IS NOT NULL GROUP BY id HAVING max({iso_sql("published_at")}) IS NOT NULL)
+ORDER BY published_at DESC, id LIMIT 20
+"""
+
+LATEST_BAR_SQL = """
+SELECT ticker, bar_time, open, high, low, close, volume, polled_at FROM minute_bars
+WHERE bar_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY bar_time DESC, polled_at DESC NULLS LAST,
+                                                    close DESC NULLS LAST, volume DESC NULLS LAST,
+                                                    open DESC NULLS LAST, high DESC NULLS LAST,
+                                                    low DESC NULLS LAST) = 1
+"""
+
+ARTICLE_TEXT_SQL = "SELECT id, concat_ws(' ', nullif(title, ''), nullif(description, '')) AS article_text FROM news_posts"
+MESSAGE_KEYS_SQL = "SELECT id, encode(coalesce(nullif(source, ''), 'news')) AS key FROM news_posts"
+SURROGATE_KEYS_SQL = """
+SELECT ticker, timestamp,
+       md5(concat_ws('-', coalesce(CAST(ticker AS VARCHAR), '_null_'), coalesce(CAST(timestamp AS VARCHAR), '_null_'))) AS row_key
+FROM stocks
+"""
+
+RESPONSES_TO_GOLD_PRICES_SQL = f"""
+WITH q AS (
+  SELECT ticker, ms, arg_min(price, response_id) AS price, arg_min(volume, response_id) AS volume
+  FROM (SELECT *, (epoch_us(fetched_at) + 500) // 1000 AS ms
+        FROM ({NORMALIZE_QUOTES_SQL.replace("SELECT response_id,", "SELECT response_id, fetched_at,", 1)}))
+  GROUP BY ticker, ms)
+SELECT ticker, make_timestamp((ms * 1000 // 300000000) * 300000000) AS window_start,
+       make_timestamp((ms * 1000 // 300000000) * 300000000 + 300000000) AS window_end,
+       avg(price) AS avg_close, avg(volume) AS avg_volume
+FROM q GROUP BY ALL
+"""
+
+REFERENCE_SQL = {
+    "split_responses": SPLIT_RESPONSES_SQL,
+    "normalize_quotes": NORMALIZE_QUOTES_SQL,
+    "normalize_articles": NORMALIZE_ARTICLES_SQL,
+    "normalize_fx": NORMALIZE_FX_SQL,
+    "safe_casts": SAFE_CASTS_SQL,
+    "match_articles": MATCH_ARTICLES_SQL,
+    "first_seen_articles": FIRST_SEEN_ARTICLES_SQL,
+    "newest_articles": NEWEST_ARTICLES_SQL,
+    "newest_articles_per_poll": NEWEST_ARTICLES_PER_POLL_SQL,
+    "latest_bar": LATEST_BAR_SQL,
+    "article_text": ARTICLE_TEXT_SQL,
+    "message_keys": MESSAGE_KEYS_SQL,
+    "surrogate_keys": SURROGATE_KEYS_SQL,
+}
+
+PARTIAL_SQL = {
+    "responses_to_gold": (
+        RESPONSES_TO_GOLD_PRICES_SQL,
+        ["ticker", "window_start", "window_end", "avg_close", "avg_volume"],
+    ),
+}

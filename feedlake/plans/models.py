@@ -22,8 +22,16 @@ STARTER_FILTERED = "starter_filtered_model"
 
 
 def catalog_warehouse(spark: SparkSession) -> str:
-    """The folder catalog databases are created in, under the shared storage root."""
-    return f"{config.storage_root(spark)}/feedlake/warehouse"
+    """The folder catalog databases are created in, under the shared storage root.
+
+    A persistent metastore keeps databases across applications, so their
+    folder is fixed.  A session's in-memory catalog starts empty, so each
+    application gets its own folder and never meets tables it cannot see.
+    """
+    base = f"{config.storage_root(spark)}/feedlake/warehouse"
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
+        return base
+    return f"{base}/{spark.sparkContext.applicationId}"
 
 
 def register_silver(spark: SparkSession, tables_dir: str) -> None:
@@ -167,3 +175,86 @@ def source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     config.prepare_session(spark)
     sources = {t: (read_table(spark, tables_dir, t), "event_time") for t in SILVER_TABLES}
     return quality.source_freshness(sources, as_of=quality.FRESHEST)
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them).
+
+
+def _key_sql(*cols: str) -> str:
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '_null_')" for c in cols)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def _iso_sql(col: str) -> str:
+    from feedlake.plans.feeds import iso_sql
+
+    return iso_sql(col)
+
+
+STG_STOCK_PRICES_SQL = f"""
+SELECT {_key_sql("ticker", "timestamp")} AS stock_id, ticker, open, high, low, close,
+       CAST(volume AS DOUBLE) AS volume, make_timestamp(timestamp * 1000) AS timestamp
+FROM stocks WHERE ticker IS NOT NULL
+"""
+
+STG_NEWS_POSTS_SQL = f"""
+SELECT {_key_sql("id", "published_at")} AS news_id, id, title, description, content, author, source, url,
+       image_url AS url_to_image, {_iso_sql("published_at")} AS published_at,
+       sentiment_polarity AS sentiment_score, sentiment_subjectivity
+FROM news_posts WHERE id IS NOT NULL
+"""
+
+STG_FX_RATES_SQL = f"""
+SELECT {_key_sql("base", "target", "timestamp")} AS fx_rate_id, base AS base_currency, target AS target_currency,
+       rate, make_timestamp(timestamp * 1000) AS timestamp
+FROM fx_rates WHERE base IS NOT NULL AND target IS NOT NULL
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH t AS (
+  SELECT 'stocks' AS table_name, max(event_time) AS newest FROM stocks
+  UNION ALL SELECT 'news_posts', max(event_time) FROM news_posts
+  UNION ALL SELECT 'fx_rates', max(event_time) FROM fx_rates),
+a AS (SELECT *, (epoch_us(max(newest) OVER ()) - epoch_us(newest)) / 60000000.0 AS age_minutes FROM t)
+SELECT table_name, newest, age_minutes,
+       CASE WHEN newest IS NULL OR age_minutes > 60 THEN 'error' WHEN age_minutes > 30 THEN 'warn' ELSE 'pass' END AS status
+FROM a
+"""
+
+
+def _gold_sql() -> str:
+    from feedlake.plans.gold import GOLD_STOCK_SENTIMENT_SQL
+
+    return GOLD_STOCK_SENTIMENT_SQL
+
+
+REFERENCE_SQL = {
+    "check_unique": "SELECT id, count(*) AS n_rows FROM news_posts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1",
+    "check_not_null": "SELECT * FROM stocks WHERE ticker IS NULL",
+    "require_keys": "SELECT * FROM fx_rates WHERE base IS NOT NULL AND target IS NOT NULL",
+    "scan_path": "SELECT * FROM news_posts",
+    "scan_source": "SELECT * FROM stocks",
+    "starter_union_model": "SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INTEGER) AS id",
+    "starter_filtered_model": "SELECT 1 AS id",
+    "starter_model_tests": """
+SELECT * FROM (VALUES ('starter_union_model', 'unique', 0::BIGINT, 'pass'),
+                      ('starter_union_model', 'not_null', 1::BIGINT, 'fail'),
+                      ('starter_filtered_model', 'unique', 0::BIGINT, 'pass'),
+                      ('starter_filtered_model', 'not_null', 0::BIGINT, 'pass')) AS t(model, test, failures, status)
+""",
+    "source_freshness": SOURCE_FRESHNESS_SQL,
+    "materialize_table": _gold_sql(),
+}
+
+# Staging views carry a load-time column (the time of each read) that no SQL
+# can reproduce, so their reference covers every other column.
+PARTIAL_SQL = {
+    "stg_stock_prices": (STG_STOCK_PRICES_SQL, ["stock_id", "ticker", "open", "high", "low", "close", "volume", "timestamp"]),
+    "stg_news_posts": (
+        STG_NEWS_POSTS_SQL,
+        ["news_id", "id", "title", "description", "content", "author", "source", "url", "url_to_image",
+         "published_at", "sentiment_score", "sentiment_subjectivity"],
+    ),
+    "stg_fx_rates": (STG_FX_RATES_SQL, ["fx_rate_id", "base_currency", "target_currency", "rate", "timestamp"]),
+    "materialize_view": (STG_FX_RATES_SQL, ["fx_rate_id", "base_currency", "target_currency", "rate", "timestamp"]),
+}
