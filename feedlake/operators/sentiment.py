@@ -22,8 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from feedlake.functions import article_text
 
@@ -123,8 +126,6 @@ def _score_inline(text: Column, lex: Lexicon) -> Column:
 
 def score_text_python(text: str | None, lex: Lexicon) -> tuple[float, float]:
     """The same scoring rule in plain Python, for word lists too large to inline."""
-    import regex
-
     if not text:
         return 0.0, 0.0
     tokens = regex.findall(r"[\p{L}']+", text.lower())
@@ -150,9 +151,6 @@ def score_text_python(text: str | None, lex: Lexicon) -> tuple[float, float]:
 
 
 def _score_broadcast(text: Column, lex: Lexicon, spark) -> Column:
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     shared = spark.sparkContext.broadcast(lex)
 
     @pandas_udf("struct<polarity: double, subjectivity: double>")
