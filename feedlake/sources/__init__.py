@@ -12,6 +12,7 @@ from feedlake.sources.messages import publish_messages, read_messages, read_topi
 from feedlake.sources.tables import (
     append_table,
     land_bronze,
+    read_sink,
     read_table,
     scan_path,
     stream_table,
@@ -26,6 +27,7 @@ __all__ = [
     "materialize_view",
     "publish_messages",
     "read_messages",
+    "read_sink",
     "read_table",
     "read_topics",
     "register_tables",

@@ -28,6 +28,15 @@ def scan_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
+def read_sink(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """A table written by a streaming sink, read through its commit log.
+
+    The schema is given, so a sink that has committed only empty batches
+    reads as an empty table instead of failing schema inference.
+    """
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A stored input table by name inside a folder of tables."""
     return scan_path(spark, table_path(tables_dir, name), fmt)

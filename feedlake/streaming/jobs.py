@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlake import config, schemas
 from feedlake.config import table_path
 from feedlake.operators.sentiment import load_lexicon
-from feedlake.sources import append_table, read_messages, read_table, stream_table
+from feedlake.sources import append_table, read_messages, read_sink, read_table, stream_table
 from feedlake.streaming.bronze import start_bronze_ingest
 from feedlake.streaming.first_seen import first_seen_stream
 from feedlake.streaming.gold import start_fx_gold, start_gold
@@ -23,8 +23,16 @@ from feedlake.streaming.silver import SILVER_TABLES, run_silver, start_silver
 from feedlake.streaming.supervise import await_all
 
 
+SILVER_SCHEMAS = {"stocks": schemas.SILVER_STOCKS, "news_posts": schemas.SILVER_NEWS, "fx_rates": schemas.SILVER_FX}
+GOLD_SCHEMA = (
+    "ticker string, window_start timestamp, window_end timestamp, avg_close double, avg_volume double, "
+    "avg_sentiment double, avg_subjectivity double"
+)
+FX_GOLD_SCHEMA = "base string, target string, window_start timestamp, window_end timestamp, avg_rate double"
+
+
 def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.BRONZE.fieldNames())
+    return read_sink(spark, path, schemas.BRONZE).select(*schemas.BRONZE.fieldNames())
 
 
 def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def _silver_stream_job(spark: SparkSession, tables_dir: str, table: str) -> Data
     layout = config.new_layout(spark, f"silver-stream-{table}")
     q = start_silver(spark, layout, table, bronze_path=table_path(tables_dir, "bronze_messages"))
     await_all(spark, [q])
-    return spark.read.parquet(layout.silver(table))
+    return read_sink(spark, layout.silver(table), SILVER_SCHEMAS[table])
 
 
 def silver_stocks_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +73,7 @@ def silver_fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = config.new_layout(spark, "silver-fanout")
     run_silver(spark, layout, bronze_path=table_path(tables_dir, "bronze_messages"))
     counts = [
-        spark.read.parquet(layout.silver(t)).agg(F.count(F.lit(1)).alias("row_count")).select(
+        read_sink(spark, layout.silver(t), SILVER_SCHEMAS[t]).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
         )
         for t in SILVER_TABLES
@@ -82,7 +90,7 @@ def gold_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = config.new_layout(spark, "gold-stream")
     q = start_gold(spark, layout, table_path(tables_dir, "stocks"), table_path(tables_dir, "news_posts"))
     await_all(spark, [q])
-    return spark.read.parquet(layout.gold("stock_prices")).select(*schemas.GOLD_COLUMNS)
+    return read_sink(spark, layout.gold("stock_prices"), GOLD_SCHEMA).select(*schemas.GOLD_COLUMNS)
 
 
 def fx_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +99,7 @@ def fx_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = config.new_layout(spark, "fx-gold-stream")
     q = start_fx_gold(spark, layout, table_path(tables_dir, "fx_rates"))
     await_all(spark, [q])
-    return spark.read.parquet(layout.gold("fx_rates"))
+    return read_sink(spark, layout.gold("fx_rates"), FX_GOLD_SCHEMA)
 
 
 def first_seen_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +110,7 @@ def first_seen_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = layout.table("feeds", "first_seen")
     q = append_table(first_seen_stream(news), sink, layout.checkpoint("feeds", "first_seen"))
     await_all(spark, [q])
-    return spark.read.parquet(sink)
+    return read_sink(spark, sink, schemas.SILVER_NEWS)
 
 
 def publish_feeds_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +121,51 @@ def publish_feeds_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     q, publisher = start_publisher(spark, table_path(tables_dir, "api_responses"), layout, lexicon)
     await_all(spark, [q])
     return read_messages(spark, publisher.messages_path)
+
+
+# Reference SQL (DuckDB, over the input tables as views named after them).
+
+
+def _closed_windows_sql() -> str:
+    from feedlake.plans.gold import gold_sql
+
+    final_mark = (
+        "(SELECT least((SELECT max(event_time) FROM stocks), (SELECT max(event_time) FROM news_posts))"
+        " - INTERVAL 2 MINUTE)"
+    )
+    body = gold_sql("(SELECT DISTINCT * FROM stocks)", "(SELECT DISTINCT * FROM news_posts)")
+    return f"SELECT * FROM ({body}) WHERE window_end <= CAST({final_mark} AS TIMESTAMP)"
+
+
+def _closed_fx_windows_sql() -> str:
+    from feedlake.plans.gold import FX_WINDOWS_SQL
+
+    body = FX_WINDOWS_SQL.replace("FROM fx_rates", "FROM (SELECT DISTINCT * FROM fx_rates)")
+    mark = "(SELECT max(event_time) - INTERVAL 2 MINUTE FROM fx_rates)"
+    return f"SELECT * FROM ({body}) WHERE window_end <= CAST({mark} AS TIMESTAMP)"
+
+
+def _silver_counts_sql() -> str:
+    from feedlake.plans.silver import SILVER_FX_BATCH_SQL, SILVER_NEWS_BATCH_SQL, SILVER_STOCKS_BATCH_SQL
+
+    return f"""
+SELECT 'stocks' AS table_name, count(*) AS row_count FROM ({SILVER_STOCKS_BATCH_SQL})
+UNION ALL SELECT 'news_posts', count(*) FROM ({SILVER_NEWS_BATCH_SQL})
+UNION ALL SELECT 'fx_rates', count(*) FROM ({SILVER_FX_BATCH_SQL})
+"""
+
+
+REFERENCE_SQL = {
+    "gold_stream": _closed_windows_sql(),
+    "fx_windows_stream": _closed_fx_windows_sql(),
+    "silver_fanout": _silver_counts_sql(),
+}
+
+# Landing time and the choice among one id's rows are open; the rest is stated.
+PARTIAL_SQL = {
+    "bronze_ingest": (
+        "SELECT * FROM bronze_messages WHERE topic IN ('stock-prices', 'news-posts', 'fx-rates')",
+        ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"],
+    ),
+    "first_seen_stream": ("SELECT DISTINCT id FROM news_posts WHERE id IS NOT NULL AND id <> ''", ["id"]),
+}
