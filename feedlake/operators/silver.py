@@ -201,9 +201,12 @@ def late_arrivals(
     """Messages a watermark would drop, taking each landing time as one micro-batch.
 
     A row's watermark is the newest event time of its topic in strictly
-    earlier landing batches, minus the allowed lateness.  The running maximum
-    is computed over one row per (topic, landing batch), which grows with the
-    number of micro-batches, not with the number of messages.
+    earlier landing batches, minus the allowed lateness.
+
+    The running maximum is a two-level prefix maximum over one row per
+    (topic, landing batch): the maximum of all earlier days, then the
+    running maximum within the day.  Each window sorts at most one day of
+    batches or one topic's days, so no task holds a whole topic's history.
     """
     ts = F.from_json(F.col("value").cast("string"), "timestamp double").getField("timestamp")
     rows = (
@@ -213,12 +216,32 @@ def late_arrivals(
         .dropDuplicates(["topic", "partition", "offset"])
         .withColumn("event_time", F.timestamp_millis("ms"))
     )
-    batches = rows.groupBy("topic", "ingested_at").agg(F.max("event_time").alias("batch_max"))
-    earlier = Window.partitionBy("topic").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = batches.select(
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
+    batches = (
+        rows.groupBy("topic", "ingested_at").agg(F.max("event_time").alias("batch_max")).withColumn("day", day)
+    )
+    before = Window.unboundedPreceding
+    earlier_days = (
+        batches.groupBy("topic", "day")
+        .agg(F.max("batch_max").alias("day_max"))
+        .select(
+            "topic",
+            "day",
+            F.max("day_max").over(Window.partitionBy("topic").orderBy("day").rowsBetween(before, -1)).alias("prior"),
+        )
+    )
+    within_day = batches.select(
+        "topic",
+        "day",
+        "ingested_at",
+        F.max("batch_max")
+        .over(Window.partitionBy("topic", "day").orderBy("ingested_at").rowsBetween(before, -1))
+        .alias("earlier"),
+    )
+    marks = within_day.join(earlier_days, ["topic", "day"]).select(
         "topic",
         "ingested_at",
-        (F.max("batch_max").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("watermark"),
+        (F.greatest("earlier", "prior") - F.expr(f"INTERVAL {lateness}")).alias("watermark"),
     )
     joined = rows.join(marks, ["topic", "ingested_at"], "inner")
     return joined.where(F.col("event_time") <= F.col("watermark")).select(
