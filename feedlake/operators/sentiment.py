@@ -30,8 +30,9 @@ from pyspark.sql.functions import pandas_udf
 
 from feedlake.functions import article_text
 
-# Largest word list inlined into the plan as literal maps.
-INLINE_LIMIT = 5_000
+# Largest word list inlined into the plan as literal maps.  A map lookup
+# scans the keys, so a long list is better served by a hash lookup in Python.
+INLINE_LIMIT = 500
 
 TOKEN_PATTERN = r"[\p{L}']+"
 NEGATION = -0.5
@@ -118,10 +119,15 @@ def _score_inline(text: Column, lex: Lexicon) -> Column:
         ),
     )
     n = total["n"]
-    return F.struct(
+    scores = F.struct(
         F.when(n > 0, total["p"] / n).otherwise(F.lit(0.0)).alias("polarity"),
         F.when(n > 0, total["s"] / n).otherwise(F.lit(0.0)).alias("subjectivity"),
     )
+    # A hash-set overlap test first: text without any lexicon word skips the
+    # per-token pass and scores zero.
+    words = F.array(*[F.lit(w) for w in lex.words]) if lex.words else F.array().cast("array<string>")
+    none = F.struct(F.lit(0.0).alias("polarity"), F.lit(0.0).alias("subjectivity"))
+    return F.when(F.coalesce(F.arrays_overlap(tokens, words), F.lit(False)), scores).otherwise(none)
 
 
 def score_text_python(text: str | None, lex: Lexicon) -> tuple[float, float]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedlake.config import table_path
+from feedlake.config import prepare_streaming, table_path
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -109,6 +109,7 @@ def append_table(
     processes everything available and stops, so repeated runs on the same
     checkpoint continue where the last one ended.
     """
+    prepare_streaming(stream.sparkSession)
     writer = _stream_writer(stream, checkpoint, trigger, "append", partition_by, fmt, query_name)
     return writer.start(path)
 
