@@ -21,14 +21,19 @@ def decode_json(value: Column | str, schema: StructType | str) -> Column:
     return F.from_json(_col(value).cast("string"), schema)
 
 
+# ISO-8601 with microseconds and offset, so encoded timestamps keep their exact instant.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def encode_json(*cols: Column | str) -> Column:
     """A record to UTF-8 JSON bytes, keeping null fields as ``null``.
 
     Spark's default leaves null fields out, which would make a message and
-    its decoded row differ in shape.
+    its decoded row differ in shape; timestamps are written with microseconds.
     """
     record = F.struct(*[_col(c) for c in cols])
-    return F.encode(F.to_json(record, {"ignoreNullFields": "false"}), "UTF-8")
+    options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    return F.encode(F.to_json(record, options), "UTF-8")
 
 
 def json_field(col: Column | str, path: str) -> Column:

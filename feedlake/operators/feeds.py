@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -82,11 +82,16 @@ def failures(responses: DataFrame) -> DataFrame:
     )
 
 
-def newest_bar_fields(responses: DataFrame) -> DataFrame:
-    """The first (newest) bar of each quote response with a non-empty list, as text."""
-    bar = F.get(F.from_json("body", schemas.QUOTE_BODY).getField("values"), 0)
-    out = responses.select("*", bar.alias("bar"))
-    return out.where(F.col("bar").isNotNull())
+def newest_bar_fields(responses: DataFrame, valid=None) -> DataFrame:
+    """The first (newest) bar of each quote response with a non-empty list, as text.
+
+    The body is parsed once per row: the bar comes out of a generator, so
+    checks on it (``valid``, a function of the bar column) run on the parsed
+    value instead of being pushed below the parse and parsing it again.
+    """
+    first = F.slice(F.from_json("body", schemas.QUOTE_BODY).getField("values"), 1, 1)
+    kept = F.filter(first, lambda b: b.isNotNull() & (valid(b) if valid is not None else F.lit(True)))
+    return responses.select("*", F.explode(kept).alias("bar"))
 
 
 def safe_bar_casts(responses: DataFrame) -> DataFrame:
@@ -100,6 +105,9 @@ def safe_bar_casts(responses: DataFrame) -> DataFrame:
     )
 
 
+QUOTE_NUMBERS = ("open", "high", "low", "close", "volume")
+
+
 def normalize_quotes(
     responses: DataFrame, tickers: Sequence[str] | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -110,14 +118,19 @@ def normalize_quotes(
     seconds: the quote's event time is when it was fetched.  ``carry`` names
     response columns to keep alongside.
     """
-    bars = newest_bar_fields(usable(responses, "quotes"))
+    quotes = usable(responses, "quotes")
     if tickers is not None:
-        bars = bars.where(F.col("request_key").isin(list(tickers)))
-    numbers = ("open", "high", "low", "close", "volume")
-    complete = bars
-    for c in numbers:
-        complete = complete.where(is_decimal_text(F.col(f"bar.{c}")))
-    return complete.select(
+        quotes = quotes.where(F.col("request_key").isin(list(tickers)))
+
+    def complete(bar: Column) -> Column:
+        checks = [is_decimal_text(bar[c]) for c in QUOTE_NUMBERS]
+        out = checks[0]
+        for c in checks[1:]:
+            out = out & c
+        return out
+
+    bars = newest_bar_fields(quotes, complete)
+    return bars.select(
         "response_id",
         F.col("request_key").alias("ticker"),
         F.col("bar.close").cast("double").alias("price"),

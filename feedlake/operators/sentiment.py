@@ -84,12 +84,16 @@ def _literal_map(entries: dict) -> Column:
     )
 
 
-def _score_inline(text: Column, lex: Lexicon) -> Column:
+def tokenize(text: Column) -> Column:
+    """Lower-cased tokens: maximal runs of Unicode letters and apostrophes."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+
+
+def _score_inline(tokens: Column, lex: Lexicon) -> Column:
     pol = _literal_map({w: p for w, (p, _) in lex.words.items()})
     subj = _literal_map({w: s for w, (_, s) in lex.words.items()})
     factor = _literal_map(lex.intensifiers)
     negators = F.array(*[F.lit(w) for w in sorted(lex.negators)]) if lex.negators else F.array().cast("array<string>")
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
     def hit(tok: Column, i: Column) -> Column:
         prev = F.get(tokens, i - 1)
@@ -168,21 +172,25 @@ def _score_broadcast(text: Column, lex: Lexicon, spark) -> Column:
     return score(text)
 
 
-def sentiment_scores(text: Column, lex: Lexicon, spark=None) -> Column:
-    """``struct<polarity, subjectivity>`` for a text column under a word list."""
-    if lex.size <= INLINE_LIMIT:
-        return _score_inline(text, lex)
-    if spark is None:
-        raise ValueError("a large word list needs the session to broadcast it")
-    return _score_broadcast(text, lex, spark)
+def sentiment_scores(df: DataFrame, text: Column, lex: Lexicon, name: str = "sentiment") -> DataFrame:
+    """``df`` with a ``struct<polarity, subjectivity>`` column ``name`` scoring ``text``.
+
+    The text is tokenized once into its own column first: the per-token pass
+    reads its neighbours from that column, and an expression referenced
+    inside a higher-order function would otherwise be evaluated again for
+    every token.
+    """
+    if lex.size > INLINE_LIMIT:
+        return df.withColumn(name, _score_broadcast(text, lex, df.sparkSession))
+    tokenized = df.withColumn("__tokens", tokenize(text))
+    return tokenized.withColumn(name, _score_inline(F.col("__tokens"), lex)).drop("__tokens")
 
 
 def score_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, text: Column | None = None) -> DataFrame:
     """Replace ``sentiment_polarity`` and ``sentiment_subjectivity`` with lexicon scores."""
     lex = lexicon if isinstance(lexicon, Lexicon) else load_lexicon(lexicon)
     text = text if text is not None else article_text("title", "description")
-    scores = sentiment_scores(text, lex, df.sparkSession)
-    scored = df.withColumn("__score", scores)
+    scored = sentiment_scores(df, text, lex, "__score")
     out = scored.withColumn("sentiment_polarity", F.col("__score.polarity")).withColumn(
         "sentiment_subjectivity", F.col("__score.subjectivity")
     )

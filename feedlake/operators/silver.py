@@ -48,6 +48,16 @@ def _payload_schema(schema: StructType, time_unit: str) -> StructType:
     )
 
 
+def with_present(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as column ``name``, keeping only rows where it is not null.
+
+    The value comes out of a generator, so it is computed once per row: a
+    plain filter on it would be pushed below the projection and evaluate an
+    expensive expression (a JSON parse) a second time.
+    """
+    return df.select("*", F.explode(F.filter(F.array(value), lambda v: v.isNotNull())).alias(name))
+
+
 def parse_stocks(bronze: DataFrame, time_unit: str = "ms", carry: Sequence[str] = ()) -> DataFrame:
     """stock-prices envelopes to typed quotes with ``event_time``.
 
@@ -189,8 +199,9 @@ def quarantine(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS) ->
         .when(F.json_object_keys(text).isNull(), F.lit("invalid_json"))
         .when(ts.isNull() | F.isnan(ts), F.lit("no_timestamp"))
     )
-    bad = read_topics_filter(bronze, topics).select("topic", "partition", "offset", reason.alias("reason"))
-    return bad.where(F.col("reason").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    feeds = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "value")
+    bad = with_present(feeds, "reason", reason).drop("value")
+    return bad.dropDuplicates(["topic", "partition", "offset"])
 
 
 def late_arrivals(
@@ -209,10 +220,10 @@ def late_arrivals(
     batches or one topic's days, so no task holds a whole topic's history.
     """
     ts = F.from_json(F.col("value").cast("string"), "timestamp double").getField("timestamp")
+    envelopes = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "ingested_at", "value")
     rows = (
-        read_topics_filter(bronze, topics)
-        .select("topic", "partition", "offset", "ingested_at", seconds_to_millis(ts).alias("ms"))
-        .where(F.col("ms").isNotNull())
+        with_present(envelopes, "ms", seconds_to_millis(ts))
+        .drop("value")
         .dropDuplicates(["topic", "partition", "offset"])
         .withColumn("event_time", F.timestamp_millis("ms"))
     )

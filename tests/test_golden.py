@@ -103,7 +103,7 @@ SENTIMENT_CASES = [
 @pytest.mark.parametrize("text,polarity,subjectivity", SENTIMENT_CASES)
 def test_sentiment_golden_cases(spark, text, polarity, subjectivity):
     df = spark.createDataFrame([(text,)], "t string")
-    row = df.select(sentiment.sentiment_scores(F.col("t"), GOLDEN_LEXICON).alias("s")).first()["s"]
+    row = sentiment.sentiment_scores(df, F.col("t"), GOLDEN_LEXICON, "s").first()["s"]
     assert row["polarity"] == pytest.approx(polarity)
     assert row["subjectivity"] == pytest.approx(subjectivity)
     assert sentiment.score_text_python(text, GOLDEN_LEXICON) == pytest.approx((polarity, subjectivity))

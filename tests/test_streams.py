@@ -174,3 +174,48 @@ def test_stream_equals_batch_in_one_micro_batch(spark, tmp_path, table, keys):
     streamed = spark.read.parquet(layout.silver(table))
     batch = silver_ops.silver_table(read_table(spark, folder, "bronze_messages"), table)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_producer_stream_publishes_each_article_once_across_batches_and_restarts(spark, tmp_path):
+    import os
+
+    from feedlake.operators import feeds
+    from feedlake.operators.sentiment import load_lexicon
+    from feedlake.sources import read_messages, read_table
+    from feedlake.streaming.producers import start_publisher
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    responses = read_table(spark, folder, "api_responses")
+    cut = responses.approxQuantile("response_id", [0.5], 0.0)[0]
+    source = str(tmp_path / "responses")
+    responses.where(F.col("response_id") <= cut).coalesce(1).write.parquet(source)
+    layout = Layout(str(tmp_path / "run"))
+    lexicon = load_lexicon(read_table(spark, folder, "sentiment_lexicon"))
+    q, publisher = start_publisher(spark, source, layout, lexicon, max_files_per_trigger=1)
+    await_all(spark, [q])
+    responses.where(F.col("response_id") > cut).coalesce(1).write.mode("append").parquet(source)
+    q, publisher = start_publisher(spark, source, layout, lexicon, max_files_per_trigger=1)
+    await_all(spark, [q])
+    messages = read_messages(spark, publisher.messages_path)
+    news_ids = [json.loads(m.value)["id"] for m in messages.where(F.col("topic") == "news-posts").collect()]
+    expected_ids = {r.id for r in feeds.normalize_articles(responses).select("id").distinct().collect()}
+    assert len(news_ids) == len(set(news_ids)) == len(expected_ids)
+    assert set(news_ids) == expected_ids
+    failures = spark.read.parquet(publisher.failures_path)
+    assert failures.count() == feeds.failures(responses).count()
+    assert messages.where(F.col("topic") == "stock-prices").count() == feeds.normalize_quotes(responses).count()
+
+
+def test_a_failing_query_stops_the_group(spark, tmp_path):
+    def explode(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    rates = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    failing = rates.writeStream.foreachBatch(explode).option("checkpointLocation", str(tmp_path / "a")).start()
+    healthy = (
+        rates.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "b"))
+        .trigger(processingTime="1 second").start()
+    )
+    with pytest.raises(Exception):
+        await_all(spark, [failing, healthy])
+    assert not healthy.isActive and not failing.isActive
