@@ -65,3 +65,6 @@ def start_fx_gold(
     return append_table(
         fx_gold_stream(fx), layout.gold("fx_rates"), layout.checkpoint("gold", "fx_rates"), layout.fmt, trigger
     )
+
+
+run_gold = start_gold

@@ -219,3 +219,26 @@ def test_a_failing_query_stops_the_group(spark, tmp_path):
     with pytest.raises(Exception):
         await_all(spark, [failing, healthy])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_pipeline_resumes_to_the_same_gold(spark, tmp_path):
+    from feedlake.streaming.pipeline import resume_pipeline, run_pipeline
+
+    source = str(tmp_path / "source")
+    docs = [_stock_message("AAA", s, close=float(s)) for s in (1000, 1100, 1400)]
+    _write_envelopes(spark, source, docs)
+    news = json.dumps({"id": "u", "timestamp": 1010.0, "sentiment_polarity": 0.5, "sentiment_subjectivity": 0.5})
+    _write_envelopes(spark, source, [news], topic="news-posts", start_offset=10)
+    layout = Layout(str(tmp_path / "run"))
+    run_pipeline(spark, source, layout, starting="earliest")
+    closing = json.dumps({"id": "z", "timestamp": 9000.0, "sentiment_polarity": 0.0, "sentiment_subjectivity": 0.0})
+    _write_envelopes(spark, source, [_stock_message("AAA", 9000)], start_offset=20)
+    _write_envelopes(spark, source, [closing], topic="news-posts", start_offset=21)
+    resume_pipeline(spark, source, layout)
+    resume_pipeline(spark, source, layout)
+    rows = sorted(spark.read.parquet(layout.gold("stock_prices")).collect(), key=lambda r: r.window_start)
+    assert [(r.window_start, r.avg_close, r.avg_sentiment) for r in rows] == [
+        (EPOCH + dt.timedelta(seconds=900), 1050.0, 0.5),
+        (EPOCH + dt.timedelta(seconds=1200), 1400.0, None),
+    ]
+    assert spark.read.parquet(layout.silver("stocks")).count() == 4
