@@ -264,22 +264,27 @@ def responses_to_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Quotes take the poll time rounded to the millisecond as event time, and
     records of one ticker in one millisecond count once; articles are the
-    news producer's (first sighting, lexicon sentiment).
+    news producer's (first sighting, lexicon sentiment).  Normalized quote
+    records are staged once, and both the messages and the silver quotes are
+    derived from the staged table, so each response body is parsed once.
     """
     responses = _responses(spark, tables_dir)
     lexicon = sentiment.load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
     layout = config.new_layout(spark, "responses-to-gold")
     write_table(feeds.failures(responses), layout.table("feeds", "failures"))
+    staged_quotes = layout.table("feeds", "quote_records")
+    write_table(feeds.normalize_quotes(responses, carry=["fetched_at"]), staged_quotes)
+    records = spark.read.parquet(staged_quotes)
+
     sink = layout.table("messages", "out")
-    publish_messages(quote_messages(responses), sink)
+    fields = ["ticker", "price", "open", "high", "low", "volume", "timestamp", "currency"]
+    publish_messages(to_messages(records, config.STOCK_TOPIC, "ticker", fields), sink)
     publish_messages(fx_messages(responses), sink)
     publish_messages(publish_new_articles(spark, responses, lexicon, layout), sink)
 
-    quotes = feeds.normalize_quotes(responses, carry=["fetched_at"]).withColumn(
-        "ms", epoch_micros_to_millis("fetched_at")
-    )
     quotes = (
-        quotes.groupBy("ticker", "ms")
+        records.withColumn("ms", epoch_micros_to_millis("fetched_at"))
+        .groupBy("ticker", "ms")
         .agg(F.min_by(F.struct("price", "open", "high", "low", "volume"), F.col("response_id")).alias("q"))
         .select(
             "ticker",
