@@ -23,6 +23,7 @@ from feedlake.functions import (
     surrogate_key,
 )
 from feedlake.operators import feeds, gold, ranking, sentiment, windows
+from feedlake.plans.reference import ts_from_micros
 from feedlake.sources import publish_messages, read_messages, read_table, to_messages, write_table
 
 NEWS_FIELDS = [
@@ -362,7 +363,7 @@ FROM (SELECT response_id, fetched_at, i, json_extract(body, '$[' || i || ']') AS
 """
 
 SAFE_CASTS_SQL = f"""
-SELECT response_id, try_strptime(bar->>'datetime', '%Y-%m-%d %H:%M:%S') AS bar_time,
+SELECT response_id, try_strptime((bar->>'datetime') || ' +0000', '%Y-%m-%d %H:%M:%S %z') AS bar_time,
        TRY_CAST(bar->>'open' AS DOUBLE) AS open, TRY_CAST(bar->>'high' AS DOUBLE) AS high,
        TRY_CAST(bar->>'low' AS DOUBLE) AS low, TRY_CAST(bar->>'close' AS DOUBLE) AS close,
        TRY_CAST(bar->>'volume' AS DOUBLE) AS volume
@@ -389,8 +390,13 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, response_id, ite
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
 
+_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def iso_sql(col: str) -> str:
-    return f"CASE WHEN regexp_matches({col}, '{_ISO}') THEN TRY_CAST({col} AS TIMESTAMPTZ) END"
+    """ISO-8601 text as an instant; text without a zone is read as UTC."""
+    zoned = f"CASE WHEN regexp_matches({col}, '{_ZONE}') THEN {col} ELSE {col} || '+00:00' END"
+    return f"CASE WHEN regexp_matches({col}, '{_ISO}') THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END"
 
 
 NEWEST_ARTICLES_PER_POLL_SQL = f"""
@@ -431,8 +437,8 @@ WITH q AS (
   FROM (SELECT *, (epoch_us(fetched_at) + 500) // 1000 AS ms
         FROM ({NORMALIZE_QUOTES_SQL.replace("SELECT response_id,", "SELECT response_id, fetched_at,", 1)}))
   GROUP BY ticker, ms)
-SELECT ticker, make_timestamp((ms * 1000 // 300000000) * 300000000) AS window_start,
-       make_timestamp((ms * 1000 // 300000000) * 300000000 + 300000000) AS window_end,
+SELECT ticker, {ts_from_micros("(ms * 1000 // 300000000) * 300000000")} AS window_start,
+       {ts_from_micros("(ms * 1000 // 300000000) * 300000000 + 300000000")} AS window_end,
        avg(price) AS avg_close, avg(volume) AS avg_volume
 FROM q GROUP BY ALL
 """

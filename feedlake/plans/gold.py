@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake import config
 from feedlake.operators import gold, windows
+from feedlake.plans.reference import ts_from_micros
 from feedlake.sources import read_table, write_table
 
 
@@ -94,7 +95,7 @@ def _windowed_sql(table: str, where: str = "event_time IS NOT NULL") -> str:
 
 
 def _bounds_sql() -> str:
-    return f"make_timestamp(w) AS window_start, make_timestamp(w + {WINDOW_MICROS}) AS window_end"
+    return f"{ts_from_micros('w')} AS window_start, {ts_from_micros(f'w + {WINDOW_MICROS}')} AS window_end"
 
 
 STOCK_WINDOWS_SQL = f"""
@@ -123,7 +124,7 @@ WITH s AS (
 n AS (
   SELECT w, avg(sentiment_polarity) AS avg_sentiment, avg(sentiment_subjectivity) AS avg_subjectivity
   FROM ({_windowed_sql(news)}) GROUP BY w)
-SELECT s.ticker, make_timestamp(s.w) AS window_start, make_timestamp(s.w + {WINDOW_MICROS}) AS window_end,
+SELECT s.ticker, {ts_from_micros("s.w")} AS window_start, {ts_from_micros(f"s.w + {WINDOW_MICROS}")} AS window_end,
        s.avg_close, s.avg_volume, n.avg_sentiment, n.avg_subjectivity
 FROM s LEFT JOIN n ON s.w = n.w
 """

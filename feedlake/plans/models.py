@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake import config
 from feedlake.config import table_path
 from feedlake.operators import gold, quality, staging
+from feedlake.plans.reference import ts_from_micros
 from feedlake.sources import catalog, read_table, scan_path
 
 SILVER_TABLES = ("stocks", "news_posts", "fx_rates")
@@ -193,7 +194,7 @@ def _iso_sql(col: str) -> str:
 
 STG_STOCK_PRICES_SQL = f"""
 SELECT {_key_sql("ticker", "timestamp")} AS stock_id, ticker, open, high, low, close,
-       CAST(volume AS DOUBLE) AS volume, make_timestamp(timestamp * 1000) AS timestamp
+       CAST(volume AS DOUBLE) AS volume, {ts_from_micros("timestamp * 1000")} AS timestamp
 FROM stocks WHERE ticker IS NOT NULL
 """
 
@@ -206,7 +207,7 @@ FROM news_posts WHERE id IS NOT NULL
 
 STG_FX_RATES_SQL = f"""
 SELECT {_key_sql("base", "target", "timestamp")} AS fx_rate_id, base AS base_currency, target AS target_currency,
-       rate, make_timestamp(timestamp * 1000) AS timestamp
+       rate, {ts_from_micros("timestamp * 1000")} AS timestamp
 FROM fx_rates WHERE base IS NOT NULL AND target IS NOT NULL
 """
 

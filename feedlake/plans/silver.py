@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake import config, schemas
 from feedlake.functions import decode_json
 from feedlake.operators import gold, silver, staging
+from feedlake.plans.reference import ts_from_micros
 from feedlake.sources import read_table, write_table
 
 
@@ -140,7 +141,7 @@ PARSED_STOCKS_SQL = f"""
 SELECT {_ARRIVAL}, {_str('$.ticker')} AS ticker, {_num('$.open')} AS open, {_num('$.high')} AS high,
        {_num('$.low')} AS low, coalesce({_num('$.close')}, {_num('$.price')}) AS close,
        CAST(trunc({_num('$.volume')}) AS BIGINT) AS volume, {_MILLIS} AS timestamp,
-       make_timestamp({_MILLIS} * 1000) AS event_time
+       {ts_from_micros(f"{_MILLIS} * 1000")} AS event_time
 FROM {_payload_sql(config.STOCK_TOPIC)}
 """
 
@@ -148,7 +149,7 @@ PARSED_NEWS_SQL = f"""
 SELECT {_ARRIVAL}, {_str('$.id')} AS id, {_str('$.title')} AS title, {_str('$.subnews')} AS subnews,
        {_num('$.score')} AS score, {_num('$.sentiment_polarity')} AS sentiment_polarity,
        {_num('$.sentiment_subjectivity')} AS sentiment_subjectivity, {_MILLIS} AS timestamp,
-       make_timestamp({_MILLIS} * 1000) AS event_time, {_str('$.description')} AS description,
+       {ts_from_micros(f"{_MILLIS} * 1000")} AS event_time, {_str('$.description')} AS description,
        {_str('$.content')} AS content, {_str('$.author')} AS author, {_str('$.source')} AS source,
        {_str('$.url')} AS url, {_str('$.image_url')} AS image_url, {_str('$.published_at')} AS published_at
 FROM {_payload_sql(config.NEWS_TOPIC)}
@@ -156,7 +157,7 @@ FROM {_payload_sql(config.NEWS_TOPIC)}
 
 PARSED_FX_SQL = f"""
 SELECT {_ARRIVAL}, {_str('$.base')} AS base, {_str('$.target')} AS target, {_num('$.rate')} AS rate,
-       {_MILLIS} AS timestamp, make_timestamp({_MILLIS} * 1000) AS event_time
+       {_MILLIS} AS timestamp, {ts_from_micros(f"{_MILLIS} * 1000")} AS event_time
 FROM {_payload_sql(config.FX_TOPIC)}
 """
 
@@ -210,7 +211,7 @@ WHERE reason IS NOT NULL
 LATE_ARRIVALS_SQL = f"""
 WITH r AS (
   SELECT DISTINCT topic, "partition", "offset", ingested_at,
-         make_timestamp(CAST(round(CAST(json_extract(txt, '$.timestamp') AS DOUBLE) * 1000) AS BIGINT) * 1000) AS event_time
+         {ts_from_micros("CAST(round(CAST(json_extract(txt, '$.timestamp') AS DOUBLE) * 1000) AS BIGINT) * 1000")} AS event_time
   FROM (SELECT *, decode(value) AS txt FROM bronze_messages WHERE topic IN {tuple(config.FEED_TOPICS)})
   WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.timestamp') IN {_NUMBER_TYPES}),
 b AS (SELECT topic, ingested_at, max(event_time) AS m FROM r GROUP BY topic, ingested_at),

@@ -134,7 +134,7 @@ def _closed_windows_sql() -> str:
         " - INTERVAL 2 MINUTE)"
     )
     body = gold_sql("(SELECT DISTINCT * FROM stocks)", "(SELECT DISTINCT * FROM news_posts)")
-    return f"SELECT * FROM ({body}) WHERE window_end <= CAST({final_mark} AS TIMESTAMP)"
+    return f"SELECT * FROM ({body}) WHERE window_end <= {final_mark}"
 
 
 def _closed_fx_windows_sql() -> str:
@@ -142,7 +142,7 @@ def _closed_fx_windows_sql() -> str:
 
     body = FX_WINDOWS_SQL.replace("FROM fx_rates", "FROM (SELECT DISTINCT * FROM fx_rates)")
     mark = "(SELECT max(event_time) - INTERVAL 2 MINUTE FROM fx_rates)"
-    return f"SELECT * FROM ({body}) WHERE window_end <= CAST({mark} AS TIMESTAMP)"
+    return f"SELECT * FROM ({body}) WHERE window_end <= {mark}"
 
 
 def _silver_counts_sql() -> str:

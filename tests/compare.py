@@ -14,7 +14,7 @@ import duckdb
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every Parquet table of the folder as a view."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
