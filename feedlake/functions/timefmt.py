@@ -19,6 +19,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Largest epoch-millisecond magnitude whose microseconds fit in a long.
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+
+
 def seconds_to_millis(col: Column | str) -> Column:
     """Epoch seconds (double) to a long of milliseconds, rounded half up."""
     return F.round(_col(col) * F.lit(1000)).try_cast("long")
@@ -41,11 +45,11 @@ def epoch_to_timestamp(col: Column | str, unit: str = "ms") -> Column:
     it is never guessed from the value.
     """
     c = _col(col)
-    if unit == "ms":
-        return F.timestamp_millis(c)
     if unit == "s":
-        return F.timestamp_millis(seconds_to_millis(c))
-    raise ValueError(f"unknown time unit {unit!r}")
+        c = seconds_to_millis(c)
+    elif unit != "ms":
+        raise ValueError(f"unknown time unit {unit!r}")
+    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(c))
 
 
 def load_time(now: _dt.datetime | None = None) -> Column:

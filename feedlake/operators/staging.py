@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import NULL_PLACEHOLDER, SEPARATOR
-from feedlake.functions.timefmt import ISO_DATETIME
+from feedlake.functions.timefmt import ISO_DATETIME, MAX_EPOCH_MILLIS
 
 
 def surrogate_key_sql(*cols: str) -> str:
@@ -23,6 +23,11 @@ def surrogate_key_sql(*cols: str) -> str:
     return f"md5(concat_ws('{SEPARATOR}', {parts}))"
 
 
+def millis_timestamp_sql(col: str) -> str:
+    """SQL text of ``epoch_to_timestamp(col, 'ms')``: null when out of range."""
+    return f"CASE WHEN abs({col}) <= {MAX_EPOCH_MILLIS} THEN timestamp_millis({col}) END"
+
+
 def iso_timestamp_sql(col: str) -> str:
     """SQL text of ``parse_iso_timestamp``."""
     pattern = ISO_DATETIME.replace("\\", "\\\\")
@@ -37,7 +42,7 @@ STG_STOCK_PRICES = [
     "low",
     "close",
     "try_cast(volume AS DOUBLE) AS volume",
-    "timestamp_millis(timestamp) AS timestamp",
+    f"{millis_timestamp_sql('timestamp')} AS timestamp",
     "current_timestamp() AS dbt_loaded_at",
 ]
 STG_STOCK_PRICES_FILTER = "ticker IS NOT NULL"
@@ -64,7 +69,7 @@ STG_FX_RATES = [
     "base AS base_currency",
     "target AS target_currency",
     "rate",
-    "timestamp_millis(timestamp) AS timestamp",
+    f"{millis_timestamp_sql('timestamp')} AS timestamp",
     "current_timestamp() AS dbt_loaded_at",
 ]
 STG_FX_RATES_FILTER = "base IS NOT NULL AND target IS NOT NULL"

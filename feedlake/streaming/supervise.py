@@ -16,23 +16,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Seconds between checks of a group of queries.
+POLL_SECONDS = 0.2
+
+
+def _ended(query: StreamingQuery) -> bool:
+    """Whether the query has ended; raises its error if it failed."""
+    return bool(query.awaitTermination(POLL_SECONDS))
+
+
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait until every query ends; if one fails, stop the others and raise.
 
     Queries with a one-shot trigger end on their own when they have
     processed their input; a query that fails takes the group down with it.
+    Only the given queries are watched, so other queries of the session (and
+    their past failures) do not interfere.
     """
     pending = list(queries)
+    waited = 0.0
     try:
         while pending:
-            spark.streams.awaitAnyTermination(int(timeout_s * 1000) if timeout_s else None)
-            spark.streams.resetTerminated()
             for q in list(pending):
-                if not q.isActive:
+                if _ended(q):
                     pending.remove(q)
-                    error = q.exception()
-                    if error is not None:
-                        raise error
+            waited += POLL_SECONDS
+            if timeout_s is not None and waited >= timeout_s:
+                raise TimeoutError(f"{len(pending)} streaming queries still running")
     finally:
         for q in pending:
             if q.isActive:
@@ -42,10 +52,8 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s:
 def stop_all_when_one_ends(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
     """Run continuously until any query ends, then stop the rest (re-raising a failure)."""
     try:
-        spark.streams.awaitAnyTermination()
-        for q in queries:
-            if not q.isActive and q.exception() is not None:
-                raise q.exception()
+        while not any(_ended(q) for q in queries):
+            pass
     finally:
         for q in queries:
             if q.isActive:

@@ -182,3 +182,18 @@ def test_dedup_events_is_idempotent(spark):
     twice = silver.dedup_events(once, ["ticker", "event_time"])
     assert once.count() == 2
     assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+
+
+def test_nan_and_huge_values_do_not_fail_the_gold_job(spark):
+    docs = [
+        json.dumps({"ticker": "A", "price": "NaN", "volume": 1.0, "timestamp": 10.0}),
+        json.dumps({"ticker": "A", "price": 2.0, "volume": 1.0, "timestamp": 20.0}),
+        json.dumps({"ticker": "B", "price": 1e300, "volume": 1.0, "timestamp": 30.0}),
+        json.dumps({"ticker": "C", "price": 1.0, "volume": 1.0, "timestamp": 1e15}),
+    ]
+    stocks = silver.parse_stocks(_envelope(spark, docs), time_unit="s")
+    news = spark.createDataFrame([], schemas.SILVER_NEWS)
+    rows = {r.ticker: r.avg_close for r in gold.gold_stock_sentiment(stocks, news).collect()}
+    assert set(rows) == {"A", "B"}
+    assert rows["A"] != rows["A"]
+    assert rows["B"] == 1e300
