@@ -102,16 +102,24 @@ def append_table(
     trigger: dict | None = None,
     partition_by: Sequence[str] = (),
     query_name: str | None = None,
+    inputs: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to the table at ``path``, exactly once through ``checkpoint``.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords; the default
     processes everything available and stops, so repeated runs on the same
-    checkpoint continue where the last one ended.
+    checkpoint continue where the last one ended.  ``inputs`` are the
+    stream's source locations: a first start sizes its state partitions to
+    them (see ``state_partitions``).
     """
-    prepare_streaming(stream.sparkSession)
+    from feedlake.streaming.supervise import path_exists, shuffle_partitions, state_partitions
+
+    spark = stream.sparkSession
+    prepare_streaming(spark)
     writer = _stream_writer(stream, checkpoint, trigger, "append", partition_by, fmt, query_name)
-    return writer.start(path)
+    fresh = inputs and not path_exists(spark, f"{checkpoint}/offsets")
+    with shuffle_partitions(spark, state_partitions(spark, inputs) if fresh else None):
+        return writer.start(path)
 
 
 def land_bronze(

@@ -46,14 +46,17 @@ def start_gold(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream silver stocks and news into the gold ``stock_prices`` table."""
-    stocks = stream_table(spark, stocks_path or layout.silver("stocks"), schemas.SILVER_STOCKS, layout.fmt)
-    news = stream_table(spark, news_path or layout.silver("news_posts"), schemas.SILVER_NEWS, layout.fmt)
+    stocks_path = stocks_path or layout.silver("stocks")
+    news_path = news_path or layout.silver("news_posts")
+    stocks = stream_table(spark, stocks_path, schemas.SILVER_STOCKS, layout.fmt)
+    news = stream_table(spark, news_path, schemas.SILVER_NEWS, layout.fmt)
     return append_table(
         gold_stream(stocks, news),
         layout.gold("stock_prices"),
         layout.checkpoint("gold", "stock_prices"),
         layout.fmt,
         trigger,
+        inputs=[stocks_path, news_path],
     )
 
 
@@ -61,9 +64,15 @@ def start_fx_gold(
     spark: SparkSession, layout: Layout, fx_path: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Stream silver FX rates into the gold ``fx_rates`` table."""
-    fx = stream_table(spark, fx_path or layout.silver("fx_rates"), schemas.SILVER_FX, layout.fmt)
+    fx_path = fx_path or layout.silver("fx_rates")
+    fx = stream_table(spark, fx_path, schemas.SILVER_FX, layout.fmt)
     return append_table(
-        fx_gold_stream(fx), layout.gold("fx_rates"), layout.checkpoint("gold", "fx_rates"), layout.fmt, trigger
+        fx_gold_stream(fx),
+        layout.gold("fx_rates"),
+        layout.checkpoint("gold", "fx_rates"),
+        layout.fmt,
+        trigger,
+        inputs=[fx_path],
     )
 
 

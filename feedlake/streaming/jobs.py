@@ -106,9 +106,10 @@ def first_seen_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles streamed through checkpointed first-seen dedup on their URL."""
     config.prepare_session(spark)
     layout = config.new_layout(spark, "first-seen-stream")
-    news = stream_table(spark, table_path(tables_dir, "news_posts"), schemas.SILVER_NEWS)
+    source = table_path(tables_dir, "news_posts")
+    news = stream_table(spark, source, schemas.SILVER_NEWS)
     sink = layout.table("feeds", "first_seen")
-    q = append_table(first_seen_stream(news), sink, layout.checkpoint("feeds", "first_seen"))
+    q = append_table(first_seen_stream(news), sink, layout.checkpoint("feeds", "first_seen"), inputs=[source])
     await_all(spark, [q])
     return read_sink(spark, sink, schemas.SILVER_NEWS)
 

@@ -20,7 +20,7 @@ from feedlake.operators import feeds
 from feedlake.operators.sentiment import Lexicon
 from feedlake.plans.feeds import fx_messages, new_article_records, news_messages, quote_messages
 from feedlake.sources import stream_table
-from feedlake.streaming.supervise import path_exists
+from feedlake.streaming.supervise import path_exists, shuffle_partitions, state_partitions
 
 
 class FeedPublisher:
@@ -71,10 +71,13 @@ def start_publisher(
     """Stream landed responses through the three producers."""
     responses = stream_table(spark, responses_path, schemas.API_RESPONSES, layout.fmt, max_files_per_trigger)
     publisher = FeedPublisher(layout, lexicon)
-    query = (
+    checkpoint = layout.checkpoint("feeds", "publisher")
+    writer = (
         responses.writeStream.foreachBatch(publisher)
-        .option("checkpointLocation", layout.checkpoint("feeds", "publisher"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    fresh = not path_exists(spark, f"{checkpoint}/offsets")
+    with shuffle_partitions(spark, state_partitions(spark, [responses_path]) if fresh else None):
+        query = writer.start()
     return query, publisher

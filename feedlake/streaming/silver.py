@@ -46,14 +46,15 @@ def start_silver(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start one silver stream from the bronze table into its own table and checkpoint."""
-    bronze = stream_table(spark, bronze_path or layout.bronze, schemas.BRONZE, layout.fmt, max_files_per_trigger)
+    source = bronze_path or layout.bronze
+    bronze = stream_table(spark, source, schemas.BRONZE, layout.fmt, max_files_per_trigger)
     return append_table(
         silver_stream(bronze, table, time_unit),
         layout.silver(table),
         layout.checkpoint("silver", table),
         layout.fmt,
         trigger,
-        query_name=None,
+        inputs=[source],
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Input bytes per state partition when sizing a new stateful query.
+STATE_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (a file or a folder); 0 if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def state_partitions(spark: SparkSession, inputs: Sequence[str]) -> int:
+    """Shuffle partitions for a new stateful query over the given inputs.
+
+    A streaming query keeps its shuffle partition count for life (it is
+    recorded in the checkpoint) and adaptive execution does not coalesce
+    stream shuffles, so every stateful operator opens one state store per
+    partition in every micro-batch.  The count is sized to the input: about
+    ``STATE_INPUT_BYTES_PER_PARTITION`` per partition, at least one per core,
+    at most the session's configured count.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    total = sum(content_bytes(spark, p) for p in inputs)
+    wanted = max(cores, math.ceil(total / STATE_INPUT_BYTES_PER_PARTITION))
+    return min(wanted, max(configured, cores))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Use ``n`` shuffle partitions for what starts inside the block, then restore the setting."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 # Seconds between checks of a group of queries.
 POLL_SECONDS = 0.2
 
