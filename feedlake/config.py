@@ -47,18 +47,18 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 # State store for streaming dedups, aggregates and joins.  RocksDB keeps state
 # off the JVM heap and on local disk, so a large key set (first-seen URLs, a
 # busy window) does not bound the executors' memory.
-DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare_streaming(spark: SparkSession) -> SparkSession:
-    """Use the RocksDB state store for new streaming queries unless another was chosen.
+    """Use the RocksDB state store for new streaming queries unless a provider was chosen.
 
     A query keeps the provider recorded in its checkpoint, so restarts of
-    existing queries are unaffected.
+    existing queries are unaffected.  An explicit setting, even of Spark's
+    default provider, is left alone.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+    if spark.conf.get(key, None) is None:
         spark.conf.set(key, ROCKSDB_STATE_STORE)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return spark

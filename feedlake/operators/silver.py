@@ -204,6 +204,32 @@ def quarantine(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS) ->
     return bad.dropDuplicates(["topic", "partition", "offset"])
 
 
+def topic_volume(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS) -> DataFrame:
+    """Messages landed per topic and UTC hour, with distinct messages and bad payloads.
+
+    Replayed copies count in ``messages`` but once in ``distinct_messages``;
+    ``bad_messages`` are the distinct messages ``quarantine`` sets aside.
+    Two partial aggregations: per message (collapsing copies map-side, so
+    a message replayed many times is one row before the shuffle), then per
+    topic and hour.
+    """
+    text = F.col("value").cast("string")
+    ts = F.from_json(text, "timestamp double").getField("timestamp")
+    bad = F.col("value").isNull() | F.json_object_keys(text).isNull() | ts.isNull() | F.isnan(ts)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingested_at") / 3600) * 3600)
+    rows = read_topics_filter(bronze, topics).select(
+        "topic", "partition", "offset", hour.alias("hour"), bad.alias("bad")
+    )
+    per_message = rows.groupBy("topic", "hour", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.col("bad").cast("int")).alias("bad")
+    )
+    return per_message.groupBy("topic", "hour").agg(
+        F.sum("copies").alias("messages"),
+        F.count(F.lit(1)).alias("distinct_messages"),
+        F.sum("bad").cast("long").alias("bad_messages"),
+    )
+
+
 def late_arrivals(
     bronze: DataFrame,
     lateness: str = config.LATENESS,

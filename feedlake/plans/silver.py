@@ -96,6 +96,11 @@ def quarantine_bad_messages_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def topic_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly message volume per feed topic, with distinct messages and bad payloads, for feed monitoring."""
+    return silver.topic_volume(_bronze(spark, tables_dir))
+
+
 def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages a 2-minute watermark would drop, each landing time taken as one micro-batch."""
     return silver.late_arrivals(_bronze(spark, tables_dir))
@@ -230,7 +235,21 @@ ORDER BY ticker, event_time, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST
 
 UNION_ALL_SQL = f"SELECT {_columns(schemas.SILVER_STOCKS)} FROM stocks UNION ALL {PARSE_STOCKS_SQL}"
 
+TOPIC_VOLUME_SQL = f"""
+WITH m AS (
+  SELECT topic, "partition", "offset", epoch_us(ingested_at) // 3600000000 AS h, count(*) AS copies,
+         max(CASE WHEN value IS NULL OR NOT json_valid(txt) OR json_type(txt) <> 'OBJECT'
+                       OR coalesce(json_type(txt, '$.timestamp') NOT IN {_NUMBER_TYPES}, true)
+                  THEN 1 ELSE 0 END) AS bad
+  FROM (SELECT *, decode(value) AS txt FROM bronze_messages WHERE topic IN {tuple(config.FEED_TOPICS)})
+  GROUP BY ALL)
+SELECT topic, {ts_from_micros("h * 3600 * 1000000")} AS hour, sum(copies)::BIGINT AS messages,
+       count(*) AS distinct_messages, sum(bad)::BIGINT AS bad_messages
+FROM m GROUP BY topic, h
+"""
+
 REFERENCE_SQL = {
+    "topic_volume": TOPIC_VOLUME_SQL,
     "parse_stocks": PARSE_STOCKS_SQL,
     "parse_news": PARSE_NEWS_SQL,
     "parse_fx": PARSE_FX_SQL,
