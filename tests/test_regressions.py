@@ -51,7 +51,7 @@ def test_staging_reads_epoch_milliseconds(spark):
 
 
 def test_gold_has_flat_window_bounds(spark):
-    from feedlake.operators import gold, windows
+    from feedlake.operators import gold
 
     stocks = spark.createDataFrame([("A", None, None, None, 1.0, 1, 0, dt.datetime(1970, 1, 1))], schemas.SILVER_STOCKS)
     news = spark.createDataFrame([], schemas.SILVER_NEWS)
