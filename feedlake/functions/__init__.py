@@ -5,7 +5,7 @@ whole-stage code generation and works the same in batch and in streams.
 """
 
 from feedlake.functions.codec import decode_json, encode_json, json_field, message_key
-from feedlake.functions.keys import surrogate_key
+from feedlake.functions.keys import row_fingerprint, surrogate_key
 from feedlake.functions.numbers import exact_mean, is_decimal_text, safe_cast
 from feedlake.functions.text import article_text
 from feedlake.functions.timefmt import (
@@ -30,6 +30,7 @@ __all__ = [
     "load_time",
     "message_key",
     "parse_iso_timestamp",
+    "row_fingerprint",
     "safe_cast",
     "seconds_to_millis",
     "surrogate_key",

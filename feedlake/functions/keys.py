@@ -22,3 +22,14 @@ def surrogate_key(*cols: Column | str) -> Column:
         for c in cols
     ]
     return F.md5(F.concat_ws(SEPARATOR, *parts))
+
+
+def row_fingerprint(*cols: Column | str) -> Column:
+    """md5 of the whole record as JSON (null fields kept): equal rows, equal digests.
+
+    Stands in for wide columns (article text) where only row identity
+    matters, so a shuffle or a state store carries 32 characters instead of
+    the text; two different rows would have to collide in 128 bits.
+    """
+    record = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return F.md5(F.to_json(record, {"ignoreNullFields": "false"}))

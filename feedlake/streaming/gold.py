@@ -22,12 +22,13 @@ from feedlake.streaming.silver import with_lateness
 def gold_stream(stocks: DataFrame, news: DataFrame, lateness: str = config.LATENESS, width: str = config.WINDOW) -> DataFrame:
     """Per ticker and window, price averages joined with the window's news sentiment.
 
-    Exact copies count once (deduplicated within the watermark), then each
+    Exact copies count once (deduplicated within the watermark; news by a
+    fingerprint of the row, so state holds no article text), then each
     side is aggregated per window and the two are joined on the window with a
     left outer stream-stream join; a window is written when it closes.
     """
     s = with_lateness(stocks, lateness).dropDuplicates()
-    n = with_lateness(news, lateness).dropDuplicates()
+    n = gold.distinct_news(with_lateness(news, lateness))
     joined = gold.join_sentiment(windows.stock_windows(s, width, flat=False), windows.sentiment_windows(n, width, flat=False))
     return gold.flatten_gold_windows(joined)
 
