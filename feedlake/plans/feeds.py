@@ -23,7 +23,7 @@ from feedlake.functions import (
     surrogate_key,
 )
 from feedlake.operators import feeds, gold, ranking, sentiment, windows
-from feedlake.plans.reference import ts_from_micros
+from feedlake.plans.reference import mean_sql, ts_from_micros
 from feedlake.sources import publish_messages, read_messages, read_table, to_messages, write_table
 
 NEWS_FIELDS = [
@@ -439,7 +439,7 @@ WITH q AS (
   GROUP BY ticker, ms)
 SELECT ticker, {ts_from_micros("(ms * 1000 // 300000000) * 300000000")} AS window_start,
        {ts_from_micros("(ms * 1000 // 300000000) * 300000000 + 300000000")} AS window_end,
-       avg(price) AS avg_close, avg(volume) AS avg_volume
+       {mean_sql('price')} AS avg_close, {mean_sql('volume')} AS avg_volume
 FROM q GROUP BY ALL
 """
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake import config
 from feedlake.operators import gold, windows
-from feedlake.plans.reference import ts_from_micros
+from feedlake.plans.reference import mean_sql, ts_from_micros
 from feedlake.sources import read_table, write_table
 
 
@@ -99,18 +99,18 @@ def _bounds_sql() -> str:
 
 
 STOCK_WINDOWS_SQL = f"""
-SELECT ticker, {_bounds_sql()}, avg(close) AS avg_close, avg(volume) AS avg_volume
+SELECT ticker, {_bounds_sql()}, {mean_sql('close')} AS avg_close, {mean_sql('volume')} AS avg_volume
 FROM ({_windowed_sql("stocks")}) GROUP BY ticker, w
 """
 
 SENTIMENT_WINDOWS_SQL = f"""
-SELECT {_bounds_sql()}, avg(sentiment_polarity) AS avg_sentiment,
-       avg(sentiment_subjectivity) AS avg_subjectivity
+SELECT {_bounds_sql()}, {mean_sql('sentiment_polarity')} AS avg_sentiment,
+       {mean_sql('sentiment_subjectivity')} AS avg_subjectivity
 FROM ({_windowed_sql("news_posts")}) GROUP BY w
 """
 
 FX_WINDOWS_SQL = f"""
-SELECT base, target, {_bounds_sql()}, avg(rate) AS avg_rate
+SELECT base, target, {_bounds_sql()}, {mean_sql('rate')} AS avg_rate
 FROM ({_windowed_sql("fx_rates")}) GROUP BY base, target, w
 """
 
@@ -119,10 +119,10 @@ def gold_sql(stocks: str, news: str) -> str:
     """Gold over two relations: price windows left-joined with sentiment windows."""
     return f"""
 WITH s AS (
-  SELECT ticker, w, avg(close) AS avg_close, avg(volume) AS avg_volume
+  SELECT ticker, w, {mean_sql('close')} AS avg_close, {mean_sql('volume')} AS avg_volume
   FROM ({_windowed_sql(stocks)}) GROUP BY ticker, w),
 n AS (
-  SELECT w, avg(sentiment_polarity) AS avg_sentiment, avg(sentiment_subjectivity) AS avg_subjectivity
+  SELECT w, {mean_sql('sentiment_polarity')} AS avg_sentiment, {mean_sql('sentiment_subjectivity')} AS avg_subjectivity
   FROM ({_windowed_sql(news)}) GROUP BY w)
 SELECT s.ticker, {ts_from_micros("s.w")} AS window_start, {ts_from_micros(f"s.w + {WINDOW_MICROS}")} AS window_end,
        s.avg_close, s.avg_volume, n.avg_sentiment, n.avg_subjectivity

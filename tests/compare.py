@@ -22,13 +22,13 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def canon(value):
-    """A hashable, tolerance-free form of a value: floats to 10 significant digits."""
+    """A hashable form of a value; floats compare exactly (NaN equal to NaN)."""
     if value is None:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.10g}")
+        return value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
