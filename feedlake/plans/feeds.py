@@ -25,6 +25,7 @@ from feedlake.functions import (
 from feedlake.operators import feeds, gold, ranking, sentiment, windows
 from feedlake.plans.reference import mean_sql, ts_from_micros
 from feedlake.sources import publish_messages, read_messages, read_table, to_messages, write_table
+from feedlake.sources.fs import path_exists
 
 NEWS_FIELDS = [
     "id",
@@ -215,10 +216,7 @@ def publish_new_articles(spark: SparkSession, responses: DataFrame, lexicon, lay
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(hpath) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def quote_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,20 +7,16 @@ keeps its own commit log in the table folder, so readers go through Spark
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.config import prepare_streaming, table_path
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+from feedlake.sources.fs import content_bytes, is_file, path_exists
 
 
 def scan_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -57,12 +53,48 @@ def stream_table(
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
+    if is_file(spark, path):
         head, _, name = path.rstrip("/").rpartition("/")
         path = f"{head}/[{name[0]}]{name[1:]}"
     return reader.load(path)
 
 
+# Input bytes per state partition when sizing a new stateful query.
+STATE_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def state_partitions(spark: SparkSession, inputs: Sequence[str]) -> int:
+    """Shuffle partitions for a new stateful query over the given inputs.
+
+    A streaming query keeps its shuffle partition count for life (it is
+    recorded in the checkpoint) and adaptive execution does not coalesce
+    stream shuffles, so every stateful operator opens one state store per
+    partition in every micro-batch.  The count is sized to the input: about
+    ``STATE_INPUT_BYTES_PER_PARTITION`` per partition, at least one per core,
+    at most the session's configured count.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    total = sum(content_bytes(spark, p) for p in inputs)
+    wanted = max(cores, math.ceil(total / STATE_INPUT_BYTES_PER_PARTITION))
+    return min(wanted, max(configured, cores))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Use ``n`` shuffle partitions for what starts inside the block, then restore the setting."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -112,8 +144,6 @@ def append_table(
     stream's source locations: a first start sizes its state partitions to
     them (see ``state_partitions``).
     """
-    from feedlake.streaming.supervise import path_exists, shuffle_partitions, state_partitions
-
     spark = stream.sparkSession
     prepare_streaming(spark)
     writer = _stream_writer(stream, checkpoint, trigger, "append", partition_by, fmt, query_name)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake import config
 from feedlake.config import Layout
 from feedlake.sources import land_bronze, read_topics
-from feedlake.streaming.supervise import path_exists
+from feedlake.sources.fs import path_exists
 
 
 def bronze_stream(

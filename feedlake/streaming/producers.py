@@ -20,7 +20,8 @@ from feedlake.operators import feeds
 from feedlake.operators.sentiment import Lexicon
 from feedlake.plans.feeds import fx_messages, new_article_records, news_messages, quote_messages
 from feedlake.sources import stream_table
-from feedlake.streaming.supervise import path_exists, shuffle_partitions, state_partitions
+from feedlake.sources.fs import path_exists
+from feedlake.sources.tables import shuffle_partitions, state_partitions
 
 
 class FeedPublisher:
