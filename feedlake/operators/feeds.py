@@ -45,27 +45,31 @@ def split_responses(responses: DataFrame) -> DataFrame:
     news fail with ``status_not_ok`` unless ``status`` is exactly ``ok``; FX
     fail with ``not_a_list`` unless the body is a JSON array.  Quote
     responses are not judged by their HTTP status.
+
+    The body is parsed once into a variant, which comes out of a generator so
+    the checks reuse it instead of re-parsing the text for each.
     """
-    body = F.col("body")
+    parsed = responses.select("*", F.explode_outer(F.array(F.try_parse_json("body"))).alias("__doc"))
+    doc = F.col("__doc")
     feed = F.col("feed")
-    valid = body.isNotNull() & F.try_parse_json(body).isNotNull()
-    keys = F.json_object_keys(body)
-    status = F.get_json_object(body, "$.status")
+    fields = F.try_variant_get(doc, "$", "map<string,variant>")
+    status = F.try_variant_get(doc, "$.status", "string")
+    is_list = F.try_variant_get(doc, "$", "array<variant>").isNotNull()
     reason = (
         F.when(feed.isin("news", "fx") & (F.col("http_status") >= 400), F.lit("http_error"))
-        .when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_json"))
+        .when(doc.isNull(), F.lit("invalid_json"))
         .when(
-            (feed == "quotes") & ~F.coalesce(F.array_contains(keys, "values"), F.lit(False)),
+            (feed == "quotes") & ~F.coalesce(F.array_contains(F.map_keys(fields), "values"), F.lit(False)),
             F.lit("no_values"),
         )
         .when(
-            (feed == "news") & (keys.isNull() | ~F.coalesce(status == "ok", F.lit(False))),
+            (feed == "news") & (fields.isNull() | ~F.coalesce(status == "ok", F.lit(False))),
             F.lit("status_not_ok"),
         )
-        .when((feed == "fx") & F.json_array_length(body).isNull(), F.lit("not_a_list"))
+        .when((feed == "fx") & ~is_list, F.lit("not_a_list"))
     )
     rest = [c for c in responses.columns if c not in ("response_id", "feed")]
-    return responses.select("response_id", "feed", reason.isNull().alias("ok"), reason.alias("reason"), *rest)
+    return parsed.select("response_id", "feed", reason.isNull().alias("ok"), reason.alias("reason"), *rest)
 
 
 def usable(responses: DataFrame, feed: str) -> DataFrame:
