@@ -81,18 +81,24 @@ def state_partitions(spark: SparkSession, inputs: Sequence[str]) -> int:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Use ``n`` shuffle partitions for what starts inside the block, then restore the setting."""
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings to what starts inside the block, then restore the previous values."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions for what starts inside the block (no change for ``None``)."""
+    return session_settings(spark, {} if n is None else {"spark.sql.shuffle.partitions": str(n)})
 
 
 def write_table(
@@ -135,6 +141,7 @@ def append_table(
     partition_by: Sequence[str] = (),
     query_name: str | None = None,
     inputs: Sequence[str] = (),
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to the table at ``path``, exactly once through ``checkpoint``.
 
@@ -142,13 +149,16 @@ def append_table(
     processes everything available and stops, so repeated runs on the same
     checkpoint continue where the last one ended.  ``inputs`` are the
     stream's source locations: a first start sizes its state partitions to
-    them (see ``state_partitions``).
+    them (see ``state_partitions``).  ``settings`` are SQL settings the
+    query is started with (a new query records them in its checkpoint).
     """
     spark = stream.sparkSession
     prepare_streaming(spark)
     writer = _stream_writer(stream, checkpoint, trigger, "append", partition_by, fmt, query_name)
-    fresh = inputs and not path_exists(spark, f"{checkpoint}/offsets")
-    with shuffle_partitions(spark, state_partitions(spark, inputs) if fresh else None):
+    start_settings = dict(settings or {})
+    if inputs and not path_exists(spark, f"{checkpoint}/offsets"):
+        start_settings["spark.sql.shuffle.partitions"] = str(state_partitions(spark, inputs))
+    with session_settings(spark, start_settings):
         return writer.start(path)
 
 

@@ -45,8 +45,15 @@ def start_gold(
     stocks_path: str | None = None,
     news_path: str | None = None,
     trigger: dict | None = None,
+    watermark_policy: str = "min",
 ) -> StreamingQuery:
-    """Stream silver stocks and news into the gold ``stock_prices`` table."""
+    """Stream silver stocks and news into the gold ``stock_prices`` table.
+
+    ``watermark_policy`` is how the two feeds' watermarks combine: ``min``
+    (the default) holds output back while one feed is idle and loses no
+    row; ``max`` keeps emitting from the busier feed but may drop the
+    slower feed's rows as late.
+    """
     stocks_path = stocks_path or layout.silver("stocks")
     news_path = news_path or layout.silver("news_posts")
     stocks = stream_table(spark, stocks_path, schemas.SILVER_STOCKS, layout.fmt)
@@ -58,6 +65,7 @@ def start_gold(
         layout.fmt,
         trigger,
         inputs=[stocks_path, news_path],
+        settings={"spark.sql.streaming.multipleWatermarkPolicy": watermark_policy},
     )
 
 

@@ -242,3 +242,15 @@ def test_pipeline_resumes_to_the_same_gold(spark, tmp_path):
         (EPOCH + dt.timedelta(seconds=1200), 1400.0, None),
     ]
     assert spark.read.parquet(layout.silver("stocks")).count() == 4
+
+
+def test_max_watermark_policy_emits_despite_an_idle_feed(spark, tmp_path):
+    layout = Layout(str(tmp_path / "run"))
+    stocks, news = str(tmp_path / "stocks"), str(tmp_path / "news")
+    _write_stocks(spark, stocks, [310, 320, 610])
+    _write_news(spark, news, [("n1", 330, 0.5, 0.25)])
+    _write_stocks(spark, stocks, [9000])
+    q = start_gold(spark, layout, stocks, news, watermark_policy="max")
+    await_all(spark, [q])
+    assert set(_gold_rows(spark, layout)) == {EPOCH + dt.timedelta(seconds=300), EPOCH + dt.timedelta(seconds=600)}
+    assert spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", None) in (None, "min")
