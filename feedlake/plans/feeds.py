@@ -194,13 +194,12 @@ def news_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _produce(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+def _start_producer(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, Layout, str]:
+    """Landed responses, a fresh layout with the failure table written, and the message sink."""
     responses = _responses(spark, tables_dir)
     layout = config.new_layout(spark, name)
     write_table(feeds.failures(responses), layout.table("feeds", "failures"))
-    sink = layout.table("messages", "out")
-    publish_messages(build(spark, tables_dir, responses, layout), sink)
-    return read_messages(spark, sink)
+    return responses, layout, layout.table("messages", "out")
 
 
 def publish_new_articles(spark: SparkSession, responses: DataFrame, lexicon, layout: Layout) -> DataFrame:
@@ -221,22 +220,24 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def quote_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote producer: one stock-prices message per usable quote response."""
-    return _produce(spark, tables_dir, "quote-producer", lambda s, d, r, layout: quote_messages(r))
+    responses, _, sink = _start_producer(spark, tables_dir, "quote-producer")
+    publish_messages(quote_messages(responses), sink)
+    return read_messages(spark, sink)
 
 
 def fx_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FX producer: one fx-rates message per currency pair of each usable response."""
-    return _produce(spark, tables_dir, "fx-producer", lambda s, d, r, layout: fx_messages(r))
+    responses, _, sink = _start_producer(spark, tables_dir, "fx-producer")
+    publish_messages(fx_messages(responses), sink)
+    return read_messages(spark, sink)
 
 
 def news_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News producer: each new article once, scored with the lexicon, to news-posts."""
-
-    def build(s: SparkSession, d: str, r: DataFrame, layout: Layout) -> DataFrame:
-        lexicon = sentiment.load_lexicon(read_table(s, d, "sentiment_lexicon"))
-        return publish_new_articles(s, r, lexicon, layout)
-
-    return _produce(spark, tables_dir, "news-producer", build)
+    responses, layout, sink = _start_producer(spark, tables_dir, "news-producer")
+    lexicon = sentiment.load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
+    publish_messages(publish_new_articles(spark, responses, lexicon, layout), sink)
+    return read_messages(spark, sink)
 
 
 def topic_sentiment_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,15 +268,12 @@ def responses_to_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records are staged once, and both the messages and the silver quotes are
     derived from the staged table, so each response body is parsed once.
     """
-    responses = _responses(spark, tables_dir)
+    responses, layout, sink = _start_producer(spark, tables_dir, "responses-to-gold")
     lexicon = sentiment.load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
-    layout = config.new_layout(spark, "responses-to-gold")
-    write_table(feeds.failures(responses), layout.table("feeds", "failures"))
     staged_quotes = layout.table("feeds", "quote_records")
     write_table(feeds.normalize_quotes(responses, carry=["fetched_at"]), staged_quotes)
     records = spark.read.parquet(staged_quotes)
 
-    sink = layout.table("messages", "out")
     fields = ["ticker", "price", "open", "high", "low", "volume", "timestamp", "currency"]
     publish_messages(to_messages(records, config.STOCK_TOPIC, "ticker", fields), sink)
     publish_messages(fx_messages(responses), sink)
