@@ -10,7 +10,13 @@ from feedlake.operators.feeds import (
     safe_bar_casts,
     split_responses,
 )
-from feedlake.operators.gold import flatten_gold_windows, gold_stock_sentiment, join_sentiment
+from feedlake.operators.gold import (
+    distinct_news,
+    flatten_gold_windows,
+    gold_stock_prices,
+    gold_stock_sentiment,
+    join_sentiment,
+)
 from feedlake.operators.quality import check_not_null, check_unique, source_freshness
 from feedlake.operators.ranking import latest_bar, newest_articles, newest_articles_per_poll
 from feedlake.operators.sentiment import load_lexicon, score_sentiment
@@ -24,6 +30,7 @@ from feedlake.operators.silver import (
     quarantine,
     route_topic,
     silver_table,
+    topic_volume,
 )
 from feedlake.operators.staging import (
     filter_model,
@@ -39,12 +46,14 @@ __all__ = [
     "check_not_null",
     "check_unique",
     "dedup_events",
+    "distinct_news",
     "failures",
     "filter_model",
     "first_arrival",
     "first_sightings",
     "flatten_gold_windows",
     "fx_windows",
+    "gold_stock_prices",
     "gold_stock_sentiment",
     "join_sentiment",
     "late_arrivals",
@@ -73,5 +82,6 @@ __all__ = [
     "stg_news_posts",
     "stg_stock_prices",
     "stock_windows",
+    "topic_volume",
     "union_all",
 ]
