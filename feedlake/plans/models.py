@@ -3,7 +3,8 @@
 The model build registers the silver tables as external tables in the
 ``markets`` database, stores the staging models as views in
 ``markets_staging``, and stores the starter models (a table, and a view on
-it).  Views re-read their tables on every read.
+it) in ``markets_example``, so ``markets`` lists only the pipeline's tables.
+Views re-read their tables on every read.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from feedlake.sources import catalog, read_table, scan_path
 
 SILVER_TABLES = ("stocks", "news_posts", "fx_rates")
 STAGING_SCHEMA = f"{config.DATABASE}_staging"
+EXAMPLE_SCHEMA = f"{config.DATABASE}_example"
 STARTER_UNION = "starter_union_model"
 STARTER_FILTERED = "starter_filtered_model"
 
@@ -59,12 +61,13 @@ def build_models(spark: SparkSession, tables_dir: str) -> None:
     for model, (table, _, _) in staging.STAGING_MODELS.items():
         source = f"`{config.DATABASE}`.`{table}`"
         catalog.materialize_view(spark, model, staging.staging_sql(model, source), STAGING_SCHEMA)
-    catalog.materialize_table(spark.sql(staging.STARTER_UNION_SQL), f"{config.DATABASE}.{STARTER_UNION}")
+    catalog.create_database(spark, EXAMPLE_SCHEMA, catalog_warehouse(spark))
+    catalog.materialize_table(spark.sql(staging.STARTER_UNION_SQL), f"{EXAMPLE_SCHEMA}.{STARTER_UNION}")
     catalog.materialize_view(
         spark,
         STARTER_FILTERED,
-        staging.starter_filtered_sql(f"`{config.DATABASE}`.`{STARTER_UNION}`"),
-        config.DATABASE,
+        staging.starter_filtered_sql(f"`{EXAMPLE_SCHEMA}`.`{STARTER_UNION}`"),
+        EXAMPLE_SCHEMA,
     )
 
 
@@ -134,20 +137,20 @@ def stg_fx_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def starter_union_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The starter table model (ids 1 and null), from the model build."""
     build_models(spark, tables_dir)
-    return spark.table(f"`{config.DATABASE}`.`{STARTER_UNION}`")
+    return spark.table(f"`{EXAMPLE_SCHEMA}`.`{STARTER_UNION}`")
 
 
 def starter_filtered_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The starter view model (ids equal to 1), from the model build."""
     build_models(spark, tables_dir)
-    return spark.table(f"`{config.DATABASE}`.`{STARTER_FILTERED}`")
+    return spark.table(f"`{EXAMPLE_SCHEMA}`.`{STARTER_FILTERED}`")
 
 
 def starter_model_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The declared unique and not-null tests of both starter models."""
     build_models(spark, tables_dir)
-    union = spark.table(f"`{config.DATABASE}`.`{STARTER_UNION}`")
-    filtered = spark.table(f"`{config.DATABASE}`.`{STARTER_FILTERED}`")
+    union = spark.table(f"`{EXAMPLE_SCHEMA}`.`{STARTER_UNION}`")
+    filtered = spark.table(f"`{EXAMPLE_SCHEMA}`.`{STARTER_FILTERED}`")
     return quality.column_test_outcomes(STARTER_UNION, union, "id").unionByName(
         quality.column_test_outcomes(STARTER_FILTERED, filtered, "id")
     )

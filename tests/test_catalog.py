@@ -108,3 +108,13 @@ def test_check_helpers(spark):
     assert quality.check_not_null(df, "id").count() == 2
     assert models.staging.require_keys(df, ["id"]).count() == 4
     assert df.where(F.col("id") == "").count() == 1
+
+
+def test_model_build_keeps_markets_to_the_pipeline_tables(spark):
+    folder = tables("sf0.001")
+    models.build_models(spark, folder)
+    names = {r.tableName for r in models.register_catalog_job(spark, folder).collect()}
+    assert names <= {"stocks", "news_posts", "fx_rates", "stock_prices"}
+    assert {"starter_union_model", "starter_filtered_model"} <= {
+        r.tableName for r in spark.sql("SHOW TABLES IN markets_example").collect()
+    }
