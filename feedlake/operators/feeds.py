@@ -99,9 +99,14 @@ def newest_bar_fields(responses: DataFrame, valid=None) -> DataFrame:
 
 
 def safe_bar_casts(responses: DataFrame) -> DataFrame:
-    """Typed newest bar of each quote response; bad text gives null for that field only."""
+    """Typed newest bar of each quote response with a non-empty ``values`` list.
+
+    Bad text gives null for that field only; a null first bar gives a row of
+    nulls.
+    """
     quotes = responses.where(F.col("feed") == "quotes")
-    bars = newest_bar_fields(quotes)
+    first = F.slice(F.from_json("body", schemas.QUOTE_BODY).getField("values"), 1, 1)
+    bars = quotes.select("*", F.explode(first).alias("bar"))
     return bars.select(
         "response_id",
         F.try_to_timestamp(F.col("bar.datetime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("bar_time"),

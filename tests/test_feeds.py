@@ -253,3 +253,20 @@ def test_silver_batch_results_are_unique_by_key(spark):
                       (silver_jobs.silver_fx_batch_job, ["base", "target", "event_time"])):
         df = job(spark, folder)
         assert df.count() == df.select(*keys).distinct().count()
+
+
+def test_safe_casts_keep_a_null_first_bar_as_a_row_of_nulls(spark):
+    t = dt.datetime(2024, 5, 6, 13, 30)
+    bar = {"datetime": "2024-05-06 13:29:00", "open": "n/a", "high": "2", "low": None, "close": "1.75"}
+    rows = [
+        (1, "quotes", "A", t, 200, json.dumps({"values": [None, bar]})),
+        (2, "quotes", "B", t, 200, json.dumps({"values": [bar]})),
+        (3, "quotes", "C", t, 200, json.dumps({"values": []})),
+        (4, "quotes", "D", t, 503, "<html>busy</html>"),
+    ]
+    df = spark.createDataFrame(rows, schemas.API_RESPONSES)
+    out = {r.response_id: r for r in feeds.safe_bar_casts(df).collect()}
+    assert sorted(out) == [1, 2]
+    assert all(v is None for k, v in out[1].asDict().items() if k != "response_id")
+    b = out[2]
+    assert (b.bar_time, b.open, b.high, b.low, b.close, b.volume) == (dt.datetime(2024, 5, 6, 13, 29), None, 2.0, None, 1.75, None)
