@@ -173,9 +173,16 @@ def dedup_events(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
+def refine(parsed: DataFrame, table: str) -> DataFrame:
+    """Parsed rows in the silver shape: the declared news fields nobody sends stay null."""
+    if table != "news_posts":
+        return parsed
+    return parsed.withColumn("subnews", F.lit(None).cast("string")).withColumn("score", F.lit(None).cast("double"))
+
+
 def silver_table(bronze: DataFrame, table: str, time_unit: str = "s") -> DataFrame:
     """Batch silver rows of one feed: parsed, then first arrival per key and event time."""
-    parsed = PARSERS[table](bronze, time_unit, carry=ARRIVAL_ORDER)
+    parsed = refine(PARSERS[table](bronze, time_unit, carry=ARRIVAL_ORDER), table)
     keys = schemas.SILVER_KEYS[table] + ["event_time"]
     columns = {
         "stocks": schemas.SILVER_STOCKS,

@@ -182,7 +182,11 @@ PARSE_STOCKS_SQL = f"SELECT {_columns(schemas.SILVER_STOCKS)} FROM ({PARSED_STOC
 PARSE_NEWS_SQL = f"SELECT {_columns(schemas.SILVER_NEWS)} FROM ({PARSED_NEWS_SQL})"
 PARSE_FX_SQL = f"SELECT {_columns(schemas.SILVER_FX)} FROM ({PARSED_FX_SQL})"
 SILVER_STOCKS_BATCH_SQL = _first_arrival_sql(PARSED_STOCKS_SQL, ["ticker", "event_time"], schemas.SILVER_STOCKS)
-SILVER_NEWS_BATCH_SQL = _first_arrival_sql(PARSED_NEWS_SQL, ["id", "event_time"], schemas.SILVER_NEWS)
+SILVER_NEWS_BATCH_SQL = _first_arrival_sql(
+    f"SELECT * REPLACE (CAST(NULL AS VARCHAR) AS subnews, CAST(NULL AS DOUBLE) AS score) FROM ({PARSED_NEWS_SQL})",
+    ["id", "event_time"],
+    schemas.SILVER_NEWS,
+)
 SILVER_FX_BATCH_SQL = _first_arrival_sql(PARSED_FX_SQL, ["base", "target", "event_time"], schemas.SILVER_FX)
 
 

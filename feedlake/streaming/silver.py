@@ -32,7 +32,7 @@ def dedup_stream(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 def silver_stream(bronze: DataFrame, table: str, time_unit: str = "s", lateness: str = config.LATENESS) -> DataFrame:
     """One feed of a bronze stream as its typed, watermarked, deduplicated silver rows."""
-    parsed = silver.PARSERS[table](bronze, time_unit)
+    parsed = silver.refine(silver.PARSERS[table](bronze, time_unit), table)
     return dedup_stream(with_lateness(parsed, lateness), schemas.SILVER_KEYS[table])
 
 
