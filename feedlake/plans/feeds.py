@@ -18,6 +18,7 @@ from feedlake.functions import (
     article_text,
     encode_json,
     epoch_micros_to_millis,
+    epoch_seconds,
     exact_mean,
     message_key,
     surrogate_key,
@@ -181,7 +182,7 @@ def new_article_records(
     first = feeds.first_sightings(articles, SIGHTING_ORDER).drop("sightings")
     if seen is not None:
         first = first.join(seen.select("id").distinct(), "id", "left_anti")
-    scored = sentiment.score_sentiment(first.withColumn("timestamp", F.unix_micros("fetched_at") / 1e6), lexicon)
+    scored = sentiment.score_sentiment(first.withColumn("timestamp", epoch_seconds("fetched_at")), lexicon)
     return scored
 
 
