@@ -7,8 +7,9 @@ pair over the limit are multiplied:
 1. A fixed-size table of n-gram frequencies, counted over all texts, orders
    every document's n-grams from rare to common.
 2. Similar sets must share one of their first n - ceil(limit * n) + 1 n-grams
-   in that order, and the smaller must have at least limit times the size of
-   the larger.  Documents connected this way form a block.
+   in that order.  Documents that do are compared by how their n-grams spread
+   over 256 bins, which bounds their overlap from above; those that may still
+   be similar form a block.
 3. Each block is multiplied, in tiles if it is large, accumulating overlap
    counts; pairs below the bound that follows from their sizes are discarded.
 
@@ -34,8 +35,10 @@ from feedlake.llm.words import LOWER, NOT_SPACE, chunks, shingle_hashes, utf8, w
 # cells in proportion, which leaves the order of common and rare n-grams.
 FREQUENCY_BITS = 18
 
-# Documents on each side of a tile.
+# Documents on each side of a tile, and documents with a common n-gram that are
+# compared with each other; a longer list is cut, and its parts share a block.
 TILE_DOCUMENTS = 1024
+LIST_DOCUMENTS = 4096
 
 
 def _shingles(column, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,55 +79,93 @@ def gram_frequencies(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _describe(frequencies: np.ndarray, length: int, percent: int) -> Callable:
-    """Each document's set size, a fingerprint of the set, and the n-grams that a similar set must touch."""
+    """Each document's set size, a fingerprint of the set, its spread, and the n-grams that a similar set must touch."""
 
     def describe(batches):
         for batch in batches:
-            sizes, keys, firsts = [], [], []
+            sizes, keys, spreads, firsts = [], [], [], []
             for grams in _sets(batch.column(1), length):
                 sizes.append(len(grams))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
+                spreads.append(np.minimum(np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes())
                 need = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 firsts.append(grams[np.argsort(frequencies[_cell(grams)], kind="stable")[:need]].view(np.int64))
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate([*firsts, np.empty(0, np.int64)]))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "n_shingles", "set_key", "firsts"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(spreads, pa.binary()), lists]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "spread", "firsts"])
 
     return describe
 
 
-def _stars(percent: int) -> Callable:
-    """Join the documents of one n-gram, sorted by size, to the first of each run of near sizes.
+def _shared(batches):
+    """Leave out n-grams that stand alone in their sorted batch; a batch's first and last rows always stay."""
+    for batch in batches:
+        gram = np.asarray(batch.column(0))
+        same = gram[1:] == gram[:-1]
+        yield batch.filter(pa.array(np.concatenate([[True], same]) | np.concatenate([same, [True]])))
 
-    Rows of kind 1 repeat each task's first and last posting, to join runs
-    that continue in the next task.
+
+def may_link(spreads: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the first set that a chain of possible links leads to.
+
+    Bins differ by at most the n-grams that only one of two sets has, so the
+    differences bound the overlap from above.
+    """
+    labels = np.arange(len(sizes))
+    for row in range(1, len(sizes)):
+        apart = np.abs(spreads[:row] - spreads[row]).sum(axis=1)
+        both = sizes[:row] + sizes[row]
+        overlap = (both - apart) // 2
+        _join(labels, row, np.flatnonzero(100 * overlap >= percent * (both - overlap)))
+    return labels
+
+
+def _join(labels: np.ndarray, row: int, linked: np.ndarray) -> None:
+    if len(linked):
+        joined = np.unique(labels[linked])
+        labels[row] = joined[0]
+        if len(joined) > 1:
+            labels[np.isin(labels, joined[1:])] = joined[0]
+
+
+def _candidates(percent: int) -> Callable:
+    """Edges between documents of one n-gram that may be similar; rows come sorted by n-gram.
+
+    Rows of kind 1 are each task's first and last document, whose n-gram may
+    go on in the task before or after.
     """
 
-    def stars(batches):
-        last, leader = None, None
+    def finish(rows: list[tuple]) -> pa.RecordBatch:
+        _, sizes, docs, spreads = zip(*rows)
+        docs = np.array(docs)
+        labels = may_link(np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, 256).astype(np.int16), np.array(sizes), percent)
+        linked = labels != np.arange(len(labels))
+        return _edges(0, np.full(linked.sum(), rows[0][0]), docs[linked], docs[labels[linked]])
+
+    def candidates(batches):
+        rows, last = [], None
         for batch in batches:
-            gram, size, doc = (np.asarray(batch.column(k)) for k in range(3))
-            if not len(gram):
-                continue
-            if last is None:
-                leader = int(doc[0])
-                yield _edges([(1, int(gram[0]), int(size[0]), int(doc[0]), leader)])
-                last = (int(gram[0]), int(size[0]), int(doc[0]))
-            before_gram, before_size = np.concatenate([[last[0]], gram[:-1]]), np.concatenate([[last[1]], size[:-1]])
-            fresh = (gram != before_gram) | (100 * before_size < percent * size)
-            at = np.maximum.accumulate(np.where(fresh, np.arange(len(gram)), -1))
-            leaders = np.where(at >= 0, doc[at], leader)
-            keep = leaders != doc
-            yield pa.record_batch({"kind": np.zeros(keep.sum(), np.int32), "gram": gram[keep], "size": size[keep], "a": doc[keep], "b": leaders[keep]})
-            last, leader = (int(gram[-1]), int(size[-1]), int(doc[-1])), int(leaders[-1])
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if last is None:
+                    yield _edges(1, [row[0]], [row[2]], [row[2]])
+                elif row[0] != last[0] or len(rows) == LIST_DOCUMENTS:
+                    if len(rows) > 1:
+                        yield finish(rows)
+                    if row[0] == last[0]:
+                        yield _edges(0, [row[0]], [row[2]], [last[2]])
+                    rows = []
+                rows.append(row)
+                last = row
+        if len(rows) > 1:
+            yield finish(rows)
         if last is not None:
-            yield _edges([(1, *last, leader)])
+            yield _edges(1, [last[0]], [last[2]], [last[2]])
 
-    return stars
+    return candidates
 
 
-def _edges(rows: list[tuple]) -> pa.RecordBatch:
-    kind, *rest = zip(*rows)
-    return pa.record_batch([pa.array(kind, pa.int32()), *(pa.array(x, pa.int64()) for x in rest)], ["kind", "gram", "size", "a", "b"])
+def _edges(kind: int, gram, a, b) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([kind] * len(a), pa.int32()), *(pa.array(x, pa.int64()) for x in (gram, a, b))], ["kind", "gram", "a", "b"])
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -143,10 +184,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         at = np.arange(lengths.sum()) + np.repeat(starts[own] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) if len(own) else np.empty(0, int)
         overlap = np.bincount(by_column[at], minlength=len(sets))[:row]
         linked = np.flatnonzero(100 * overlap >= percent * (sizes[:row] + sizes[row] - overlap))
-        if len(linked):
-            joined = np.unique(labels[linked])
-            labels[row] = joined[0]
-            labels[np.isin(labels, joined[1:])] = joined[0]
+        _join(labels, row, linked)
     return labels
 
 
@@ -191,24 +229,22 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = written(
-        docs.mapInArrow(_describe(gram_frequencies(docs, length), length, percent), "doc_id long, n_shingles long, set_key binary, firsts array<long>"),
+        docs.mapInArrow(_describe(gram_frequencies(docs, length), length, percent), "doc_id long, n_shingles long, set_key binary, spread binary, firsts array<long>"),
         "sets",
     )
     classes = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     members = written(described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "classes")
 
-    postings = (
-        described.where("n_shingles > 0 and doc_id is not null")
-        .join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
-        .select(F.explode("firsts").alias("gram"), F.col("n_shingles").alias("size"), "doc_id")
-    )
+    chosen = described.where("n_shingles > 0 and doc_id is not null").join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    postings = chosen.select(F.explode("firsts").alias("gram"), F.col("n_shingles").alias("size"), "doc_id")
+    by_gram = ["gram", "size", "doc_id"]
+    shared = written(postings.repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_shared, postings.schema), "shared")
+    shared = shared.join(described.where("doc_id is not null").select("doc_id", "spread"), "doc_id").select(*by_gram, "spread")
     found = written(
-        postings.repartitionByRange("gram", "size", "doc_id").sortWithinPartitions("gram", "size", "doc_id").mapInArrow(_stars(percent), "kind int, gram long, size long, a long, b long"),
-        "candidates",
+        shared.repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_candidates(percent), "kind int, gram long, a long, b long"), "candidates"
     )
-    ends = found.where("kind = 1").orderBy("gram", "size", "a").collect()  # two rows for each task
-    seams = [(y.a, x.a) for x, y in zip(ends, ends[1:]) if x.gram == y.gram and 100 * x["size"] >= percent * y["size"]]
-    seams = docs.sparkSession.createDataFrame(seams, "a long, b long")
+    ends = found.where("kind = 1").select("gram", "a").distinct().orderBy("gram").collect()  # two rows for each task
+    seams = docs.sparkSession.createDataFrame([(y.a, x.a) for x, y in zip(ends, ends[1:]) if x.gram == y.gram], "a long, b long")
     blocks = written(connected_components(found.where("kind = 0").select("a", "b").union(seams)), "blocks")
 
     tiles = F.ceil(F.col("n") / TILE_DOCUMENTS)
