@@ -14,14 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.config import storage_root, table_path
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A location for a new table in the shared storage, removed when the application ends."""
+    path = f"{storage_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(location)
+    fs.deleteOnExit(location)
+    return path
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and return it as stored there."""
-    spark = df.sparkSession
-    path = f"{storage_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    path = f"{new_folder(df.sparkSession, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

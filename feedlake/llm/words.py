@@ -107,3 +107,12 @@ def shingle_hashes(words: np.ndarray, row_starts: np.ndarray, length: int) -> tu
     for k in range(length):
         out = mix(out * np.uint64(_BASE) + np.where(k < size, padded[at + k], np.uint64(0)))
     return out, bounds
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints of every ``length`` consecutive words, whatever row they are in."""
+    if len(words) < length:
+        return np.empty(0, np.uint64)
+    up, down = _powers(1 << max(19, len(words).bit_length()))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
+    return mix((total[length:] - total[:-length]) * down[: len(words) - length + 1])
