@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.staging import table, written
+from feedlake.llm.staging import table
 from feedlake.llm.words import NOT_SPACE, chunks, run_hashes, utf8, word_bounds, word_hashes
 
-# Words of the short runs that anchors are chosen from.
-ANCHOR_WORDS = 8
+# Words of the short runs that anchors are chosen from.  Longer runs let fewer
+# windows through that share a common line but not the whole window.
+ANCHOR_WORDS = 24
 
-# Bits of the filter that says which anchors may repeat (4 MB).  A larger
+# Bits of the filter that says which anchors may repeat (8 MB).  A larger
 # corpus fills it, which lets more windows through to be counted.
-FILTER_BITS = 25
+FILTER_BITS = 26
 
 
 def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
@@ -51,15 +52,15 @@ def _windows(column, length: int):
 
 
 def _anchors(length: int):
-    """Every place that is the anchor of a window, counted within the batch."""
+    """Every place that is the anchor of a window, by its leading 32 bits, counted within the batch."""
 
     def anchors(batches):
         for batch in batches:
             for _, _, _, short, _, lowest, whole, runs in _windows(batch.column(0), length):
                 serving = np.concatenate([np.zeros(runs - 1, np.uint64), np.where(whole, lowest, np.uint64(0)), np.zeros(runs - 1, np.uint64)])
                 chosen = short[_sliding(serving, runs, np.maximum) == short]
-                values, counts = np.unique(chosen, return_counts=True)
-                yield pa.record_batch({"anchor": values.view(np.int64), "n": counts.astype(np.int64)})
+                values, counts = np.unique((chosen >> np.uint64(32)).astype(np.uint32), return_counts=True)
+                yield pa.record_batch({"anchor": values.view(np.int32), "n": counts.astype(np.int32)})
 
     return anchors
 
@@ -109,14 +110,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     Windows are compared by 64-bit fingerprints.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("document"))
-    anchors = docs.select("text").mapInArrow(_anchors(length), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    cell = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    bits = anchors.groupBy(F.shiftright(cell, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+    anchors = docs.select("text").mapInArrow(_anchors(length), "anchor int, n int").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    cell = F.shiftrightunsigned("anchor", 32 - FILTER_BITS)
+    bits = anchors.groupBy(F.shiftright(cell, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {32 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
     may_repeat = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     may_repeat[bits["slot"]] = bits["bits"]
-    suspects = written(docs.select("document", "text").mapInArrow(_suspects(may_repeat, length), "window long, document long, at int"), "windows")
-    repeated = suspects.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    places = suspects.join(repeated, "window").groupBy("document").agg(F.collect_set("at").alias("places"))
+    suspects = docs.select("document", "text").mapInArrow(_suspects(may_repeat, length), "window long, document long, at int")
+    repeated = suspects.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select(F.col("window").alias("repeated"))
+    places = suspects.join(repeated, F.col("window") == F.col("repeated"), "left_semi").groupBy("document").agg(F.collect_set("at").alias("places"))
     return docs.join(places, "document", "left").select("doc_id", "text", "places").mapInArrow(_without(length), "doc_id long, n_words long, n_removed long, kept string")
 
 
