@@ -55,8 +55,8 @@ def json_field(col: Column | str, path: str) -> Column:
 
 
 def message_key(col: Column | str, default: str | None = None) -> Column:
-    """UTF-8 message key from a column; null or empty falls back to ``default``."""
-    text = F.nullif(_col(col), F.lit(""))
+    """UTF-8 message key from a column; with a ``default``, null or empty text falls back to it."""
+    text = _col(col)
     if default is not None:
-        text = F.coalesce(text, F.lit(default))
+        text = F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
     return F.encode(text, "UTF-8")

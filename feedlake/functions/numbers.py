@@ -33,12 +33,13 @@ def exact_mean(col: Column | str) -> Column:
     Doubles are summed as decimals, so the result does not depend on how
     rows are split across partitions or in which order partial sums merge.
     A group holding a value the decimal cannot represent (NaN, an infinity,
-    a magnitude beyond its range) or whose sum overflows takes the plain
+    a magnitude beyond its range, or one so small that digits would be lost) or whose sum overflows takes the plain
     floating-point mean instead, so such input never fails the job.
     """
     c = _col(col)
     d = c.try_cast(EXACT_SUM_TYPE)
     total = F.try_sum(d)
     exact = total.cast("double") / F.count(d)
-    unrepresentable = (F.count(c) > F.count(d)) | (total.isNull() & (F.count(d) > 0))
+    rounded = F.coalesce(F.max(F.abs(d.cast("double") - c) > F.abs(c) * 1e-9), F.lit(False))
+    unrepresentable = (F.count(c) > F.count(d)) | (total.isNull() & (F.count(d) > 0)) | rounded
     return F.when(unrepresentable, F.avg(c)).otherwise(exact)

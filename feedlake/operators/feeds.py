@@ -86,6 +86,11 @@ def failures(responses: DataFrame) -> DataFrame:
     )
 
 
+def _first_bar() -> Column:
+    """The text of a quote body's first bar, in an array that is empty without one."""
+    return F.slice(F.from_json("body", schemas.QUOTE_BODY).getField("values"), 1, 1)
+
+
 def newest_bar_fields(responses: DataFrame, valid=None) -> DataFrame:
     """The first (newest) bar of each quote response with a non-empty list, as text.
 
@@ -93,7 +98,7 @@ def newest_bar_fields(responses: DataFrame, valid=None) -> DataFrame:
     checks on it (``valid``, a function of the bar column) run on the parsed
     value instead of being pushed below the parse and parsing it again.
     """
-    first = F.slice(F.from_json("body", schemas.QUOTE_BODY).getField("values"), 1, 1)
+    first = F.transform(_first_bar(), lambda b: F.from_json(b, schemas.QUOTE_BAR))
     kept = F.filter(first, lambda b: b.isNotNull() & (valid(b) if valid is not None else F.lit(True)))
     return responses.select("*", F.explode(kept).alias("bar"))
 
@@ -105,12 +110,11 @@ def safe_bar_casts(responses: DataFrame) -> DataFrame:
     nulls.
     """
     quotes = responses.where(F.col("feed") == "quotes")
-    first = F.slice(F.from_json("body", schemas.QUOTE_BODY).getField("values"), 1, 1)
-    bars = quotes.select("*", F.explode(first).alias("bar"))
+    bars = quotes.select("*", F.explode(_first_bar()).alias("text")).withColumn("bar", F.from_json("text", schemas.QUOTE_BAR))
     return bars.select(
         "response_id",
         F.try_to_timestamp(F.col("bar.datetime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("bar_time"),
-        *[F.col(f"bar.{c}").try_cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")],
+        *[F.when(is_decimal_text(f"bar.{c}"), F.col(f"bar.{c}").try_cast("double")).alias(c) for c in QUOTE_NUMBERS],
     )
 
 
@@ -164,8 +168,8 @@ def normalize_articles(responses: DataFrame) -> DataFrame:
     articles = news.select(
         "response_id",
         "fetched_at",
-        F.posexplode(F.from_json("body", schemas.NEWS_BODY).getField("articles")).alias("item_index", "a"),
-    )
+        F.posexplode(F.from_json("body", schemas.NEWS_BODY).getField("articles")).alias("item_index", "text"),
+    ).withColumn("a", F.from_json("text", schemas.NEWS_ARTICLE))
     kept = articles.where(F.col("a.url").isNotNull() & (F.col("a.url") != ""))
     return kept.select(
         "response_id",
@@ -190,8 +194,8 @@ def normalize_fx(responses: DataFrame) -> DataFrame:
     items = fx.select(
         "response_id",
         "fetched_at",
-        F.posexplode(F.from_json("body", schemas.FX_BODY)).alias("item_index", "q"),
-    )
+        F.posexplode(F.from_json("body", schemas.FX_BODY)).alias("item_index", "text"),
+    ).withColumn("q", F.from_json("text", schemas.FX_RATE))
     return items.select(
         "response_id",
         F.col("item_index").cast("int").alias("item_index"),

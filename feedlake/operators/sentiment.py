@@ -30,10 +30,6 @@ from pyspark.sql.functions import pandas_udf
 
 from feedlake.functions import article_text
 
-# Largest word list inlined into the plan as literal maps.  A map lookup
-# scans the keys, so a long list is better served by a hash lookup in Python.
-INLINE_LIMIT = 500
-
 TOKEN_PATTERN = r"[\p{L}']+"
 NEGATION = -0.5
 
@@ -68,12 +64,9 @@ class Lexicon:
         return len(self.words) + len(self.intensifiers) + len(self.negators)
 
 
-def load_lexicon(lexicon: DataFrame, limit: int = 1_000_000) -> Lexicon:
-    """Read a word-list table, after checking it is a bounded dimension table."""
-    rows = lexicon.select("word", "kind", "polarity", "subjectivity", "factor").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"sentiment word list has more than {limit} entries")
-    return Lexicon.from_rows(rows)
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
+    """Read a word-list table, a dictionary that doesn't grow with the texts."""
+    return Lexicon.from_rows(lexicon.select("word", "kind", "polarity", "subjectivity", "factor").collect())
 
 
 def _literal_map(entries: dict) -> Column:
@@ -172,25 +165,34 @@ def _score_broadcast(text: Column, lex: Lexicon, spark) -> Column:
     return score(text)
 
 
-def sentiment_scores(df: DataFrame, text: Column, lex: Lexicon, name: str = "sentiment") -> DataFrame:
+def sentiment_scores(df: DataFrame, text: Column, lex: Lexicon, name: str = "sentiment", method: str = "expressions") -> DataFrame:
     """``df`` with a ``struct<polarity, subjectivity>`` column ``name`` scoring ``text``.
 
     The text is tokenized once into its own column first: the per-token pass
     reads its neighbours from that column, and an expression referenced
     inside a higher-order function would otherwise be evaluated again for
     every token.
+
+    ``method`` is ``"expressions"`` (the word list is part of the plan, good
+    for hundreds of words) or ``"python"`` (a hash lookup in Python workers,
+    good for a long list); both give the same scores.
     """
-    if lex.size > INLINE_LIMIT:
+    if method == "python":
         return df.withColumn(name, _score_broadcast(text, lex, df.sparkSession))
     tokenized = df.withColumn("__tokens", tokenize(text))
     return tokenized.withColumn(name, _score_inline(F.col("__tokens"), lex)).drop("__tokens")
 
 
-def score_sentiment(df: DataFrame, lexicon: DataFrame | Lexicon, text: Column | None = None) -> DataFrame:
-    """Replace ``sentiment_polarity`` and ``sentiment_subjectivity`` with lexicon scores."""
+def score_sentiment(
+    df: DataFrame, lexicon: DataFrame | Lexicon, text: Column | None = None, method: str = "expressions"
+) -> DataFrame:
+    """Replace ``sentiment_polarity`` and ``sentiment_subjectivity`` with lexicon scores.
+
+    ``method`` is that of ``sentiment_scores``.
+    """
     lex = lexicon if isinstance(lexicon, Lexicon) else load_lexicon(lexicon)
     text = text if text is not None else article_text("title", "description")
-    scored = sentiment_scores(df, text, lex, "__score")
+    scored = sentiment_scores(df, text, lex, "__score", method)
     out = scored.withColumn("sentiment_polarity", F.col("__score.polarity")).withColumn(
         "sentiment_subjectivity", F.col("__score.subjectivity")
     )

@@ -255,7 +255,7 @@ def late_arrivals(
     ts = F.from_json(F.col("value").cast("string"), "timestamp double").getField("timestamp")
     envelopes = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "ingested_at", "value")
     rows = (
-        with_present(envelopes, "ms", seconds_to_millis(ts))
+        with_present(envelopes, "ms", F.unix_millis(epoch_to_timestamp(ts, "s")))
         .drop("value")
         .dropDuplicates(["topic", "partition", "offset"])
         .withColumn("event_time", F.timestamp_millis("ms"))

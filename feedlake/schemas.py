@@ -136,10 +136,13 @@ API_RESPONSES = _struct(
 )
 
 # Response bodies, with leaves read as the API sends them.
-QUOTE_BODY = "struct<values: array<struct<datetime: string, open: string, high: string, low: string, close: string, volume: string>>>"
-NEWS_BODY = (
-    "struct<status: string, articles: array<struct<source: struct<id: string, name: string>, "
-    "author: string, title: string, description: string, url: string, urlToImage: string, "
-    "publishedAt: string, content: string, language: string>>>"
+# Elements are read as text first and parsed one by one, so that a bad element spoils only itself.
+QUOTE_BODY = "struct<values: array<string>>"
+QUOTE_BAR = "datetime string, open string, high string, low string, close string, volume string"
+NEWS_BODY = "struct<articles: array<string>>"
+NEWS_ARTICLE = (
+    "source struct<id: string, name: string>, author string, title string, description string, url string, "
+    "urlToImage string, publishedAt string, content string, language string"
 )
-FX_BODY = "array<struct<base: string, quote: string, rate: double>>"
+FX_BODY = "array<string>"
+FX_RATE = "base string, quote string, rate double"

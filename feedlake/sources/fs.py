@@ -21,11 +21,3 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a location is a single file (rather than a folder)."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
-
-
-def content_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a location (a file or a folder); 0 if it does not exist."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())

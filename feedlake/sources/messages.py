@@ -78,5 +78,4 @@ def publish_messages(messages: DataFrame, sink: str, options: Mapping[str, str]
 
 def read_messages(spark: SparkSession, sink: str) -> DataFrame:
     """Messages written by ``publish_messages`` to envelope files."""
-    out = spark.read.parquet(sink)
-    return out.select("topic", "key", "value")
+    return spark.read.schema("topic string, key binary, value binary").parquet(sink)

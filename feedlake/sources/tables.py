@@ -7,7 +7,6 @@ keeps its own commit log in the table folder, so readers go through Spark
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.config import prepare_streaming, table_path
-from feedlake.sources.fs import content_bytes, is_file, path_exists
+from feedlake.sources.fs import is_file, path_exists
 
 
 def scan_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -59,25 +58,18 @@ def stream_table(
     return reader.load(path)
 
 
-# Input bytes per state partition when sizing a new stateful query.
-STATE_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Session setting: shuffle partitions, and so state stores per operator, of new stateful queries.
+STATE_PARTITIONS = "spark.feedlake.statePartitions"
 
 
-def state_partitions(spark: SparkSession, inputs: Sequence[str]) -> int:
-    """Shuffle partitions for a new stateful query over the given inputs.
+def state_partitions(spark: SparkSession) -> int:
+    """Shuffle partitions for a new stateful query: ``STATE_PARTITIONS``, else the session's count.
 
-    A streaming query keeps its shuffle partition count for life (it is
-    recorded in the checkpoint) and adaptive execution does not coalesce
-    stream shuffles, so every stateful operator opens one state store per
-    partition in every micro-batch.  The count is sized to the input: about
-    ``STATE_INPUT_BYTES_PER_PARTITION`` per partition, at least one per core,
-    at most the session's configured count.
+    A streaming query keeps this number for life (it is recorded in the
+    checkpoint), so choose it for the data to come, not for what is there at
+    the first start.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    total = sum(content_bytes(spark, p) for p in inputs)
-    wanted = max(cores, math.ceil(total / STATE_INPUT_BYTES_PER_PARTITION))
-    return min(wanted, max(configured, cores))
+    return int(spark.conf.get(STATE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
@@ -140,24 +132,22 @@ def append_table(
     trigger: dict | None = None,
     partition_by: Sequence[str] = (),
     query_name: str | None = None,
-    inputs: Sequence[str] = (),
     settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to the table at ``path``, exactly once through ``checkpoint``.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords; the default
     processes everything available and stops, so repeated runs on the same
-    checkpoint continue where the last one ended.  ``inputs`` are the
-    stream's source locations: a first start sizes its state partitions to
-    them (see ``state_partitions``).  ``settings`` are SQL settings the
+    checkpoint continue where the last one ended.  A first start takes its
+    state partitions from the session (see ``state_partitions``).  ``settings`` are SQL settings the
     query is started with (a new query records them in its checkpoint).
     """
     spark = stream.sparkSession
     prepare_streaming(spark)
     writer = _stream_writer(stream, checkpoint, trigger, "append", partition_by, fmt, query_name)
     start_settings = dict(settings or {})
-    if inputs and not path_exists(spark, f"{checkpoint}/offsets"):
-        start_settings["spark.sql.shuffle.partitions"] = str(state_partitions(spark, inputs))
+    if not path_exists(spark, f"{checkpoint}/offsets"):
+        start_settings["spark.sql.shuffle.partitions"] = str(state_partitions(spark))
     with session_settings(spark, start_settings):
         return writer.start(path)
 

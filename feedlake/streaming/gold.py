@@ -10,6 +10,7 @@ output back rather than dropping the other feed's rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import config, schemas
@@ -27,15 +28,16 @@ def gold_stream(stocks: DataFrame, news: DataFrame, lateness: str = config.LATEN
     side is aggregated per window and the two are joined on the window with a
     left outer stream-stream join; a window is written when it closes.
     """
-    s = with_lateness(stocks, lateness).dropDuplicates()
-    n = gold.distinct_news(with_lateness(news, lateness))
+    timed = F.col("event_time").isNotNull()  # a row without a time is in no window and would stay in state for ever
+    s = with_lateness(stocks.where(timed), lateness).dropDuplicates()
+    n = gold.distinct_news(with_lateness(news.where(timed), lateness))
     joined = gold.join_sentiment(windows.stock_windows(s, width, flat=False), windows.sentiment_windows(n, width, flat=False))
     return gold.flatten_gold_windows(joined)
 
 
 def fx_gold_stream(fx: DataFrame, lateness: str = config.LATENESS, width: str = config.WINDOW) -> DataFrame:
     """Average rate per currency pair and window, written when the window closes."""
-    deduped = with_lateness(fx, lateness).dropDuplicates()
+    deduped = with_lateness(fx.where("event_time is not null"), lateness).dropDuplicates()
     return windows.fx_windows(deduped, width)
 
 
@@ -64,7 +66,6 @@ def start_gold(
         layout.checkpoint("gold", "stock_prices"),
         layout.fmt,
         trigger,
-        inputs=[stocks_path, news_path],
         settings={"spark.sql.streaming.multipleWatermarkPolicy": watermark_policy},
     )
 
@@ -81,7 +82,6 @@ def start_fx_gold(
         layout.checkpoint("gold", "fx_rates"),
         layout.fmt,
         trigger,
-        inputs=[fx_path],
     )
 
 

@@ -15,6 +15,7 @@ from feedlake import config, schemas
 from feedlake.config import table_path
 from feedlake.operators.sentiment import load_lexicon
 from feedlake.sources import append_table, read_messages, read_sink, read_table, stream_table
+from feedlake.sources.tables import STATE_PARTITIONS
 from feedlake.streaming.bronze import start_bronze_ingest
 from feedlake.streaming.first_seen import first_seen_stream
 from feedlake.streaming.gold import start_fx_gold, start_gold
@@ -31,13 +32,20 @@ GOLD_SCHEMA = (
 FX_GOLD_SCHEMA = "base string, target string, window_start timestamp, window_end timestamp, avg_rate double"
 
 
+def prepare_replay(spark: SparkSession) -> None:
+    """Settings for streaming a stored table once: one state partition per core unless chosen otherwise."""
+    config.prepare_session(spark)
+    if not spark.conf.get(STATE_PARTITIONS, None):
+        spark.conf.set(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+
+
 def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return read_sink(spark, path, schemas.BRONZE).select(*schemas.BRONZE.fieldNames())
 
 
 def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the three feed topics of the message log into a topic-partitioned bronze table."""
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, "bronze-ingest")
     q = start_bronze_ingest(spark, table_path(tables_dir, "bronze_messages"), layout, starting="earliest")
     await_all(spark, [q])
@@ -45,7 +53,7 @@ def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver_stream_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, f"silver-stream-{table}")
     q = start_silver(spark, layout, table, bronze_path=table_path(tables_dir, "bronze_messages"))
     await_all(spark, [q])
@@ -69,7 +77,7 @@ def silver_fx_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three silver streams run together from one bronze table; rows written per table."""
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, "silver-fanout")
     run_silver(spark, layout, bronze_path=table_path(tables_dir, "bronze_messages"))
     counts = [
@@ -86,7 +94,7 @@ def silver_fanout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver stocks and news streamed into gold; each closed window written once."""
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, "gold-stream")
     q = start_gold(spark, layout, table_path(tables_dir, "stocks"), table_path(tables_dir, "news_posts"))
     await_all(spark, [q])
@@ -95,7 +103,7 @@ def gold_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver FX rates streamed into the gold table of 5-minute average rates."""
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, "fx-gold-stream")
     q = start_fx_gold(spark, layout, table_path(tables_dir, "fx_rates"))
     await_all(spark, [q])
@@ -104,19 +112,19 @@ def fx_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_seen_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles streamed through checkpointed first-seen dedup on their URL."""
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, "first-seen-stream")
     source = table_path(tables_dir, "news_posts")
     news = stream_table(spark, source, schemas.SILVER_NEWS)
     sink = layout.table("feeds", "first_seen")
-    q = append_table(first_seen_stream(news), sink, layout.checkpoint("feeds", "first_seen"), inputs=[source])
+    q = append_table(first_seen_stream(news), sink, layout.checkpoint("feeds", "first_seen"))
     await_all(spark, [q])
     return read_sink(spark, sink, schemas.SILVER_NEWS)
 
 
 def publish_feeds_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses streamed through the three producers into keyed messages."""
-    config.prepare_session(spark)
+    prepare_replay(spark)
     layout = config.new_layout(spark, "publish-feeds-stream")
     lexicon = load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
     q, publisher = start_publisher(spark, table_path(tables_dir, "api_responses"), layout, lexicon)

@@ -79,6 +79,6 @@ def start_publisher(
         .trigger(**(trigger or {"availableNow": True}))
     )
     fresh = not path_exists(spark, f"{checkpoint}/offsets")
-    with shuffle_partitions(spark, state_partitions(spark, [responses_path]) if fresh else None):
+    with shuffle_partitions(spark, state_partitions(spark) if fresh else None):
         query = writer.start()
     return query, publisher

@@ -54,7 +54,6 @@ def start_silver(
         layout.checkpoint("silver", table),
         layout.fmt,
         trigger,
-        inputs=[source],
     )
 
 

@@ -42,13 +42,12 @@ def test_score_sentiment_equals_python_rule(spark, scale):
     assert all(math.isclose(a, b, abs_tol=1e-12) for x, y in zip(e, g) for a, b in zip(x, y))
 
 
-def test_broadcast_scoring_matches_inline(spark, monkeypatch):
+def test_python_scoring_matches_expressions(spark):
     folder = tables("sf0.001")
     lex = _lexicon(spark, folder)
     news = read_table(spark, folder, "news_posts").select("id", "title", "description")
     inline = sentiment.score_sentiment(news, lex).select("sentiment_polarity", "sentiment_subjectivity")
-    monkeypatch.setattr(sentiment, "INLINE_LIMIT", 0)
-    shipped = sentiment.score_sentiment(news, lex).select("sentiment_polarity", "sentiment_subjectivity")
+    shipped = sentiment.score_sentiment(news, lex, method="python").select("sentiment_polarity", "sentiment_subjectivity")
     a = sorted(tuple(r) for r in inline.collect())
     b = sorted(tuple(r) for r in shipped.collect())
     assert len(a) == len(b)
