@@ -49,8 +49,8 @@ def _with_one(vectors: np.ndarray) -> np.ndarray:
 
 def _nearest_in_sample(unit: np.ndarray, k: int) -> np.ndarray:
     rows = []
-    for start in range(0, len(unit), 1000):
-        near = unit[start : start + 1000] @ unit.T
+    for start in range(0, len(unit), 200):
+        near = unit[start : start + 200] @ unit.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -2
         rows.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
     return np.concatenate(rows)
@@ -146,7 +146,8 @@ def nearest(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     parts hold fewer than ``k`` others is compared with all rows.
     """
     rows = valid_vectors(embeddings)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("vector").toPandas()["vector"]
+    chosen = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS)  # ids alone are sorted and sent
+    sample = rows.join(F.broadcast(chosen), "vec_id", "left_semi").toPandas().sort_values("vec_id")["vector"]
     router = fit_router(np.array(sample.tolist(), float) if len(sample) else np.zeros((0, 1)))
     parts = router.weights.shape[1]
 
