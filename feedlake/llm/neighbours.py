@@ -108,6 +108,15 @@ def _matrix(column) -> np.ndarray:
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
 
 
+def _fit_sample(batches):
+    """Fit the router in the task that holds the sample; only its weights go on."""
+    held = [(np.asarray(batch.column(0)), _matrix(batch.column(1))) for batch in batches if len(batch)]
+    if held:
+        ids, vectors = (np.concatenate(column) for column in zip(*held))
+        router = fit_router(vectors[np.argsort(ids, kind="stable")])
+        yield pa.record_batch({"weights": pa.array([router.weights.tolist()], pa.list_(pa.list_(pa.float64()))), "visits": pa.array([router.visits], pa.int32())})
+
+
 def _best_in_block(k: int):
     def best(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
@@ -147,8 +156,9 @@ def nearest(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """
     rows = valid_vectors(embeddings)
     chosen = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS)  # ids alone are sorted and sent
-    sample = rows.join(F.broadcast(chosen), "vec_id", "left_semi").toPandas().sort_values("vec_id")["vector"]
-    router = fit_router(np.array(sample.tolist(), float) if len(sample) else np.zeros((0, 1)))
+    sample = rows.join(F.broadcast(chosen), "vec_id", "left_semi").repartition(1)
+    fitted = sample.mapInArrow(_fit_sample, "weights array<array<double>>, visits int").first()
+    router = Router(np.array(fitted.weights), fitted.visits) if fitted else fit_router(np.zeros((0, 1)))
     parts = router.weights.shape[1]
 
     def route(batches):
