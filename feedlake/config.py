@@ -36,11 +36,13 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     Event times are UTC; calendar days and text timestamps without a zone are
     read in UTC.  Adaptive execution stays on so shuffles are coalesced and
-    small sides are broadcast only after their real size is known.
+    small sides are broadcast only after their real size is known.  A JSON
+    object may repeat a key; its last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

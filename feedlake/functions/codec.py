@@ -4,21 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_document(value: Column | str) -> Column:
+    """UTF-8 JSON bytes (or text) to a variant; null unless the whole value is one JSON document.
+
+    The text is parsed as the first element of an array with a closing mark
+    behind it, since the parser alone stops after the first document and
+    would pass text that follows it.  Of repeated keys the last one counts
+    (a session setting, see ``config.prepare_session``).
+    """
+    text = F.try_validate_utf8(_col(value).cast("string"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == "end") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def is_json_object(doc: Column) -> Column:
+    """Whether a variant is a JSON object; false for null."""
+    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+
+
+def typed_field(doc: Column, name: str, dtype: DataType) -> Column:
+    """A field of a JSON object, null when missing or of another JSON type: no text is read as a number or the reverse."""
+    path = f"$.{name}"
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    value = F.try_variant_get(doc, path, dtype.simpleString())
+    if isinstance(dtype, StringType):
+        return F.when(kind == "STRING", value)
+    if isinstance(dtype, (IntegerType, LongType)):
+        return F.when(kind == "BIGINT", value)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value)
+    return value
+
+
 def decode_json(value: Column | str, schema: StructType | str) -> Column:
     """UTF-8 JSON bytes (or text) to a struct, permissively.
 
     Fields are matched by exact name; a missing or wrongly typed field is
-    null and the other fields are kept; a document that is not a JSON object
-    gives a struct of nulls.  Nothing raises.
+    null and the other fields are kept; a value that is not one whole JSON
+    object gives a struct of nulls.  Nothing raises.
     """
-    return F.from_json(_col(value).cast("string"), schema)
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    doc = json_document(value)
+    return F.struct(*[typed_field(doc, f.name, f.dataType).alias(f.name) for f in fields])
 
 
 # ISO-8601 with microseconds and offset, so encoded timestamps keep their exact instant.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.functions import epoch_seconds, is_decimal_text
+from feedlake.functions import epoch_seconds, is_decimal_text, json_document
 
 # Search terms of the market news feed.
 MARKET_TERMS = (
@@ -49,7 +49,7 @@ def split_responses(responses: DataFrame) -> DataFrame:
     The body is parsed once into a variant, which comes out of a generator so
     the checks reuse it instead of re-parsing the text for each.
     """
-    parsed = responses.select("*", F.explode_outer(F.array(F.try_parse_json("body"))).alias("__doc"))
+    parsed = responses.select("*", F.explode_outer(F.array(json_document("body"))).alias("__doc"))
     doc = F.col("__doc")
     feed = F.col("feed")
     fields = F.try_variant_get(doc, "$", "map<string,variant>")

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from feedlake import config, schemas
-from feedlake.functions import decode_json, epoch_to_timestamp, seconds_to_millis
+from feedlake.functions import decode_json, epoch_to_timestamp, is_json_object, json_document, seconds_to_millis, typed_field
 
 # Arrival order of a bronze row: landing time, then broker partition and offset.
 ARRIVAL_ORDER = ("ingested_at", "partition", "offset")
@@ -192,6 +192,23 @@ def silver_table(bronze: DataFrame, table: str, time_unit: str = "s") -> DataFra
     return first_arrival(parsed, keys, columns=columns)
 
 
+def first_seen_news(bronze: DataFrame, time_unit: str = "s") -> DataFrame:
+    """Batch silver news with each article id once: its earliest event time, then its first arrival.
+
+    Articles without an id are left out, and a row without an event time
+    counts as the latest.
+    """
+    parsed = refine(parse_news(bronze, time_unit, carry=ARRIVAL_ORDER), "news_posts").where("id <> ''")
+    ranked = parsed.withColumn("untimed", F.col("event_time").isNull())
+    order = ("untimed", "event_time", *ARRIVAL_ORDER)
+    return first_arrival(ranked, ["id"], order, schemas.SILVER_NEWS.fieldNames())
+
+
+def _message_time(doc: Column) -> Column:
+    """The numeric ``timestamp`` of a message, in epoch seconds; null when it has none."""
+    return typed_field(doc, "timestamp", DoubleType())
+
+
 def quarantine(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS) -> DataFrame:
     """Feed messages that cannot be placed in time, with the reason.
 
@@ -199,12 +216,11 @@ def quarantine(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS) ->
     text included); ``no_timestamp``: an object without a numeric
     ``timestamp``.  A replayed message appears once.
     """
-    text = F.col("value").cast("string")
-    ts = F.from_json(text, "timestamp double").getField("timestamp")
+    doc = json_document("value")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.json_object_keys(text).isNull(), F.lit("invalid_json"))
-        .when(ts.isNull() | F.isnan(ts), F.lit("no_timestamp"))
+        .when(~is_json_object(doc), F.lit("invalid_json"))
+        .when(_message_time(doc).isNull(), F.lit("no_timestamp"))
     )
     feeds = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "value")
     bad = with_present(feeds, "reason", reason).drop("value")
@@ -220,9 +236,7 @@ def topic_volume(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS)
     a message replayed many times is one row before the shuffle), then per
     topic and hour.
     """
-    text = F.col("value").cast("string")
-    ts = F.from_json(text, "timestamp double").getField("timestamp")
-    bad = F.col("value").isNull() | F.json_object_keys(text).isNull() | ts.isNull() | F.isnan(ts)
+    bad = _message_time(json_document("value")).isNull()
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingested_at") / 3600) * 3600)
     rows = read_topics_filter(bronze, topics).select(
         "topic", "partition", "offset", hour.alias("hour"), bad.alias("bad")
@@ -244,50 +258,52 @@ def late_arrivals(
 ) -> DataFrame:
     """Messages a watermark would drop, taking each landing time as one micro-batch.
 
-    A row's watermark is the newest event time of its topic in strictly
-    earlier landing batches, minus the allowed lateness.
+    Every distinct landing time of the log is a micro-batch, whatever its
+    topics.  The late filter lags one micro-batch: a row's watermark is the
+    newest event time of its topic that landed at least two micro-batches
+    earlier, minus the allowed lateness.  A message delivered more than once
+    is reported once, for the first delivery that would be dropped.
 
-    The running maximum is a two-level prefix maximum over one row per
-    (topic, landing batch): the maximum of all earlier days, then the
-    running maximum within the day.  Each window sorts at most one day of
-    batches or one topic's days, so no task holds a whole topic's history.
+    The running maximum is taken in two levels, within a landing day and
+    over the days before it, so no task holds a whole topic's history.
     """
-    ts = F.from_json(F.col("value").cast("string"), "timestamp double").getField("timestamp")
     envelopes = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "ingested_at", "value")
     rows = (
-        with_present(envelopes, "ms", F.unix_millis(epoch_to_timestamp(ts, "s")))
+        with_present(envelopes, "ms", F.unix_millis(epoch_to_timestamp(_message_time(json_document("value")), "s")))
         .drop("value")
-        .dropDuplicates(["topic", "partition", "offset"])
+        .dropDuplicates(["topic", "partition", "offset", "ingested_at"])
         .withColumn("event_time", F.timestamp_millis("ms"))
     )
+    newest = rows.groupBy("topic", "ingested_at").agg(F.max("event_time").alias("newest"))
+    landings = bronze.select("ingested_at").distinct().withColumn("topic", F.explode(F.array(*[F.lit(t) for t in topics])))
     day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
-    batches = (
-        rows.groupBy("topic", "ingested_at").agg(F.max("event_time").alias("batch_max")).withColumn("day", day)
+    batches = landings.join(newest, ["topic", "ingested_at"], "left").withColumn("day", day)
+
+    start = Window.unboundedPreceding
+    in_day = Window.partitionBy("topic", "day").orderBy("ingested_at")
+    placed = batches.select(
+        "topic",
+        "day",
+        "ingested_at",
+        "newest",
+        F.max("newest").over(in_day.rowsBetween(start, -2)).alias("earlier"),
+        (F.row_number().over(in_day) == 1).alias("opens_day"),
+        F.lead("ingested_at").over(in_day).isNull().alias("ends_day"),
     )
-    before = Window.unboundedPreceding
-    earlier_days = (
-        batches.groupBy("topic", "day")
-        .agg(F.max("batch_max").alias("day_max"))
+    by_day = Window.partitionBy("topic").orderBy("day")
+    days = (
+        placed.groupBy("topic", "day")
+        .agg(F.max("newest").alias("all"), F.max(F.when(~F.col("ends_day"), F.col("newest"))).alias("all_but_last"))
         .select(
             "topic",
             "day",
-            F.max("day_max").over(Window.partitionBy("topic").orderBy("day").rowsBetween(before, -1)).alias("prior"),
+            F.max("all").over(by_day.rowsBetween(start, -1)).alias("before"),
+            F.greatest(F.max("all").over(by_day.rowsBetween(start, -2)), F.lag("all_but_last").over(by_day)).alias("before_last"),
         )
     )
-    within_day = batches.select(
-        "topic",
-        "day",
-        "ingested_at",
-        F.max("batch_max")
-        .over(Window.partitionBy("topic", "day").orderBy("ingested_at").rowsBetween(before, -1))
-        .alias("earlier"),
-    )
-    marks = within_day.join(earlier_days, ["topic", "day"]).select(
-        "topic",
-        "ingested_at",
-        (F.greatest("earlier", "prior") - F.expr(f"INTERVAL {lateness}")).alias("watermark"),
-    )
-    joined = rows.join(marks, ["topic", "ingested_at"], "inner")
-    return joined.where(F.col("event_time") <= F.col("watermark")).select(
-        "topic", "partition", "offset", "event_time", "watermark"
+    prior = F.when(F.col("opens_day"), F.col("before_last")).otherwise(F.col("before"))
+    marks = placed.join(days, ["topic", "day"]).select(
+        "topic", "ingested_at", (F.greatest("earlier", prior) - F.expr(f"INTERVAL {lateness}")).alias("watermark")
     )
+    late = rows.join(marks, ["topic", "ingested_at"]).where(F.col("event_time") <= F.col("watermark"))
+    return first_arrival(late, ["topic", "partition", "offset"], ["ingested_at"], ["topic", "partition", "offset", "event_time", "watermark"])

@@ -43,8 +43,8 @@ NEWS_FIELDS = [
     "sentiment_subjectivity",
 ]
 
-# Order of an article's sightings: earliest poll, then position in the poll.
-SIGHTING_ORDER = ("fetched_at", "item_index", "response_id")
+# Order of an article's sightings among matched articles: earliest poll time, then position in the poll.
+MATCH_ORDER = ("fetched_at", "item_index", "response_id")
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def new_article_records(
     anti-join against it keeps a rerun from publishing an article twice.
     """
     articles = feeds.normalize_articles(responses)
-    first = feeds.first_sightings(articles, SIGHTING_ORDER).drop("sightings")
+    first = feeds.first_sightings(articles).drop("sightings")
     if seen is not None:
         first = first.join(seen.select("id").distinct(), "id", "left_anti")
     scored = sentiment.score_sentiment(first.withColumn("timestamp", epoch_seconds("fetched_at")), lexicon)
@@ -246,7 +246,7 @@ def topic_sentiment_windows_job(spark: SparkSession, tables_dir: str) -> DataFra
     responses = _responses(spark, tables_dir)
     lexicon = read_table(spark, tables_dir, "sentiment_lexicon")
     matched = feeds.match_articles(feeds.normalize_articles(responses))
-    first = feeds.first_sightings(matched, SIGHTING_ORDER)
+    first = feeds.first_sightings(matched, MATCH_ORDER)
     scored = sentiment.score_sentiment(first, lexicon).withColumn("event_time", F.col("fetched_at"))
     return windows.tumbling_agg(
         scored,

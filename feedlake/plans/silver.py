@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from feedlake import config, schemas
 from feedlake.functions import decode_json
 from feedlake.operators import gold, silver, staging
@@ -30,9 +28,7 @@ def route_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FX payloads decoded permissively into a typed struct (a row of nulls when undecodable)."""
     fx = silver.route_topic(_bronze(spark, tables_dir), config.FX_TOPIC)
-    decoded = decode_json("value", schemas.FX_MESSAGE)
-    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FX_MESSAGE.fields])
-    return fx.select("topic", "partition", "offset", F.coalesce(decoded, nulls).alias("payload"))
+    return fx.select("topic", "partition", "offset", decode_json("value", schemas.FX_MESSAGE).alias("payload"))
 
 
 def parse_stocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +63,13 @@ def silver_news_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _backfill(spark, tables_dir, "news_posts")
 
 
+def silver_news_first_seen_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill silver news_posts with each article URL once, at its first event time."""
+    layout = config.new_layout(spark, "silver-first-seen")
+    write_table(silver.first_seen_news(_bronze(spark, tables_dir), time_unit="s"), layout.silver("news_posts"))
+    return spark.read.parquet(layout.silver("news_posts"))
+
+
 def silver_fx_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill silver fx_rates: first arrival per (base, target, event_time)."""
     return _backfill(spark, tables_dir, "fx_rates")
@@ -130,7 +133,7 @@ def _num(path: str) -> str:
 
 
 def _str(path: str) -> str:
-    return f"json_extract_string(v, '{path}')"
+    return f"CASE WHEN json_type(v, '{path}') = 'VARCHAR' THEN json_extract_string(v, '{path}') END"
 
 
 def _payload_sql(topic: str) -> str:
@@ -187,6 +190,12 @@ SILVER_NEWS_BATCH_SQL = _first_arrival_sql(
     ["id", "event_time"],
     schemas.SILVER_NEWS,
 )
+SILVER_NEWS_FIRST_SEEN_SQL = f"""
+SELECT {_columns(schemas.SILVER_NEWS)}
+FROM (SELECT * REPLACE (CAST(NULL AS VARCHAR) AS subnews, CAST(NULL AS DOUBLE) AS score) FROM ({PARSED_NEWS_SQL}))
+WHERE id <> ''
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_time NULLS LAST, {_ARRIVAL}) = 1
+"""
 SILVER_FX_BATCH_SQL = _first_arrival_sql(PARSED_FX_SQL, ["base", "target", "event_time"], schemas.SILVER_FX)
 
 
@@ -223,12 +232,14 @@ WITH r AS (
          {ts_from_micros("CAST(round(CAST(json_extract(txt, '$.timestamp') AS DOUBLE) * 1000) AS BIGINT) * 1000")} AS event_time
   FROM (SELECT *, decode(value) AS txt FROM bronze_messages WHERE topic IN {tuple(config.FEED_TOPICS)})
   WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND json_type(txt, '$.timestamp') IN {_NUMBER_TYPES}),
-b AS (SELECT topic, ingested_at, max(event_time) AS m FROM r GROUP BY topic, ingested_at),
-wm AS (SELECT topic, ingested_at,
-         max(m) OVER (PARTITION BY topic ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+t AS (SELECT ingested_at, row_number() OVER (ORDER BY ingested_at) AS batch FROM (SELECT DISTINCT ingested_at FROM bronze_messages)),
+b AS (SELECT topic, batch, max(event_time) AS m FROM r JOIN t USING (ingested_at) GROUP BY topic, batch),
+wm AS (SELECT topic, batch,
+         max(m) OVER (PARTITION BY topic ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
            - INTERVAL 2 MINUTE AS watermark FROM b)
 SELECT r.topic, r."partition", r."offset", r.event_time, wm.watermark
-FROM r JOIN wm USING (topic, ingested_at) WHERE r.event_time <= wm.watermark
+FROM r JOIN t USING (ingested_at) JOIN wm USING (topic, batch) WHERE r.event_time <= wm.watermark
+QUALIFY row_number() OVER (PARTITION BY r.topic, r."partition", r."offset" ORDER BY batch) = 1
 """
 
 DEDUP_EVENTS_SQL = """
@@ -260,6 +271,7 @@ REFERENCE_SQL = {
     "silver_stocks_batch": SILVER_STOCKS_BATCH_SQL,
     "silver_news_batch": SILVER_NEWS_BATCH_SQL,
     "silver_fx_batch": SILVER_FX_BATCH_SQL,
+    "silver_news_first_seen_batch": SILVER_NEWS_FIRST_SEEN_SQL,
     "bronze_to_gold_batch": BRONZE_TO_GOLD_BATCH_SQL,
     "read_topics": READ_TOPICS_SQL,
     "route_topic": ROUTE_TOPIC_SQL,

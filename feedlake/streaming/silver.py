@@ -8,7 +8,8 @@ undecodable payload) have no event time, pass once and are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import config, schemas
@@ -25,14 +26,27 @@ def with_lateness(stream: DataFrame, delay: str = config.LATENESS, time_col: str
     return stream.withWatermark(time_col, delay)
 
 
+# Spark refuses every ranking on a stream, since ranks over an endless input have no end.  The one
+# below ranks the rows of one micro-batch only, so the silver streams start with that check off.
+RANKING_SETTINGS = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
+
+
 def dedup_stream(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the first row seen per key plus event time; state is bounded by the watermark."""
-    return stream.dropDuplicates(keys + ["event_time"])
+    """Keep the first arrival per key plus event time; state is bounded by the watermark.
+
+    The state passes the first row it meets, so each micro-batch is first
+    reduced to its first arrival per key.  Start the query with
+    ``RANKING_SETTINGS``.
+    """
+    unique = keys + ["event_time"]
+    arrival = F.row_number().over(Window.partitionBy(*unique).orderBy(*silver.ARRIVAL_ORDER))
+    first = stream.withColumn("arrival", arrival).where("arrival = 1")
+    return first.drop("arrival", *silver.ARRIVAL_ORDER).dropDuplicates(unique)
 
 
 def silver_stream(bronze: DataFrame, table: str, time_unit: str = "s", lateness: str = config.LATENESS) -> DataFrame:
     """One feed of a bronze stream as its typed, watermarked, deduplicated silver rows."""
-    parsed = silver.refine(silver.PARSERS[table](bronze, time_unit), table)
+    parsed = silver.refine(silver.PARSERS[table](bronze, time_unit, carry=silver.ARRIVAL_ORDER), table)
     return dedup_stream(with_lateness(parsed, lateness), schemas.SILVER_KEYS[table])
 
 
@@ -54,6 +68,7 @@ def start_silver(
         layout.checkpoint("silver", table),
         layout.fmt,
         trigger,
+        settings=RANKING_SETTINGS,
     )
 
 

@@ -184,7 +184,7 @@ def test_dedup_events_is_idempotent(spark):
     assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
 
 
-def test_nan_and_huge_values_do_not_fail_the_gold_job(spark):
+def test_text_prices_and_huge_values_do_not_fail_the_gold_job(spark):
     docs = [
         json.dumps({"ticker": "A", "price": "NaN", "volume": 1.0, "timestamp": 10.0}),
         json.dumps({"ticker": "A", "price": 2.0, "volume": 1.0, "timestamp": 20.0}),
@@ -195,5 +195,5 @@ def test_nan_and_huge_values_do_not_fail_the_gold_job(spark):
     news = spark.createDataFrame([], schemas.SILVER_NEWS)
     rows = {r.ticker: r.avg_close for r in gold.gold_stock_sentiment(stocks, news).collect()}
     assert set(rows) == {"A", "B"}
-    assert rows["A"] != rows["A"]
+    assert rows["A"] == 2.0
     assert rows["B"] == 1e300

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -67,7 +68,8 @@ def test_json_round_trip_keeps_nulls_and_text(spark, values):
         assert set(doc) == {"title", "description", "score"}
         assert (doc["title"], doc["description"]) == original[:2]
     back = encoded.select(decode_json("v", "title string, description string, score double").alias("r")).select("r.*")
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    expected = [(title, text, score if score is not None and math.isfinite(score) else None) for title, text, score in values]  # JSON has no infinity
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
 
 
 LEXICON = sentiment.Lexicon(

@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from feedlake import schemas
+from feedlake import config, schemas
 from feedlake.config import Layout
 from feedlake.operators import feeds, silver, staging
 from feedlake.plans import feeds as feed_jobs
@@ -94,3 +94,50 @@ def test_null_source_article_is_kept_with_default_key(spark):
     df = spark.createDataFrame([(1, "news", "en", t, 200, json.dumps(body))], schemas.API_RESPONSES)
     rows = feeds.normalize_articles(df).select(F.col("source")).collect()
     assert [r.source for r in rows] == [None]
+
+
+def test_only_whole_and_rightly_typed_json_is_read(spark):
+    """The payloads are deliberately damaged, made up for this test."""
+    config.prepare_session(spark)
+    values = [
+        b'{"ticker": "A", "price": 1.5, "timestamp": 1}',
+        b'{"ticker": 123, "price": "NaN", "timestamp": 2}',
+        b'{"ticker": {"x": 1}, "price": "2.5", "timestamp": 3}',
+        b'{"ticker": "B", "ticker": "C", "timestamp": 4}',
+        b'{"ticker": "D", "timestamp": 5} trailing',
+        b'{"ticker": "D\xff", "timestamp": 6}',
+        b'{"ticker": "E", "timestamp": "Infinity"}',
+        b"[1]",
+        b"",
+        None,
+    ]
+    t = dt.datetime(2024, 1, 1)
+    bronze = spark.createDataFrame([(None, v, "stock-prices", 0, i, t, 0, t) for i, v in enumerate(values)], schemas.BRONZE)
+    rows = silver.parse_stocks(bronze, "s", carry=["offset"]).orderBy("offset").collect()
+    assert [r.ticker for r in rows] == ["A", None, None, "C", None, None, "E", None, None, None]
+    assert [r.close for r in rows] == [1.5] + [None] * 9
+    assert [r.timestamp for r in rows] == [1000, 2000, 3000, 4000] + [None] * 6
+    reasons = {r.offset: r.reason for r in silver.quarantine(bronze).collect()}
+    assert reasons == {4: "invalid_json", 5: "invalid_json", 6: "no_timestamp", 7: "invalid_json", 8: "invalid_json", 9: "null_value"}
+
+
+def test_a_response_with_text_behind_its_json_fails_and_repeated_keys_pass(spark):
+    config.prepare_session(spark)
+    t = dt.datetime(2024, 5, 6)
+    bodies = ['{"values": []} trailing', '{"values": [], "values": []}']
+    df = spark.createDataFrame([(i, "quotes", "A", t, 200, b) for i, b in enumerate(bodies)], schemas.API_RESPONSES)
+    assert [r.reason for r in feeds.split_responses(df).orderBy("response_id").collect()] == ["invalid_json", None]
+
+
+def test_late_filter_lags_one_landing_batch_of_any_topic(spark):
+    config.prepare_session(spark)
+    day = dt.datetime(2024, 1, 1, 23, 58)
+    landed = [("stock-prices", 0, 10_000), ("other", 1, 0), ("stock-prices", 2, 100), ("stock-prices", 3, 20_000), ("stock-prices", 4, 9_990), ("stock-prices", 5, 9_990)]
+    rows = [
+        (None, json.dumps({"timestamp": s}).encode(), topic, 0, i, day, 0, day + dt.timedelta(minutes=minute))
+        for i, (topic, minute, s) in enumerate(landed)
+    ]
+    rows.append(rows[2][:7] + (day + dt.timedelta(minutes=9),))  # delivered again
+    late = silver.late_arrivals(spark.createDataFrame(rows, schemas.BRONZE)).orderBy("offset").collect()
+    mark = lambda s: dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s - 120)
+    assert [(r.offset, r.watermark) for r in late] == [(2, mark(10_000)), (5, mark(20_000))]

@@ -71,6 +71,18 @@ def test_duplicates_and_late_rows_lag_a_batch(spark, tmp_path):
     assert state_rows == 1
 
 
+def test_first_arrival_wins_whatever_file_it_is_in(spark, tmp_path):
+    """The earliest messages lie in the smallest file, which Spark reads last."""
+    layout, source = Layout(str(tmp_path / "run")), str(tmp_path / "bronze")
+    for first, close, seconds in ((500, 3.0, range(1, 400)), (200, 2.0, range(1, 200)), (0, 1.0, range(1, 100))):
+        _write_envelopes(spark, source, [_stock_message("AAA", s, close) for s in seconds], start_offset=first)
+    for _ in range(2):
+        await_all(spark, [start_silver(spark, layout, "stocks", bronze_path=source)])
+        got = {r.timestamp // 1000: r.close for r in spark.read.parquet(layout.silver("stocks")).collect()}
+        assert got == {s: 1.0 if s < 100 else 2.0 if s < 200 else 3.0 for s in range(1, 400)}
+        _write_envelopes(spark, source, [_stock_message("AAA", s, 9.0) for s in range(399, 280, -1)], start_offset=1000)
+
+
 def _gold_rows(spark, layout):
     path = layout.gold("stock_prices")
     try:
