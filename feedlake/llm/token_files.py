@@ -110,10 +110,10 @@ def decode_block(data: bytes, frequencies: np.ndarray, symbols: np.ndarray, chec
 def _blocks(definition: str, end_id: int):
     """Gather sorted documents into blocks of about BLOCK_IDS ids."""
 
-    def block(part: int, number: int, held: list) -> pa.RecordBatch:
+    def block(part: int, within: int, held: list) -> pa.RecordBatch:
         ids = np.concatenate([ids for _, ids in held]).astype("<u4")
         columns = {
-            "part": pa.array([part], pa.int32()), "block": pa.array([number], pa.int32()), "n_tokens": pa.array([len(ids)], pa.int64()),
+            "part": pa.array([part], pa.int32()), "within": pa.array([within], pa.int64()), "n_tokens": pa.array([len(ids)], pa.int64()),
             "doc_ids": pa.array([[d for d, _ in held]], pa.list_(pa.int64())), "lengths": pa.array([[len(i) for _, i in held]], pa.list_(pa.int64())),
             "ids": pa.array([ids.tobytes()], pa.binary()),
         }
@@ -121,16 +121,16 @@ def _blocks(definition: str, end_id: int):
 
     def blocks(batches):
         encoder, part = word_encoder(definition), TaskContext.get().partitionId()
-        held, size, number = [], 0, 0
+        held, size, within = [], 0, 0
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1), end_id)):
                 held.append((doc_id, ids.copy()))
                 size += len(ids)
                 if size >= BLOCK_IDS:
-                    yield block(part, number, held)
-                    held, size, number = [], 0, number + 1
+                    yield block(part, within, held)
+                    held, size, within = [], 0, within + size
         if held:
-            yield block(part, number, held)
+            yield block(part, within, held)
 
     return blocks
 
@@ -155,7 +155,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
     blocks (each with its first token's place, its documents and its bytes).
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    schema = "part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+    schema = "part int, within long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
     blocks = written(rows.mapInArrow(_blocks(tokenizer_definition(tokenizer), end_id), schema), "tokens")
     counted = blocks.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
@@ -169,9 +169,8 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
 
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier.orderBy("part")), F.lit(0)).alias("base"))
-    within = F.coalesce(F.sum("n_tokens").over(earlier.partitionBy("part").orderBy("block")), F.lit(0))
-    places = blocks.select("part", "block", within.alias("within")).join(parts, "part").select("part", "block", (F.col("base") + F.col("within")).alias("start"))
-    placed = blocks.join(places, ["part", "block"]).select("part", "start", "doc_ids", "lengths", "ids")
+    placed = blocks.join(F.broadcast(parts), "part")  # one row per partition
+    placed = placed.select("part", (F.col("base") + F.col("within")).alias("start"), "doc_ids", "lengths", "ids")
     placed.mapInArrow(encode, "part int, start long, doc_ids array<long>, lengths array<long>, data binary").write.parquet(f"{path}/blocks")
     docs.sparkSession.createDataFrame([(i, int(f)) for i, f in enumerate(frequencies) if f], "id long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
 
