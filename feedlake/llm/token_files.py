@@ -163,9 +163,12 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
     frequencies = scaled_frequencies(counts)
 
     def encode(batches):
+        word_encoder.cache_clear()  # this worker may still hold the words it met while tokenising
         for batch in batches:
-            coded = [encode_block(np.frombuffer(ids.as_py(), "<u4"), frequencies) for ids in batch.column("ids")]
-            yield pa.record_batch([*(batch.column(c) for c in ("part", "start", "doc_ids", "lengths")), pa.array(coded, pa.binary())], ["part", "start", "doc_ids", "lengths", "data"])
+            for row in range(len(batch)):
+                one = batch.slice(row, 1)
+                coded = encode_block(np.frombuffer(one.column("ids")[0].as_py(), "<u4"), frequencies)
+                yield pa.record_batch([*(one.column(c) for c in ("part", "start", "doc_ids", "lengths")), pa.array([coded], pa.binary())], ["part", "start", "doc_ids", "lengths", "data"])
 
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier.orderBy("part")), F.lit(0)).alias("base"))
