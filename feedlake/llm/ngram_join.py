@@ -20,6 +20,8 @@ tile reports which documents hang together, not every pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from feedlake.llm.words import LOWER, NOT_SPACE, chunks, shingle_hashes, utf8, w
 FREQUENCY_BITS = 18
 
 # Documents on each side of a tile, and documents with a common n-gram that are
-# compared with each other; a longer list is cut, and its parts share a block.
+# compared with each other at once; of a longer list, every two parts are.
 TILE_DOCUMENTS = 1024
 LIST_DOCUMENTS = 4096
 
@@ -112,11 +114,19 @@ def may_link(spreads: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray
     differences bound the overlap from above.
     """
     labels = np.arange(len(sizes))
-    for row in range(1, len(sizes)):
-        apart = np.abs(spreads[:row] - spreads[row]).sum(axis=1)
-        both = sizes[:row] + sizes[row]
-        overlap = (both - apart) // 2
-        _join(labels, row, np.flatnonzero(100 * overlap >= percent * (both - overlap)))
+    rest, reached = labels, []
+    while len(rest):
+        if not reached:
+            first, reached = rest[0], [(spreads[0], sizes[0])]
+            rest, spreads, sizes = rest[1:], spreads[1:], sizes[1:]
+        spread, size = reached.pop()
+        both = sizes + size
+        overlap = (both - np.abs(spreads - spread).sum(axis=1)) // 2
+        linked = 100 * overlap >= percent * (both - overlap)
+        if linked.any():
+            labels[rest[linked]] = first
+            reached += zip(spreads[linked], sizes[linked])
+            rest, spreads, sizes = rest[~linked], spreads[~linked], sizes[~linked]
     return labels
 
 
@@ -128,42 +138,64 @@ def _join(labels: np.ndarray, row: int, linked: np.ndarray) -> None:
             labels[np.isin(labels, joined[1:])] = joined[0]
 
 
+def _compared(rows: list[tuple], percent: int) -> pa.RecordBatch:
+    """Edges between documents of one n-gram that may be similar; rows are n-gram, set size, document and spread."""
+    sizes, docs, spreads = ([row[k] for row in rows] for k in (1, 2, 3))
+    docs = np.array(docs)
+    labels = may_link(np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, 256).astype(np.int16), np.array(sizes), percent)
+    linked = labels != np.arange(len(labels))
+    return _edges(0, np.full(linked.sum(), rows[0][0]), docs[linked], docs[labels[linked]])
+
+
+def _rows(batches) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+
+
 def _candidates(percent: int) -> Callable:
     """Edges between documents of one n-gram that may be similar; rows come sorted by n-gram.
 
-    Rows of kind 1 are each task's first and last document, whose n-gram may
-    go on in the task before or after.
+    Rows of kind 1 hold an n-gram and how many documents of it the task met:
+    for lists too long to compare at once, and for the task's first and last
+    list, which may go on in the task before or after.
     """
 
-    def finish(rows: list[tuple]) -> pa.RecordBatch:
-        _, sizes, docs, spreads = zip(*rows)
-        docs = np.array(docs)
-        labels = may_link(np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, 256).astype(np.int16), np.array(sizes), percent)
-        linked = labels != np.arange(len(labels))
-        return _edges(0, np.full(linked.sum(), rows[0][0]), docs[linked], docs[labels[linked]])
-
     def candidates(batches):
-        rows, last = [], None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if last is None:
-                    yield _edges(1, [row[0]], [row[2]], [row[2]])
-                elif row[0] != last[0] or len(rows) == LIST_DOCUMENTS:
-                    if len(rows) > 1:
-                        yield finish(rows)
-                    if row[0] == last[0]:
-                        yield _edges(0, [row[0]], [row[2]], [last[2]])
-                    rows = []
-                rows.append(row)
-                last = row
-        if len(rows) > 1:
-            yield finish(rows)
+        last = None
+        for at, (gram, group) in enumerate(groupby(_rows(batches), itemgetter(0))):
+            rows = list(islice(group, LIST_DOCUMENTS))
+            n = len(rows) + sum(1 for _ in group)
+            if 1 < n <= LIST_DOCUMENTS:
+                yield _compared(rows, percent)
+            last = _edges(1, [gram], [n], [n])
+            if at == 0 or n > LIST_DOCUMENTS:
+                yield last
+                last = None
         if last is not None:
-            yield _edges(1, [last[0]], [last[2]], [last[2]])
+            yield last
+
+    return candidates
+
+
+def _tile_candidates(percent: int) -> Callable:
+    """The same edges for lists dealt out in tiles; rows come sorted by n-gram and tile."""
+
+    def candidates(batches):
+        for _, group in groupby(_rows(batches), itemgetter(0, 4, 5)):
+            yield _compared(list(group), percent)
 
     return candidates
 
 
+def _tiled(members: DataFrame, side: int) -> DataFrame:
+    """Deal groups of ``n`` documents into parts of about ``side``, and each part into a tile with every part.
+
+    A tile is named by its row and column, so any two documents of a group meet in one.
+    """
+    parts = F.ceil(F.col("n") / side)
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.withColumn("row", F.least("own", "other")).withColumn("column", F.greatest("own", "other")).drop("n", "own", "other")
+
+
 def _edges(kind: int, gram, a, b) -> pa.RecordBatch:
     return pa.record_batch([pa.array([kind] * len(a), pa.int32()), *(pa.array(x, pa.int64()) for x in (gram, a, b))], ["kind", "gram", "a", "b"])
 
@@ -239,21 +271,19 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     postings = chosen.select(F.explode("firsts").alias("gram"), F.col("n_shingles").alias("size"), "doc_id")
     by_gram = ["gram", "size", "doc_id"]
     shared = written(postings.repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_shared, postings.schema), "shared")
-    shared = shared.join(described.where("doc_id is not null").select("doc_id", "spread"), "doc_id").select(*by_gram, "spread")
+    spreads = described.where("doc_id is not null").select("doc_id", "spread")
+    edges = "kind int, gram long, a long, b long"
     found = written(
-        shared.repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_candidates(percent), "kind int, gram long, a long, b long"), "candidates"
+        shared.join(spreads, "doc_id").select(*by_gram, "spread").repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_candidates(percent), edges), "candidates"
     )
-    ends = found.where("kind = 1").select("gram", "a").distinct().orderBy("gram").collect()  # two rows for each task
-    seams = docs.sparkSession.createDataFrame([(y.a, x.a) for x, y in zip(ends, ends[1:]) if x.gram == y.gram], "a long, b long")
-    blocks = written(connected_components(found.where("kind = 0").select("a", "b").union(seams)), "blocks")
+    unfinished = found.where("kind = 1").groupBy("gram").agg(F.sum("a").alias("n"), F.count("*").alias("tasks")).where(f"tasks > 1 or n > {LIST_DOCUMENTS}")
+    long_lists = shared.join(F.broadcast(unfinished.drop("tasks")), "gram").join(spreads, "doc_id").select(*by_gram, "spread", "n")
+    tile = ["gram", "row", "column"]
+    across = _tiled(long_lists, max(1, LIST_DOCUMENTS // 2)).repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_tile_candidates(percent), edges)
+    blocks = written(connected_components(found.where("kind = 0").union(across).select("a", "b")), "blocks")
 
-    tiles = F.ceil(F.col("n") / TILE_DOCUMENTS)
     sized = blocks.join(blocks.groupBy("component").agg(F.count("*").alias("n")), "component").where("n > 1")
-    own = F.pmod(F.xxhash64("doc_id"), tiles)
-    tiled = docs.join(sized.withColumnRenamed("id", "doc_id"), "doc_id").select(
-        "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), tiles.cast("long") - 1)).alias("other"), "doc_id", "text"
-    )
-    tiled = tiled.select("component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "doc_id", "text")
+    tiled = _tiled(docs.join(sized.withColumnRenamed("id", "doc_id"), "doc_id"), TILE_DOCUMENTS).select("component", "row", "column", "doc_id", "text")
     links = (
         tiled.repartition("component", "row", "column")
         .sortWithinPartitions("component", "row", "column")
