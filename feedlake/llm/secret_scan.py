@@ -1,8 +1,9 @@
 """Secrets in text, also where they are hidden under layers of encoding.
 
-Each text is scanned, then every encoded piece in it is decoded and scanned
-in turn, until nothing new comes out.  A secret in a decoded layer is reported
-at the encoded piece of the original text that holds it.
+Each text is scanned, then decoded and scanned again, until nothing new comes
+out.  URL and Unicode escapes are undone in place, so a key and its value stay
+together, and a secret is reported where its characters stand in the original
+text.  A secret inside base64 is reported at the whole encoded piece.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import gzip
 import hashlib
 import re
 import zlib
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +32,14 @@ KINDS = {
 }
 ORDER = {kind: at for at, kind in enumerate(KINDS)}
 
-# Encoded pieces: percent escapes, Unicode escapes, base64.
-PERCENT = re.compile(r"[^\s\"'<>]*%[0-9A-Fa-f]{2}[^\s\"'<>]*")
-ESCAPED = re.compile(r"\S*\\u[0-9A-Fa-f]{4}\S*")
+# Escapes that are undone in place: runs of percent escapes, and Unicode escapes.
+ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u([0-9A-Fa-f]{4})")
+
+# Base64 in one line, and over several; line ends may be escaped themselves.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+LINE_END = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_END}[A-Za-z0-9+/_-]+)+={{0,2}}")
+LINE = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_\\-]))[A-Za-z0-9+/_-]+={0,2}")
 
 # Bytes that one compressed piece may unpack to; a larger one is not text worth scanning.
 UNPACKED_BYTES = 1 << 24
@@ -75,30 +81,69 @@ def _decoded_base64(piece: str) -> str | None:
     return text if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
 
 
-def layers(text: str):
-    """The encoded pieces of a text: start, end and what they decode to."""
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield *m.span(), unquote(m[0], errors="replace")
-    if "\\u" in text:
-        for m in ESCAPED.finditer(text):
-            yield *m.span(), re.sub(r"\\u([0-9A-Fa-f]{4})", lambda e: chr(int(e[1], 16)), m[0])
-    for m in BASE64.finditer(text):
-        if (plain := _decoded_base64(m[0])) is not None:
-            yield *m.span(), plain
+def unescaped(text: str) -> tuple[str, np.ndarray]:
+    """The text with its escapes undone, and where each of its characters, and the end, stood before."""
+    parts, places, at = [], [], 0
+    for m in ESCAPE.finditer(text):
+        if m[1]:
+            plain, widths = chr(int(m[1], 16)), [6]
+        else:
+            plain = bytes.fromhex(m[0].replace("%", "")).decode(errors="surrogateescape")
+            widths = [3 * len(c.encode(errors="surrogateescape")) for c in plain]
+        parts += text[at : m.start()], plain
+        places += np.arange(at, m.start()), m.start() + np.cumsum([0, *widths[:-1]])
+        at = m.end()
+    return "".join([*parts, text[at:]]), np.concatenate([*places, np.arange(at, len(text) + 1)])
+
+
+def _wrapped_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Lines that may be one piece of base64: all of one width, but for a shorter first and last one.
+
+    A word of ordinary text before or after looks like such a line, so each
+    block also comes without them.
+    """
+    for m in WRAPPED.finditer(text):
+        lines = [line.span() for line in LINE.finditer(text, *m.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines) - 1:
+            body = first + (widths[first] < widths[first + 1])
+            last = body
+            while last + 1 < len(lines) and widths[last + 1] == widths[body]:
+                last += 1
+            tail = last + (last + 1 < len(lines) and widths[last + 1] < widths[body])
+            for start in {first, body}:
+                for end in {last, tail}:
+                    if end > start:
+                        yield lines[start : end + 1]
+            first = max(last, first + 1)
+
+
+def layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
+    """What a text decodes to; ``place`` gives the original span of a span, and comes with each layer anew."""
+    if ("%" in text or "\\u" in text) and ESCAPE.search(text):
+        plain, places = unescaped(text)
+        yield plain, lambda start, end: place(int(places[start]), int(places[end]))
+    pieces = [(*m.span(), m[0]) for m in BASE64.finditer(text)]
+    pieces += [(lines[0][0], lines[-1][1], "".join(text[a:b] for a, b in lines)) for lines in _wrapped_blocks(text)]
+    for start, end, piece in pieces:
+        if (plain := _decoded_base64(piece)) is not None:
+            whole = place(start, end)
+            yield plain, lambda _start, _end, whole=whole: whole
 
 
 def find_hidden(text: str) -> list[tuple[str, int, int]]:
-    """Secrets inside encoded pieces, at any depth; a layer that was seen before is not opened again."""
-    found, seen = set(), {text}
-    work = [(start, end, plain) for start, end, plain in layers(text)]
+    """Secrets under encodings, at any depth; a layer that was seen before is not opened again."""
+    found, seen = set(), {(text, 0, len(text))}
+    work = [layers(text, lambda start, end: (start, end))]
     while work:
-        start, end, plain = work.pop()
-        if (plain, start) in seen or plain == text:
-            continue
-        seen.add((plain, start))
-        found.update((kind, start, end) for kind, _, _ in scan(plain))
-        work += [(start, end, deeper) for _, _, deeper in layers(plain)]
+        plain, place = next(work[-1], (None, None))
+        if plain is None:
+            work.pop()
+        elif (key := (plain, *place(0, len(plain)))) not in seen:
+            seen.add(key)
+            found.update((kind, *place(start, end)) for kind, start, end in scan(plain))
+            work.append(layers(plain, place))
     return sorted(found)
 
 
