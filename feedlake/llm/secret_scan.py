@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import base64
 import binascii
-import gzip
+import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,14 @@ LINE_END = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
 WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_END}[A-Za-z0-9+/_-]+)+={{0,2}}")
 LINE = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_\\-]))[A-Za-z0-9+/_-]+={0,2}")
 
-# Bytes that one compressed piece may unpack to; a larger one is not text worth scanning.
-UNPACKED_BYTES = 1 << 24
+# Compressed bytes that are unpacked at a time, few enough for any ratio, and
+# bytes and characters that are gathered from them before they are scanned.
+STEP_BYTES = 256
+CHUNK_BYTES = 1 << 16
+PART_CHARACTERS = 1 << 20
+
+# Places where no secret, escape or encoded piece goes on: a long text may be cut behind them.
+CUT = re.compile(r"[,;(){}\[\]<>!?|&@#$*~^`]|\n\n|\n[A-Za-z0-9.]{1,15}\n|\x20[A-Za-z0-9.]+\x20(?=[A-Za-z0-9])")
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
@@ -54,31 +61,80 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _unpacked(data: bytes) -> bytes:
-    """Undo one compression, if the bytes carry the mark of one."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().decompressobj().decompress(data)[:UNPACKED_BYTES]
-    except (zlib.error, gzip.BadGzipFile, zstandard.ZstdError):
-        pass
-    return data
-
-
-def _decoded_base64(piece: str) -> str | None:
+def _members(chunks: Iterable[bytes], new: Callable) -> Iterator[bytes]:
+    """What a compressed stream holds, through all its members; at damaged bytes it ends."""
+    codec, out = new(), bytearray()
+    for data in (chunk[at : at + STEP_BYTES] for chunk in chunks for at in range(0, len(chunk), STEP_BYTES)):
+        while data:
+            codec = codec or new()
+            try:
+                out += codec.decompress(data)
+            except (zlib.error, zstandard.ZstdError):
+                if out:
+                    yield bytes(out)
+                return
+            data = b""
+            if codec.eof:
+                data, codec = codec.unused_data.lstrip(b"\0"), None
+        if len(out) >= CHUNK_BYTES:
+            yield bytes(out)
+            out.clear()
+    if out:
+        yield bytes(out)
+
+
+def _compression(data: bytes) -> Callable | None:
+    """What makes a decompressor for these bytes, if they carry the mark of one and it can read them."""
+    new = None
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        new = lambda: zlib.decompressobj(47)
+    elif data[:4] == b"\x28\xb5\x2f\xfd":
+        new = lambda: zstandard.ZstdDecompressor().decompressobj()
+    return new if new and next(_members([data], new), None) else None
+
+
+def _unpacked(data: bytes) -> Iterator[bytes] | None:
+    """The bytes with every compression undone, chunk by chunk; None if there is none."""
+    chunks, first = None, data
+    while new := _compression(first):
+        inner = _members(chunks or [data], new)
+        before, first = first, next(inner)
+        chunks = chain([first], inner)
+        if before.startswith(first):  # a stream that unpacks to itself
+            break
+    return chunks
+
+
+def _in_parts(chunks: Iterable[bytes]) -> Iterator[str]:
+    """The text of a stream in parts that no secret or encoded piece reaches across."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    held, size = [], 0
+    for chunk in chunks:
+        text = decoder.decode(chunk)
+        if size >= PART_CHARACTERS and (cut := CUT.search(text)):
+            yield "".join([*held, text[: cut.end()]])
+            held, size, text = [], 0, text[cut.end() :]
+        held.append(text)
+        size += len(text)
+    yield "".join([*held, decoder.decode(b"", True)])
+
+
+def _decoded_base64(piece: str) -> Iterator[str]:
+    """The text in a piece of base64, in parts if it is long; nothing if it holds none."""
     body = piece.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except binascii.Error:
-        return None
-    while (plain := _unpacked(data)) != data:
-        data = plain
+        return
+    if (chunks := _unpacked(data)) is not None:
+        yield from _in_parts(chunks)
+        return
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
+        return
+    if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text):
+        yield text
 
 
 def unescaped(text: str) -> tuple[str, np.ndarray]:
@@ -127,20 +183,20 @@ def layers(text: str, place: Callable[[int, int], tuple[int, int]]) -> Iterator[
     pieces = [(*m.span(), m[0]) for m in BASE64.finditer(text)]
     pieces += [(lines[0][0], lines[-1][1], "".join(text[a:b] for a, b in lines)) for lines in _wrapped_blocks(text)]
     for start, end, piece in pieces:
-        if (plain := _decoded_base64(piece)) is not None:
-            whole = place(start, end)
+        whole = place(start, end)
+        for plain in _decoded_base64(piece):
             yield plain, lambda _start, _end, whole=whole: whole
 
 
 def find_hidden(text: str) -> list[tuple[str, int, int]]:
     """Secrets under encodings, at any depth; a layer that was seen before is not opened again."""
-    found, seen = set(), {(text, 0, len(text))}
+    found, seen = set(), {(hash(text), len(text), 0, len(text))}
     work = [layers(text, lambda start, end: (start, end))]
     while work:
         plain, place = next(work[-1], (None, None))
         if plain is None:
             work.pop()
-        elif (key := (plain, *place(0, len(plain)))) not in seen:
+        elif (key := (hash(plain), len(plain), *place(0, len(plain)))) not in seen:
             seen.add(key)
             found.update((kind, *place(start, end)) for kind, start, end in scan(plain))
             work.append(layers(plain, place))
