@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 # Seconds between checks of a group of queries.
 POLL_SECONDS = 0.2
 
+KEPT_UPDATES = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 def _ended(query: StreamingQuery) -> bool:
     """Whether the query has ended; raises its error if it failed."""
@@ -53,9 +55,16 @@ def stop_all_when_one_ends(spark: SparkSession, queries: Sequence[StreamingQuery
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as behind the watermark, over its recent progress."""
+    """Rows the query's stateful operators dropped as behind the watermark, over the whole run.
+
+    Spark keeps a run's last updates only (``spark.sql.streaming.numRecentProgressUpdates``).
+    A run that reached this number may have lost some, so it raises instead of counting too few.
+    """
+    recent = query.recentProgress
+    if len(recent) >= int(SparkSession.active().conf.get(KEPT_UPDATES)):
+        raise ValueError(f"the run made more progress updates than {KEPT_UPDATES} keeps; count shorter runs")
     total = 0
-    for progress in query.recentProgress:
+    for progress in recent:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
