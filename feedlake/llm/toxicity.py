@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,6 +160,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity([r.text for r in rows if r.toxic == 1], [r.text for r in rows if r.toxic == 0], counts.get(1, 0) / total if total else 0.0)
 
 
+def _scorer(model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:
+    """A function from texts to their probabilities of being toxic."""
+    distance, weights = _Distance(model.ordinary, model.toxic), np.array(model.weights)
+
+    def score(texts: pa.Array) -> np.ndarray:
+        features = np.array([distance.features(t.as_py()) for t in texts]).reshape(-1, len(weights))
+        return 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's probability of being toxic, from its whole text.
 
@@ -167,18 +179,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches):
-        distance, weights = _Distance(model.ordinary, model.toxic), np.array(model.weights)
+        probability = _scorer(model)
         for batch in batches:
-            features = np.array([distance.features(t.as_py()) for t in batch.column(1)]).reshape(-1, len(weights))
-            yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(features @ weights, -30, 30))))], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(probability(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the threshold; rows without a doc_id stay."""
-    toxic = score_toxicity(docs, learn_toxicity(docs, labels)).where(F.col("score") >= THRESHOLD)
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that score below the threshold, each row judged by its own text."""
+    model, text = learn_toxicity(docs, labels), docs.columns.index("text")
+
+    def keep(batches):
+        probability = _scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array(probability(batch.column(text)) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
