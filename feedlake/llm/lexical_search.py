@@ -234,38 +234,52 @@ def _blocks(queries: Queries, corpus: Corpus):
     return blocks
 
 
-def _reaching(queries: Queries, corpus: Corpus, least: np.ndarray | None):
-    """The blocks of each query whose bound reaches its ``least`` score, or the first ones by their bound."""
-
-    def bounded(batch, lists: _Lists) -> pd.DataFrame:
-        words, maxima = np.asarray(batch["word"]), batch["maxima"].to_pylist()
-        by_word = np.argsort(words, kind="stable").tolist()
-        found = []
-        for word, group in groupby(by_word, words.__getitem__):
-            group = list(group)
-            has, bounds = lists.bounds(word, np.frombuffer(b"".join(maxima[k] for k in group), np.uint8).reshape(len(group), -1))
-            keep = bounds > 0 if least is None else bounds >= least[has]
-            block, query = np.nonzero(keep)
-            found.append((has[query], np.array(group)[block], bounds[block, query]))
-        query, block, bound = (np.concatenate(x) for x in zip(*found))
-        if least is None:
+def _bounded(batch, lists: _Lists, least: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, block and bound wherever a block's bound reaches the query's ``least`` score, or is above 0."""
+    words, maxima = np.asarray(batch["word"]), batch["maxima"].to_pylist()
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for word, group in groupby(np.argsort(words, kind="stable").tolist(), words.__getitem__):
+        group = list(group)
+        has, bounds = lists.bounds(word, np.frombuffer(b"".join(maxima[k] for k in group), np.uint8).reshape(len(group), -1))
+        block, query = np.nonzero(bounds > 0 if least is None else bounds >= least[has])
+        found.append((has[query], np.array(group)[block], bounds[block, query]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _leading(queries: Queries, corpus: Corpus):
+    """The blocks with each query's highest bounds in the task."""
+
+    def leading(batches):
+        lists, best = _Lists(queries, corpus), []
+        for batch in batches:
+            query, block, bound = _bounded(batch, lists, None)
             first = _first(query, bound)
-            query, block, bound = query[first], block[first], bound[first]
-        rows = batch["rows"].take(pa.array(block))
-        return pd.DataFrame({"query": query, "bound": bound, "rows": rows.to_pylist()})
+            best.append(pd.DataFrame({"query": query[first], "bound": bound[first], "rows": batch["rows"].take(pa.array(block[first])).to_pylist()}))
+            best = [pd.concat(best, ignore_index=True)]
+            best = [best[0].iloc[_first(best[0]["query"].to_numpy(), best[0]["bound"].to_numpy())]]
+        for found in best:
+            rows = pa.array([np.frombuffer(r, np.int64) for r in found["rows"]], pa.list_(pa.int64()))
+            yield pa.record_batch([pa.array(found["query"], pa.int32()), pa.array(found["bound"], pa.float64()), rows], ["query", "bound", "rows"])
+
+    return leading
+
+
+def _reaching(queries: Queries, corpus: Corpus, least: np.ndarray):
+    """The documents of all blocks whose bound reaches the ``least`` score of a query, with these queries."""
 
     def reaching(batches):
-        lists, best = _Lists(queries, corpus), None
+        lists = _Lists(queries, corpus)
         for batch in batches:
-            if batch.num_rows:
-                found = bounded(batch, lists)
-                if least is None:
-                    best = found if best is None else pd.concat([best, found], ignore_index=True)
-                    best = best.iloc[_first(best["query"].to_numpy(), best["bound"].to_numpy())]
-                else:
-                    yield _listed(found)
-        if best is not None:
-            yield _listed(best)
+            query, block, _ = _bounded(batch, lists, least)
+            sizes = np.array([len(rows) // 8 for rows in batch["rows"].to_pylist()], np.int64)
+            rows, place = np.unique(_joined(batch["rows"], np.int64), return_inverse=True)
+            starts, taken = np.cumsum(sizes) - sizes, sizes[block]
+            at = np.arange(taken.sum()) + np.repeat(starts[block] - np.cumsum(taken) + taken, taken)
+            asked = np.zeros((len(rows), len(queries.ids)), bool)
+            asked[place[at], np.repeat(query, taken)] = True
+            counts = asked.sum(axis=1)
+            lists_of = pa.ListArray.from_arrays(np.cumsum([0, *counts]).astype(np.int32), np.nonzero(asked)[1].astype(np.int32))
+            yield pa.record_batch([pa.array(rows), lists_of], ["row", "queries"]).filter(pa.array(counts > 0))
 
     return reaching
 
@@ -277,12 +291,6 @@ def _first(query: np.ndarray, bound: np.ndarray) -> np.ndarray:
     return order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < FIRST_BLOCKS]
 
 
-def _listed(found: pd.DataFrame) -> pa.RecordBatch:
-    sizes = [len(rows) // 8 for rows in found["rows"]]
-    rows = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), np.frombuffer(b"".join(found["rows"]), np.int64))
-    return pa.record_batch([pa.array(found["query"], pa.int32()), pa.array(found["bound"], pa.float64()), rows], ["query", "bound", "rows"])
-
-
 def _scores(queries: Queries, corpus: Corpus):
     """The score of every document for the queries listed with it."""
 
@@ -305,9 +313,9 @@ def _scores(queries: Queries, corpus: Corpus):
     return scores
 
 
-def _ranked(blocks: DataFrame, vectors: DataFrame, queries: Queries, corpus: Corpus, limit: int) -> DataFrame:
-    """Score all documents of the blocks and rank them for each query."""
-    asking = blocks.select("query", F.explode("rows").alias("row")).groupBy("row").agg(F.collect_set("query").alias("queries"))
+def _ranked(asking: DataFrame, vectors: DataFrame, queries: Queries, corpus: Corpus, limit: int) -> DataFrame:
+    """Score the documents (row) for the queries listed with them, and rank them for each query."""
+    asking = asking.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("queries"))).alias("queries"))
     scored = vectors.join(asking, "row").mapInArrow(_scores(queries, corpus), "query int, doc_id long, score long").where("score > 0")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return scored.withColumn("rank", rank).where(F.col("rank") <= limit)
@@ -321,14 +329,14 @@ def _search(docs: DataFrame, queries: Queries, limit: int) -> DataFrame:
     near = _clustered(vectors, corpus).repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = written(near.mapInArrow(_blocks(queries, corpus), "word long, rows binary, maxima binary"), "blocks")
 
-    found = "query int, bound double, rows array<long>"
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("bound")))
-    first = blocks.mapInArrow(_reaching(queries, corpus, None), found).withColumn("place", place).where(F.col("place") <= FIRST_BLOCKS)
+    first = blocks.mapInArrow(_leading(queries, corpus), "query int, bound double, rows array<long>").withColumn("place", place).where(F.col("place") <= FIRST_BLOCKS)
+    first = first.select(F.explode("rows").alias("row"), F.array("query").alias("queries"))
     last = _ranked(first, vectors, queries, corpus, limit).where(F.col("rank") == limit).select("query", "score").toPandas()
     least = np.ones(len(queries.ids))
     least[last["query"]] = last["score"]
 
-    ranked = _ranked(blocks.mapInArrow(_reaching(queries, corpus, least), found), vectors, queries, corpus, limit)
+    ranked = _ranked(blocks.mapInArrow(_reaching(queries, corpus, least), "row long, queries array<int>"), vectors, queries, corpus, limit)
     return ranked.select(F.array(*map(F.lit, queries.ids))[F.col("query")].alias("id"), "rank", "doc_id", "score")
 
 
