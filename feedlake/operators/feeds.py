@@ -72,16 +72,19 @@ def split_responses(responses: DataFrame) -> DataFrame:
     return parsed.select("response_id", "feed", reason.isNull().alias("ok"), reason.alias("reason"), *rest)
 
 
+def _checked(responses: DataFrame) -> DataFrame:
+    """The responses after ``split_responses``; a table that has its columns is taken as it is."""
+    return responses if {"ok", "reason"} <= set(responses.columns) else split_responses(responses)
+
+
 def usable(responses: DataFrame, feed: str) -> DataFrame:
     """The responses of one feed that pass ``split_responses``."""
-    checked = split_responses(responses.where(F.col("feed") == feed))
-    return checked.where("ok").drop("ok", "reason")
+    return _checked(responses.where(F.col("feed") == feed)).where("ok").drop("ok", "reason")
 
 
 def failures(responses: DataFrame) -> DataFrame:
     """Failed responses with their reason, for the failure table."""
-    checked = split_responses(responses)
-    return checked.where(~F.col("ok")).select(
+    return _checked(responses).where(~F.col("ok")).select(
         "response_id", "feed", "request_key", "fetched_at", "http_status", "reason"
     )
 

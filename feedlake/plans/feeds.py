@@ -1,15 +1,19 @@
 """Batch jobs over the landed API responses: validation, producers, enrichment.
 
 The producers turn polls into keyed JSON messages on the three topics.  They
-run as Spark jobs over the whole landed table: failed responses are kept in
-a failure table with their reason, and the news producer remembers the
-article URLs it has published in a seen-URL table, so a rerun publishes each
-article once.
+run as Spark jobs over landed responses: failed ones are kept in a failure
+table with their reason, and the news producer remembers the article URLs it
+has published in an index that outlasts its runs, so each article is
+published once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import config
@@ -27,6 +31,8 @@ from feedlake.operators import feeds, gold, ranking, sentiment, windows
 from feedlake.plans.reference import mean_sql, ts_from_micros
 from feedlake.sources import publish_messages, read_messages, read_table, to_messages, write_table
 from feedlake.sources.fs import path_exists
+from feedlake.sources.message_log import newest_batch, read_log
+from feedlake.sources.seen_keys import is_remembered, remember, unseen
 
 NEWS_FIELDS = [
     "id",
@@ -156,89 +162,185 @@ def publish_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Producers.
 
+# What puts the messages of one publication in order.
+SENT = "sent"
+
+
+def _sent(index: Column | str = "item_index") -> Column:
+    return F.struct("timestamp", "response_id", F.col(index) if isinstance(index, str) else index.alias("item_index")).alias(SENT)
+
 
 def quote_messages(responses: DataFrame) -> DataFrame:
-    """stock-prices messages, keyed by ticker, one per usable quote response."""
-    quotes = feeds.normalize_quotes(responses)
+    """stock-prices messages, keyed by ticker, one per usable quote response, with their order."""
+    return quote_record_messages(feeds.normalize_quotes(responses))
+
+
+def quote_record_messages(quotes: DataFrame) -> DataFrame:
+    """Quote records as stock-prices messages."""
     fields = ["ticker", "price", "open", "high", "low", "volume", "timestamp", "currency"]
-    return to_messages(quotes, config.STOCK_TOPIC, "ticker", fields)
+    return to_messages(quotes, config.STOCK_TOPIC, "ticker", fields, [_sent(F.lit(0))])
 
 
 def fx_messages(responses: DataFrame) -> DataFrame:
-    """fx-rates messages, keyed by base currency, one per currency pair."""
+    """fx-rates messages, keyed by base currency, one per currency pair, with their order."""
     rates = feeds.normalize_fx(responses)
-    return to_messages(rates, config.FX_TOPIC, "base", ["timestamp", "base", "target", "rate"])
-
-
-def new_article_records(
-    responses: DataFrame, lexicon: DataFrame | sentiment.Lexicon, seen: DataFrame | None = None
-) -> DataFrame:
-    """First sightings of article URLs not published before, scored for sentiment.
-
-    ``seen`` holds the URLs published by earlier runs (column ``id``); the
-    anti-join against it keeps a rerun from publishing an article twice.
-    """
-    articles = feeds.normalize_articles(responses)
-    first = feeds.first_sightings(articles).drop("sightings")
-    if seen is not None:
-        first = first.join(seen.select("id").distinct(), "id", "left_anti")
-    scored = sentiment.score_sentiment(first.withColumn("timestamp", epoch_seconds("fetched_at")), lexicon)
-    return scored
+    return to_messages(rates, config.FX_TOPIC, "base", ["timestamp", "base", "target", "rate"], [_sent()])
 
 
 def news_messages(records: DataFrame) -> DataFrame:
-    """news-posts messages keyed by outlet name (``news`` when missing)."""
+    """news-posts messages keyed by outlet name (``news`` when missing), with their order."""
     return records.select(
         F.lit(config.NEWS_TOPIC).alias("topic"),
         message_key("source", "news").alias("key"),
         encode_json(*NEWS_FIELDS).alias("value"),
+        _sent(),
     )
 
 
-def _start_producer(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, Layout, str]:
-    """Landed responses, a fresh layout with the failure table written, and the message sink."""
-    responses = _responses(spark, tables_dir)
-    layout = config.new_layout(spark, name)
-    write_table(feeds.failures(responses), layout.table("feeds", "failures"))
-    return responses, layout, layout.table("messages", "out")
+def message_log(layout: Layout) -> str:
+    """Where the producers of a deployment publish."""
+    return layout.table("messages", "out")
+
+
+def _seen_urls(layout: Layout) -> str:
+    return layout.table("feeds", "seen_urls")
+
+
+def stage_new_articles(responses: DataFrame, lexicon: DataFrame | sentiment.Lexicon, layout: Layout, batch: int) -> DataFrame:
+    """First sightings of article URLs that were never published, scored and stored for the batch."""
+    first = feeds.first_sightings(feeds.normalize_articles(responses)).drop("sightings").persist()
+    try:
+        new = unseen(first, "id", _seen_urls(layout)).withColumn("timestamp", epoch_seconds("fetched_at"))
+        staged = f"{layout.table('feeds', 'new_articles')}/batch_id={batch}"
+        write_table(sentiment.score_sentiment(new, lexicon), staged)
+    finally:
+        first.unpersist()
+    return responses.sparkSession.read.parquet(staged)
+
+
+def _remember_published(spark: SparkSession, layout: Layout, batch: int) -> None:
+    """Take the articles of a published batch into the index of seen URLs."""
+    news = read_log(spark, message_log(layout), batch).where(F.col("topic") == config.NEWS_TOPIC)
+    remember(news.select(F.get_json_object(F.col("value").cast("string"), "$.id").alias("id")), "id", _seen_urls(layout), batch)
+
+
+def is_settled(spark: SparkSession, layout: Layout, batch: int) -> bool:
+    """Whether a batch is published; the newest batch's articles are remembered first.
+
+    A run that broke off between publishing and remembering is made up for
+    here, before the next one looks for new articles.
+    """
+    newest = newest_batch(spark, message_log(layout), until=batch)
+    if newest is not None:
+        _remember_published(spark, layout, newest)
+    return newest == batch
+
+
+def publish_responses(
+    responses: DataFrame, lexicon: DataFrame | sentiment.Lexicon, layout: Layout, batch: int, producers: Sequence[str] = ("quotes", "news", "fx")
+) -> None:
+    """Publish landed responses as one numbered batch of the message log.
+
+    ``producers`` says whose messages are made.  Running a batch again
+    publishes nothing more, wherever the first run ended.
+    """
+    spark = responses.sparkSession
+    if is_settled(spark, layout, batch):
+        return
+    checked = feeds.split_responses(responses).persist()
+    try:
+        write_table(feeds.failures(checked), f"{layout.table('feeds', 'failures')}/batch_id={batch}")
+        made = {
+            "quotes": lambda: quote_messages(checked),
+            "news": lambda: news_messages(stage_new_articles(checked, lexicon, layout, batch)),
+            "fx": lambda: fx_messages(checked),
+        }
+        messages = reduce(DataFrame.unionByName, [made[producer]() for producer in producers])
+        publish_messages(messages, message_log(layout), batch=batch, order=[SENT])
+    finally:
+        checked.unpersist()
+    _remember_published(spark, layout, batch)
+
+
+def publish_to_kafka(responses: DataFrame, lexicon: DataFrame | sentiment.Lexicon, layout: Layout, batch: int, options: Mapping[str, str]) -> None:
+    """Publish landed responses to Kafka topics.
+
+    Kafka has no transaction across a whole batch here: a batch that breaks off is sent again.
+    """
+    index = _seen_urls(layout)
+    if is_remembered(responses, index, batch):
+        return
+    checked = feeds.split_responses(responses).persist()
+    try:
+        write_table(feeds.failures(checked), f"{layout.table('feeds', 'failures')}/batch_id={batch}")
+        articles = stage_new_articles(checked, lexicon, layout, batch)
+        publish_messages(quote_messages(checked).unionByName(fx_messages(checked)).unionByName(news_messages(articles)), "kafka", options)
+    finally:
+        checked.unpersist()
+    remember(articles, "id", index, batch)
 
 
 def publish_new_articles(spark: SparkSession, responses: DataFrame, lexicon, layout: Layout) -> DataFrame:
-    """News messages for articles not yet published; records them in the seen-URL table."""
-    seen_path = layout.table("feeds", "seen_urls")
-    seen = _read_if_exists(spark, seen_path)
-    records = new_article_records(responses, lexicon, seen)
-    staged = layout.table("feeds", "new_articles")
-    write_table(records, staged)
-    records = spark.read.parquet(staged)
-    write_table(records.select("id", "fetched_at"), seen_path, mode="append")
-    return news_messages(records)
+    """Run the news producer once more on its memory; returns the messages of this run."""
+    newest = newest_batch(spark, message_log(layout))
+    batch = 0 if newest is None else newest + 1
+    publish_responses(responses, lexicon, layout, batch, ["news"])
+    return read_log(spark, message_log(layout), batch).select("topic", "key", "value")
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _published_job(spark: SparkSession, tables_dir: str, producer: str) -> DataFrame:
+    """Run one producer over all landed responses and read its messages back."""
+    layout = config.new_layout(spark, f"{producer}-producer")
+    lexicon = sentiment.load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon")) if producer == "news" else None
+    publish_responses(_responses(spark, tables_dir), lexicon, layout, 0, [producer])
+    return read_messages(spark, message_log(layout))
 
 
 def quote_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote producer: one stock-prices message per usable quote response."""
-    responses, _, sink = _start_producer(spark, tables_dir, "quote-producer")
-    publish_messages(quote_messages(responses), sink)
-    return read_messages(spark, sink)
+    return _published_job(spark, tables_dir, "quotes")
 
 
 def fx_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """FX producer: one fx-rates message per currency pair of each usable response."""
-    responses, _, sink = _start_producer(spark, tables_dir, "fx-producer")
-    publish_messages(fx_messages(responses), sink)
-    return read_messages(spark, sink)
+    return _published_job(spark, tables_dir, "fx")
 
 
 def news_producer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News producer: each new article once, scored with the lexicon, to news-posts."""
-    responses, layout, sink = _start_producer(spark, tables_dir, "news-producer")
+    return _published_job(spark, tables_dir, "news")
+
+
+def run_daily_news(responses: DataFrame, lexicon: DataFrame | sentiment.Lexicon, layout: Layout, day: dt.date) -> None:
+    """One daily run of the news producer over the responses fetched on a UTC date.
+
+    Days must run in order; running one again changes nothing.  A report row
+    (run_date, articles, published, repeats) is kept for each day that had
+    articles.
+    """
+    spark, batch = responses.sparkSession, (day - dt.date(1970, 1, 1)).days
+    landed = responses.where((F.col("fetched_at") >= F.lit(day)) & (F.col("fetched_at") < F.lit(day + dt.timedelta(days=1))))
+    publish_responses(landed, lexicon, layout, batch, ["news"])
+    published = read_log(spark, message_log(layout), batch).agg(F.count("*").alias("published"))
+    articles = feeds.normalize_articles(landed).agg(F.countDistinct("id").alias("articles")).where("articles > 0")
+    report = articles.join(F.broadcast(published)).select(
+        F.lit(day).alias("run_date"), "articles", "published", (F.col("articles") - F.col("published")).alias("repeats")
+    )
+    write_table(report.coalesce(1), f"{layout.table('feeds', 'runs')}/batch_id={batch}")
+
+
+def news_producer_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The news producer run once for each day, on a memory of published URLs that outlasts the runs."""
+    responses = _responses(spark, tables_dir)
     lexicon = sentiment.load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
-    publish_messages(publish_new_articles(spark, responses, lexicon, layout), sink)
-    return read_messages(spark, sink)
+    layout = config.new_layout(spark, "news-producer-runs")
+    days = responses.where("feed = 'news'").select(F.to_date("fetched_at").alias("day")).distinct().orderBy("day")
+    for row in days.collect():
+        run_daily_news(responses, lexicon, layout, row.day)
+    runs = "run_date date, articles bigint, published bigint, repeats bigint"
+    if not path_exists(spark, layout.table("feeds", "runs")):
+        return spark.createDataFrame([], runs)
+    return spark.read.schema(runs).parquet(f"{layout.table('feeds', 'runs')}/*")
 
 
 def topic_sentiment_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,16 +371,17 @@ def responses_to_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records are staged once, and both the messages and the silver quotes are
     derived from the staged table, so each response body is parsed once.
     """
-    responses, layout, sink = _start_producer(spark, tables_dir, "responses-to-gold")
+    layout = config.new_layout(spark, "responses-to-gold")
     lexicon = sentiment.load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
+    responses = feeds.split_responses(_responses(spark, tables_dir)).persist()
+    write_table(feeds.failures(responses), layout.table("feeds", "failures"))
     staged_quotes = layout.table("feeds", "quote_records")
     write_table(feeds.normalize_quotes(responses, carry=["fetched_at"]), staged_quotes)
     records = spark.read.parquet(staged_quotes)
-
-    fields = ["ticker", "price", "open", "high", "low", "volume", "timestamp", "currency"]
-    publish_messages(to_messages(records, config.STOCK_TOPIC, "ticker", fields), sink)
-    publish_messages(fx_messages(responses), sink)
-    publish_messages(publish_new_articles(spark, responses, lexicon, layout), sink)
+    articles = stage_new_articles(responses, lexicon, layout, 0)
+    messages = quote_record_messages(records).unionByName(fx_messages(responses)).unionByName(news_messages(articles))
+    publish_messages(messages, message_log(layout), batch=0, order=[SENT])
+    responses.unpersist()
 
     quotes = (
         records.withColumn("ms", epoch_micros_to_millis("fetched_at"))
@@ -295,7 +398,6 @@ def responses_to_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.timestamp_millis("ms").alias("event_time"),
         )
     )
-    articles = spark.read.parquet(layout.table("feeds", "new_articles"))
     news = articles.withColumn("timestamp", epoch_micros_to_millis("fetched_at")).withColumn(
         "event_time", F.timestamp_millis("timestamp")
     )

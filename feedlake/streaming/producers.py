@@ -1,24 +1,21 @@
 """Producers as a stream: landed API responses to keyed messages on the three topics.
 
-Each micro-batch is published by a ``foreachBatch`` function that writes
-everything it produces under the micro-batch's id, replacing what a
-replayed batch wrote before, so a restart after a failure publishes each
-message once.  The news producer's seen-URL state is a table of the URLs
-published per micro-batch: a batch publishes only first sightings whose URL
-no earlier batch published.
+Each micro-batch is one numbered publication (see ``plans.feeds``): a replayed
+one publishes nothing twice, and a news URL passes once, whatever the
+micro-batch or restart it comes in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import schemas
 from feedlake.config import Layout
-from feedlake.operators import feeds
 from feedlake.operators.sentiment import Lexicon
-from feedlake.plans.feeds import fx_messages, new_article_records, news_messages, quote_messages
+from feedlake.plans.feeds import message_log, publish_responses, publish_to_kafka
 from feedlake.sources import stream_table
 from feedlake.sources.fs import path_exists
 from feedlake.sources.tables import shuffle_partitions, state_partitions
@@ -27,38 +24,24 @@ from feedlake.sources.tables import shuffle_partitions, state_partitions
 class FeedPublisher:
     """``foreachBatch`` function publishing one micro-batch of landed responses."""
 
-    def __init__(self, layout: Layout, lexicon: Lexicon):
+    def __init__(self, layout: Layout, lexicon: Lexicon, kafka: Mapping[str, str] | None = None):
         self.layout = layout
         self.lexicon = lexicon
+        self.kafka = kafka
 
     @property
     def messages_path(self) -> str:
-        return self.layout.table("messages", "out")
+        return message_log(self.layout)
 
     @property
     def failures_path(self) -> str:
         return self.layout.table("feeds", "failures")
 
-    @property
-    def seen_path(self) -> str:
-        return self.layout.table("feeds", "seen_urls")
-
-    def _seen_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, self.seen_path):
-            return None
-        return spark.read.parquet(self.seen_path).where(F.col("batch_id") < batch_id)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = f"batch_id={batch_id}"
-        feeds.failures(batch).write.mode("overwrite").parquet(f"{self.failures_path}/{part}")
-        records = new_article_records(batch, self.lexicon, self._seen_before(spark, batch_id))
-        staged = self.layout.table("feeds", "new_articles") + f"/{part}"
-        records.write.mode("overwrite").parquet(staged)
-        records = spark.read.parquet(staged)
-        records.select("id", "fetched_at").write.mode("overwrite").parquet(f"{self.seen_path}/{part}")
-        messages = quote_messages(batch).unionByName(fx_messages(batch)).unionByName(news_messages(records))
-        messages.write.mode("overwrite").partitionBy("topic").parquet(f"{self.messages_path}/{part}")
+        if self.kafka is None:
+            publish_responses(batch, self.lexicon, self.layout, batch_id)
+        else:
+            publish_to_kafka(batch, self.lexicon, self.layout, batch_id, self.kafka)
 
 
 def start_publisher(
@@ -68,10 +51,15 @@ def start_publisher(
     lexicon: Lexicon,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    kafka: Mapping[str, str] | None = None,
 ) -> tuple[StreamingQuery, FeedPublisher]:
-    """Stream landed responses through the three producers."""
+    """Stream landed responses through the three producers.
+
+    Messages go to the layout's message log, or with ``kafka`` (connection
+    options) to Kafka.
+    """
     responses = stream_table(spark, responses_path, schemas.API_RESPONSES, layout.fmt, max_files_per_trigger)
-    publisher = FeedPublisher(layout, lexicon)
+    publisher = FeedPublisher(layout, lexicon, kafka)
     checkpoint = layout.checkpoint("feeds", "publisher")
     writer = (
         responses.writeStream.foreachBatch(publisher)
