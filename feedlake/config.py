@@ -27,8 +27,9 @@ NEWS_TOPIC = "news-posts"
 FX_TOPIC = "fx-rates"
 FEED_TOPICS = (STOCK_TOPIC, NEWS_TOPIC, FX_TOPIC)
 
-# The catalog database the silver and gold tables are registered in.
+# The catalog databases: silver tables and stored models, and finished gold tables.
 DATABASE = "markets"
+GOLD_DATABASE = "markets_gold"
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:

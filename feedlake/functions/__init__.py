@@ -4,7 +4,7 @@ Each returns a ``Column`` built from Spark's own functions, so it stays inside
 whole-stage code generation and works the same in batch and in streams.
 """
 
-from feedlake.functions.codec import decode_json, encode_json, is_json_object, json_document, json_field, message_key, typed_field
+from feedlake.functions.codec import computed_once, decode_json, encode_json, is_json_object, json_document, json_field, message_key, typed_field
 from feedlake.functions.keys import row_fingerprint, surrogate_key
 from feedlake.functions.numbers import exact_mean, is_decimal_text, safe_cast
 from feedlake.functions.text import article_text
@@ -19,6 +19,7 @@ from feedlake.functions.timefmt import (
 
 __all__ = [
     "article_text",
+    "computed_once",
     "decode_json",
     "encode_json",
     "epoch_micros_to_millis",

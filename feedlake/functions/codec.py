@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegerType, LongType, StringType, StructType
@@ -11,18 +13,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def json_document(value: Column | str) -> Column:
     """UTF-8 JSON bytes (or text) to a variant; null unless the whole value is one JSON document.
 
     The text is parsed as the first element of an array with a closing mark
     behind it, since the parser alone stops after the first document and
-    would pass text that follows it.  Of repeated keys the last one counts
-    (a session setting, see ``config.prepare_session``).
+    would pass text that follows it.  The mark is the text's own digest, which
+    no text can hold.  Of repeated keys the last one counts (a session
+    setting, see ``config.prepare_session``).
     """
-    text = F.try_validate_utf8(_col(value).cast("string"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    whole = (F.try_variant_get(wrapped, "$[1]", "string") == "end") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def checked(text: Column) -> Column:
+        mark = F.md5(text)
+        parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+        return computed_once(parsed, lambda doc: F.when(F.try_variant_get(doc, "$[1]", "string") == mark, F.try_variant_get(doc, "$[0]", "variant")))
+
+    return computed_once(F.try_validate_utf8(_col(value).cast("string")), checked)
 
 
 def is_json_object(doc: Column) -> Column:
@@ -52,8 +63,7 @@ def decode_json(value: Column | str, schema: StructType | str) -> Column:
     object gives a struct of nulls.  Nothing raises.
     """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    doc = json_document(value)
-    return F.struct(*[typed_field(doc, f.name, f.dataType).alias(f.name) for f in fields])
+    return computed_once(json_document(value), lambda doc: F.struct(*[typed_field(doc, f.name, f.dataType).alias(f.name) for f in fields]))
 
 
 # ISO-8601 with microseconds and offset, so encoded timestamps keep their exact instant.

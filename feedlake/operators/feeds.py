@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.functions import epoch_seconds, is_decimal_text, json_document
+from feedlake.functions import computed_once, epoch_seconds, is_decimal_text, is_json_object, json_document
 
 # Search terms of the market news feed.
 MARKET_TERMS = (
@@ -109,10 +109,10 @@ def newest_bar_fields(responses: DataFrame, valid=None) -> DataFrame:
 def safe_bar_casts(responses: DataFrame) -> DataFrame:
     """Typed newest bar of each quote response with a non-empty ``values`` list.
 
-    Bad text gives null for that field only; a null first bar gives a row of
-    nulls.
+    The body must be one whole JSON object.  Bad text gives null for that
+    field only; a null first bar gives a row of nulls.
     """
-    quotes = responses.where(F.col("feed") == "quotes")
+    quotes = responses.where((F.col("feed") == "quotes") & computed_once(json_document("body"), is_json_object))
     bars = quotes.select("*", F.explode(_first_bar()).alias("text")).withColumn("bar", F.from_json("text", schemas.QUOTE_BAR))
     return bars.select(
         "response_id",

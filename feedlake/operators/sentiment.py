@@ -14,8 +14,8 @@ The word list is a table ``(word, kind, polarity, subjectivity, factor)`` with
 kinds ``word``, ``intensifier`` and ``negator``, so users can replace it.  A
 small list is inlined into the plan as literal maps: scoring is then one
 projection over array expressions, with no shuffle and no Python, and works
-unchanged in streams.  A list too large to inline is shipped to the tasks as
-a broadcast dictionary and scored in Arrow batches.
+unchanged in streams.  A long list stays a table: the tokens, with those before
+them, are joined to it, so neither the plan nor a task holds the list.
 """
 
 from __future__ import annotations
@@ -183,13 +183,58 @@ def sentiment_scores(df: DataFrame, text: Column, lex: Lexicon, name: str = "sen
     return tokenized.withColumn(name, _score_inline(F.col("__tokens"), lex)).drop("__tokens")
 
 
+def scored_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Polarity and subjectivity of each ``text`` with hits, by joining its tokens to the word list.
+
+    ``texts`` has a unique ``text_key`` for each text.  Texts without hits are
+    left out.  A word that the list repeats counts once.
+    """
+    tokens = F.col("tokens")
+    placed = F.transform(tokens, lambda t, i: F.struct(i.alias("at"), t.alias("token"), F.get(tokens, i - 1).alias("before"), F.get(tokens, i - 2).alias("earlier")))
+    placed = texts.select("text_key", tokenize(F.col("text")).alias("tokens")).select("text_key", F.inline(placed))
+
+    def entries(kind: str, *columns: Column) -> DataFrame:
+        return lexicon.where((F.col("kind") == kind) & F.col("word").isNotNull()).dropDuplicates(["word"]).select(*columns)
+
+    words = entries("word", F.col("word").alias("token"), F.coalesce("polarity", F.lit(0.0)).alias("p"), F.coalesce("subjectivity", F.lit(0.0)).alias("s"))
+    boosts = entries("intensifier", F.col("word").alias("before"), F.coalesce("factor", F.lit(1.0)).alias("factor"))
+    negators = entries("negator", F.col("word").alias("negator"))
+    hits = placed.join(words, "token").join(boosts, "before", "left")
+    hits = hits.join(negators.withColumnRenamed("negator", "n1"), F.col("before") == F.col("n1"), "left")
+    hits = hits.join(negators.withColumnRenamed("negator", "n2"), (F.col("earlier") == F.col("n2")) & F.col("factor").isNotNull(), "left")
+    scale = F.coalesce("factor", F.lit(1.0))
+    sign = F.when(F.col("n1").isNotNull() | F.col("n2").isNotNull(), F.lit(NEGATION)).otherwise(F.lit(1.0))
+    p = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("p") * scale * sign))
+    s = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("s") * scale))
+    # Added up in the order of the text, so that both methods give equal sums.
+    found = hits.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", p.alias("p"), s.alias("s")))).alias("hits"))
+
+    def mean(field: str) -> Column:
+        return F.aggregate("hits", F.lit(0.0), lambda total, hit: total + hit[field]) / F.size("hits")
+
+    return found.select("text_key", mean("p").alias("polarity"), mean("s").alias("subjectivity"))
+
+
+def _score_joined(df: DataFrame, lexicon: DataFrame, text: Column) -> DataFrame:
+    """Score every distinct text once and give all its rows the result; texts are told apart by their digest."""
+    keyed = df.withColumn("text_key", F.md5(text))
+    texts = keyed.groupBy("text_key").agg(F.first(text).alias("text"))
+    scores = scored_texts(texts, lexicon).select("text_key", F.struct("polarity", "subjectivity").alias("text_score"))
+    out = keyed.join(scores, "text_key", "left")
+    parts = {f"sentiment_{part}": F.coalesce(F.col(f"text_score.{part}"), F.lit(0.0)) for part in ("polarity", "subjectivity")}
+    return out.withColumns(parts).drop("text_key", "text_score")
+
+
 def score_sentiment(
     df: DataFrame, lexicon: DataFrame | Lexicon, text: Column | None = None, method: str = "expressions"
 ) -> DataFrame:
     """Replace ``sentiment_polarity`` and ``sentiment_subjectivity`` with lexicon scores.
 
-    ``method`` is that of ``sentiment_scores``.
+    ``method`` is that of ``sentiment_scores``, or ``"join"`` for a word list
+    of any length: ``lexicon`` is then a table.  A join serves batches, not streams.
     """
+    if method == "join":
+        return _score_joined(df, lexicon, text if text is not None else article_text("title", "description"))
     lex = lexicon if isinstance(lexicon, Lexicon) else load_lexicon(lexicon)
     text = text if text is not None else article_text("title", "description")
     scored = sentiment_scores(df, text, lex, "__score", method)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from feedlake import config, schemas
-from feedlake.functions import decode_json, epoch_to_timestamp, is_json_object, json_document, seconds_to_millis, typed_field
+from feedlake.functions import computed_once, decode_json, epoch_to_timestamp, is_json_object, json_document, seconds_to_millis, typed_field
 
 # Arrival order of a bronze row: landing time, then broker partition and offset.
 ARRIVAL_ORDER = ("ingested_at", "partition", "offset")
@@ -216,11 +216,11 @@ def quarantine(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS) ->
     text included); ``no_timestamp``: an object without a numeric
     ``timestamp``.  A replayed message appears once.
     """
-    doc = json_document("value")
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~is_json_object(doc), F.lit("invalid_json"))
-        .when(_message_time(doc).isNull(), F.lit("no_timestamp"))
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(
+        computed_once(
+            json_document("value"),
+            lambda doc: F.when(~is_json_object(doc), F.lit("invalid_json")).when(_message_time(doc).isNull(), F.lit("no_timestamp")),
+        )
     )
     feeds = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "value")
     bad = with_present(feeds, "reason", reason).drop("value")
@@ -236,7 +236,7 @@ def topic_volume(bronze: DataFrame, topics: Sequence[str] = config.FEED_TOPICS)
     a message replayed many times is one row before the shuffle), then per
     topic and hour.
     """
-    bad = _message_time(json_document("value")).isNull()
+    bad = computed_once(json_document("value"), _message_time).isNull()
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("ingested_at") / 3600) * 3600)
     rows = read_topics_filter(bronze, topics).select(
         "topic", "partition", "offset", hour.alias("hour"), bad.alias("bad")
@@ -269,7 +269,7 @@ def late_arrivals(
     """
     envelopes = read_topics_filter(bronze, topics).select("topic", "partition", "offset", "ingested_at", "value")
     rows = (
-        with_present(envelopes, "ms", F.unix_millis(epoch_to_timestamp(_message_time(json_document("value")), "s")))
+        with_present(envelopes, "ms", F.unix_millis(epoch_to_timestamp(computed_once(json_document("value"), _message_time), "s")))
         .drop("value")
         .dropDuplicates(["topic", "partition", "offset", "ingested_at"])
         .withColumn("event_time", F.timestamp_millis("ms"))

@@ -9,19 +9,23 @@ Views re-read their tables on every read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake import config
 from feedlake.config import table_path
 from feedlake.operators import gold, quality, staging
 from feedlake.plans.reference import ts_from_micros
-from feedlake.sources import catalog, read_table, scan_path
+from feedlake.sources import catalog, read_table, scan_path, write_table
 
 SILVER_TABLES = ("stocks", "news_posts", "fx_rates")
 STAGING_SCHEMA = f"{config.DATABASE}_staging"
 EXAMPLE_SCHEMA = f"{config.DATABASE}_example"
 STARTER_UNION = "starter_union_model"
 STARTER_FILTERED = "starter_filtered_model"
+GOLD_TABLE = "stock_prices"
 
 
 def catalog_warehouse(spark: SparkSession) -> str:
@@ -45,22 +49,21 @@ def register_silver(spark: SparkSession, tables_dir: str) -> None:
     """
     config.prepare_session(spark)
     locations = {t: table_path(tables_dir, t) for t in SILVER_TABLES}
-    catalog.register_tables(spark, config.DATABASE, locations, catalog_warehouse(spark))
-    for name, location in locations.items():
-        qualified = f"`{config.DATABASE}`.`{name}`"
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
-        if current and current[0]["data_type"].rstrip("/").removeprefix("file:") != location.rstrip("/"):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
+    catalog.register_tables(spark, config.DATABASE, locations, catalog_warehouse(spark), repoint=True)
 
 
-def build_models(spark: SparkSession, tables_dir: str) -> None:
-    """Register the silver tables, then store the staging and starter models."""
-    register_silver(spark, tables_dir)
+def store_staging_views(spark: SparkSession) -> None:
+    """Store the staging models as views, replacing earlier definitions."""
     catalog.create_database(spark, STAGING_SCHEMA, catalog_warehouse(spark))
     for model, (table, _, _) in staging.STAGING_MODELS.items():
         source = f"`{config.DATABASE}`.`{table}`"
         catalog.materialize_view(spark, model, staging.staging_sql(model, source), STAGING_SCHEMA)
+
+
+def build_models(spark: SparkSession, tables_dir: str) -> None:
+    """Register the silver tables, then store the staging and starter models."""
+    register_silver(spark, tables_dir)
+    store_staging_views(spark)
     catalog.create_database(spark, EXAMPLE_SCHEMA, catalog_warehouse(spark))
     catalog.materialize_table(spark.sql(staging.STARTER_UNION_SQL), f"{EXAMPLE_SCHEMA}.{STARTER_UNION}")
     catalog.materialize_view(
@@ -71,6 +74,46 @@ def build_models(spark: SparkSession, tables_dir: str) -> None:
     )
 
 
+def refresh_sql_layer(spark: SparkSession, tables_dir: str, as_of: Column | None = None) -> DataFrame:
+    """Bring the SQL layer up to date after a load and report on its tables.
+
+    The new gold version is written in full to a folder of its own first.  Only
+    then the catalog changes: silver and gold are registered and the staging
+    views replaced, each in one step, so a query reads the old gold table or
+    the new one, never part of it.  A refresh that breaks off leaves the old
+    version in place and can be run again.
+
+    Returns per table its rows, those of its staging view, and its freshness
+    at ``as_of`` (default: the newest event in the silver tables).
+    """
+    config.prepare_session(spark)
+    silver = {t: read_table(spark, tables_dir, t) for t in SILVER_TABLES}
+    version = config.new_layout(spark, "sql-layer").gold(GOLD_TABLE)
+    write_table(gold.gold_stock_sentiment(silver["stocks"], silver["news_posts"]), version)
+
+    register_silver(spark, tables_dir)
+    catalog.register_tables(spark, config.GOLD_DATABASE, {GOLD_TABLE: version}, catalog_warehouse(spark), repoint=True)
+    store_staging_views(spark)
+
+    sources = {t: (catalog.scan_source(spark, "silver", t), "event_time") for t in SILVER_TABLES}
+    if as_of is None:
+        newest = [df.agg(F.unix_micros(F.max(time)).alias("t")) for df, time in sources.values()]
+        as_of = F.timestamp_micros(F.lit(reduce(DataFrame.union, newest).agg(F.max("t")).first()[0]).cast("long"))
+    sources[GOLD_TABLE] = (catalog.scan_source(spark, "gold", GOLD_TABLE), "window_end")
+    views = {table: spark.table(f"`{STAGING_SCHEMA}`.`{model}`") for model, (table, _, _) in staging.STAGING_MODELS.items()}
+    counts = [df.agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(t)) for t, (df, _) in sources.items()]
+    modelled = [df.agg(F.count("*").alias("model_rows")).withColumn("table_name", F.lit(t)) for t, df in views.items()]
+    report = reduce(DataFrame.union, counts).join(reduce(DataFrame.union, modelled), "table_name", "left")
+    return report.join(quality.source_freshness(sources, as_of), "table_name").select(
+        "table_name", "row_count", "model_rows", "newest", "age_minutes", "status"
+    )
+
+
+def refresh_sql_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL layer refreshed from the stored silver tables, with rows and freshness per table."""
+    return refresh_sql_layer(spark, tables_dir)
+
+
 def register_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create ``markets`` if missing, register the silver tables, and list them."""
     register_silver(spark, tables_dir)
@@ -226,6 +269,25 @@ FROM a
 """
 
 
+def _refresh_sql() -> str:
+    tables = {
+        "stocks": ("stocks", "event_time", STG_STOCK_PRICES_SQL),
+        "news_posts": ("news_posts", "event_time", STG_NEWS_POSTS_SQL),
+        "fx_rates": ("fx_rates", "event_time", STG_FX_RATES_SQL),
+        GOLD_TABLE: (f"({_gold_sql()})", "window_end", None),
+    }
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {table}) AS row_count, "
+        f"{f'(SELECT count(*) FROM ({model}))' if model else 'CAST(NULL AS BIGINT)'} AS model_rows, (SELECT max({time}) FROM {table}) AS newest"
+        for name, (table, time, model) in tables.items()
+    )
+    return f"""
+WITH t AS ({rows}),
+a AS (SELECT *, (epoch_us(max(newest) FILTER (table_name <> '{GOLD_TABLE}') OVER ()) - epoch_us(newest)) / 60000000.0 AS age_minutes FROM t)
+SELECT *, CASE WHEN newest IS NULL OR age_minutes > 60 THEN 'error' WHEN age_minutes > 30 THEN 'warn' ELSE 'pass' END AS status FROM a
+"""
+
+
 def _gold_sql() -> str:
     from feedlake.plans.gold import GOLD_STOCK_SENTIMENT_SQL
 
@@ -248,6 +310,7 @@ SELECT * FROM (VALUES ('starter_union_model', 'unique', 0::BIGINT, 'pass'),
 """,
     "source_freshness": SOURCE_FRESHNESS_SQL,
     "materialize_table": _gold_sql(),
+    "refresh_sql_layer": _refresh_sql(),
 }
 
 # Staging views carry a load-time column (the time of each read) that no SQL

@@ -18,7 +18,7 @@ from feedlake import config
 # Logical source names and the database each resolves to.
 SOURCES = {
     "silver": config.DATABASE,
-    "gold": config.DATABASE,
+    "gold": config.GOLD_DATABASE,
 }
 
 
@@ -30,19 +30,36 @@ def create_database(spark: SparkSession, db: str, warehouse: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{_quote(warehouse)}/{db}.db'")
 
 
+def table_location(spark: SparkSession, db: str, name: str) -> str:
+    """Where a registered table is stored."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
+
 def register_tables(
     spark: SparkSession,
     db: str,
     locations: Mapping[str, str],
     warehouse: str,
     fmt: str = "parquet",
+    repoint: bool = False,
 ) -> None:
-    """Create ``db`` if missing, and an external table per location if missing."""
+    """Create ``db`` if missing, and an external table per location if missing.
+
+    A table that is registered at another location is an error, unless
+    ``repoint`` is set: then it is pointed at the given one, in one step for
+    its readers.
+    """
     create_database(spark, db, warehouse)
     for name, location in locations.items():
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING {fmt} LOCATION '{_quote(location)}'"
-        )
+        qualified = f"`{db}`.`{name}`"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{_quote(location)}'")
+        current = table_location(spark, db, name)
+        if current.rstrip("/").removeprefix("file:") != location.rstrip("/").removeprefix("file:"):
+            if not repoint:
+                raise ValueError(f"{qualified} is registered at {current}, not at {location}")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(location)}'")
+        spark.sql(f"REFRESH TABLE {qualified}")
 
 
 def show_tables(spark: SparkSession, db: str) -> DataFrame:

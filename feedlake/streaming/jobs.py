@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from feedlake import config, schemas
 from feedlake.config import table_path
 from feedlake.operators.sentiment import load_lexicon
-from feedlake.sources import append_table, read_messages, read_sink, read_table, stream_table
-from feedlake.sources.tables import STATE_PARTITIONS
+from feedlake.sources import append_table, read_messages, read_sink, read_table, stream_table, write_table
+from feedlake.sources.fs import move_folder, names_in
+from feedlake.sources.tables import STATE_PARTITIONS, session_settings
 from feedlake.streaming.bronze import start_bronze_ingest
 from feedlake.streaming.first_seen import first_seen_stream
 from feedlake.streaming.gold import start_fx_gold, start_gold
+from feedlake.streaming.pipeline import run_from_responses, run_pipeline
 from feedlake.streaming.producers import start_publisher
 from feedlake.streaming.silver import SILVER_TABLES, run_silver, start_silver
-from feedlake.streaming.supervise import await_all
+from feedlake.streaming.supervise import await_all, counting_dropped_rows
 
 
 SILVER_SCHEMAS = {"stocks": schemas.SILVER_STOCKS, "news_posts": schemas.SILVER_NEWS, "fx_rates": schemas.SILVER_FX}
@@ -132,6 +134,57 @@ def publish_feeds_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, publisher.messages_path)
 
 
+def responses_to_gold_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses streamed through producers, bronze and silver into gold, each stage on its own checkpoint."""
+    prepare_replay(spark)
+    layout = config.new_layout(spark, "responses-to-gold-stream")
+    lexicon = load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
+    run_from_responses(spark, table_path(tables_dir, "api_responses"), layout, lexicon)
+    return read_sink(spark, layout.gold("stock_prices"), GOLD_SCHEMA).select(*schemas.GOLD_COLUMNS)
+
+
+def resume_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze and silver run on the first half of the message log, stop, and go on with the rest."""
+    prepare_replay(spark)
+    layout = config.new_layout(spark, "resume-after-stop")
+    bronze = read_table(spark, tables_dir, "bronze_messages")
+    cut = bronze.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    first = F.unix_micros("ingested_at") < F.lit(cut)
+    source = layout.table("source", "envelopes")
+    for half in (first, ~first):
+        write_table(bronze.where(half).select(*schemas.ENVELOPE.fieldNames()), source, mode="append")
+        run_pipeline(spark, source, layout, starting="earliest", with_gold=False)
+    stocks = read_sink(spark, layout.silver("stocks"), schemas.SILVER_STOCKS)
+    return stocks.groupBy("ticker", "event_time").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def late_drop_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that each silver stream drops as late when the log arrives one landing day at a time.
+
+    The streams run throughout.  Each day is written by many tasks and then
+    moved into their source as one folder, so it is one micro-batch.
+    """
+    prepare_replay(spark)
+    layout = config.new_layout(spark, "late-drop-metrics")
+    by_day = layout.table("source", "by_day")
+    bronze = read_table(spark, tables_dir, "bronze_messages")
+    write_table(bronze.withColumn("landing_day", F.to_date("ingested_at")), by_day, partition_by=["landing_day"])
+    landed = layout.table("source", "landed")
+    # A batch without data would move the watermark on.
+    with counting_dropped_rows(spark) as dropped, session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        running = {t: start_silver(spark, layout, t, bronze_path=f"{landed}/*", trigger={"processingTime": "0 seconds"}) for t in SILVER_TABLES}
+        try:
+            for number, day in enumerate(name for name in names_in(spark, by_day) if name.startswith("landing_day=")):
+                move_folder(spark, f"{by_day}/{day}", f"{landed}/day-{number:06d}")
+                for query in running.values():
+                    query.processAllAvailable()
+        finally:
+            for query in running.values():
+                query.stop()
+        counts = [(t, dropped.of(query)) for t, query in running.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_dropped bigint")
+
+
 # Reference SQL (DuckDB, over the input tables as views named after them).
 
 

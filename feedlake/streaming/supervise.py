@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 # Seconds between checks of a group of queries.
@@ -69,3 +72,46 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
     return total
+
+
+class DroppedRows(StreamingQueryListener):
+    """Adds up the rows that queries drop as behind the watermark, over any number of updates."""
+
+    def __init__(self):
+        self._dropped: Counter[str] = Counter()
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        with self._news:
+            self._dropped[str(event.progress.runId)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def of(self, query: StreamingQuery, timeout_s: float = 60) -> int:
+        """The rows dropped in a run that has ended; updates arrive in order, so the last one is waited for."""
+        run = str(query.runId)
+        with self._news:
+            if not self._news.wait_for(lambda: run in self._ended, timeout_s):
+                raise TimeoutError(f"no end of run {run} was reported")
+            return self._dropped[run]
+
+
+@contextmanager
+def counting_dropped_rows(spark: SparkSession) -> Iterator[DroppedRows]:
+    """Count the dropped rows of all queries that start inside the block."""
+    listener = DroppedRows()
+    spark.streams.addListener(listener)
+    try:
+        yield listener
+    finally:
+        spark.streams.removeListener(listener)

@@ -118,3 +118,25 @@ def test_model_build_keeps_markets_to_the_pipeline_tables(spark):
     assert {"starter_union_model", "starter_filtered_model"} <= {
         r.tableName for r in spark.sql("SHOW TABLES IN markets_example").collect()
     }
+
+
+def test_a_table_registered_elsewhere_is_not_silently_moved(spark, tmp_path):
+    first, second = (str(tmp_path / name) for name in ("a", "b's"))
+    for n, path in enumerate((first, second), 1):
+        spark.range(n).write.parquet(path)
+    catalog.register_tables(spark, "movecheck", {"t": first}, str(tmp_path / "wh"))
+    with pytest.raises(ValueError):
+        catalog.register_tables(spark, "movecheck", {"t": second}, str(tmp_path / "wh"))
+    assert spark.table("movecheck.t").count() == 1
+    catalog.register_tables(spark, "movecheck", {"t": second}, str(tmp_path / "wh"), repoint=True)
+    assert spark.table("movecheck.t").count() == 2
+
+
+def test_a_broken_refresh_leaves_the_old_gold_table(spark, monkeypatch):
+    first = sorted(models.refresh_sql_layer_job(spark, tables("sf0.001")).collect())
+    assert first == sorted(models.refresh_sql_layer_job(spark, tables("sf0.001")).collect())
+    before = spark.table("markets_gold.stock_prices").count()
+    monkeypatch.setattr(models, "write_table", lambda *a: (_ for _ in ()).throw(OSError("made-up failure for the test")))
+    with pytest.raises(OSError):
+        models.refresh_sql_layer_job(spark, tables("odd"))
+    assert spark.table("markets_gold.stock_prices").count() == before > 0

@@ -54,6 +54,21 @@ def test_python_scoring_matches_expressions(spark):
     assert all(math.isclose(x, y, abs_tol=1e-12) for ra, rb in zip(a, b) for x, y in zip(ra, rb))
 
 
+def test_joined_word_list_gives_the_same_scores(spark):
+    """A list of 100,000 words, most of them made up for the test, and texts with every kind of modifier."""
+    folder = tables("odd")
+    words = read_table(spark, folder, "sentiment_lexicon")
+    lex = sentiment.load_lexicon(words)
+    boost, no, good = next(iter(lex.intensifiers)), next(iter(lex.negators)), max(lex.words, key=lambda w: abs(lex.words[w][0]))
+    made = [(f"{no} {boost} {good} {good}",), (f"{no.upper()} {good}! {boost} {boost} {good}",), (f"{no} x {good}",), (f"{boost} {good}",), ("",), (None,)]
+    news = read_table(spark, folder, "news_posts").select("title", "description").union(spark.createDataFrame(made, "title string").withColumn("description", F.lit(None)))
+    filler = spark.range(100_000).selectExpr("concat('zz', translate(string(id), '0123456789', 'abcdefghij')) as word", "'word' as kind", "0.5d as polarity", "0.5d as subjectivity", "cast(null as double) as factor")
+    inline = sentiment.score_sentiment(news, lex)
+    joined = sentiment.score_sentiment(news, words.unionByName(filler), method="join")
+    assert joined.columns == inline.columns
+    assert sorted(map(str, joined.collect())) == sorted(map(str, inline.collect()))
+
+
 def _split(spark, rows):
     df = spark.createDataFrame(rows, "response_id long, feed string, request_key string, fetched_at timestamp, http_status int, body string")
     return {r.response_id: r.reason for r in feeds.split_responses(df).collect()}
@@ -132,7 +147,7 @@ def test_news_producer_publishes_first_sightings_once(spark, scale):
     messages = feed_jobs.news_producer_job(spark, folder).collect()
     articles = feeds.normalize_articles(read_table(spark, folder, "api_responses")).collect()
     first = {}
-    for a in sorted(articles, key=lambda a: (a.fetched_at, a.item_index, a.response_id)):
+    for a in sorted(articles, key=lambda a: (a.fetched_at, a.response_id, a.item_index)):
         first.setdefault(a.id, a)
     lex = _lexicon(spark, folder)
     assert len(messages) == len(first)
