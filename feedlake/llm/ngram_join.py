@@ -8,7 +8,7 @@ pair over the limit are multiplied:
    every document's n-grams from rare to common.
 2. Similar sets must share one of their first n - ceil(limit * n) + 1 n-grams
    in that order.  Documents that do are compared by how their n-grams spread
-   over 256 bins, which bounds their overlap from above; those that may still
+   over 128 bins, which bounds their overlap from above; those that may still
    be similar form a block.
 3. Each block is multiplied, in tiles if it is large, accumulating overlap
    counts; pairs below the bound that follows from their sizes are discarded.
@@ -26,10 +26,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.components import connected_components
+from feedlake.llm.hot_keys import join_counted
 from feedlake.llm.staging import table, written
 from feedlake.llm.words import LOWER, NOT_SPACE, chunks, shingle_hashes, utf8, word_bounds, word_hashes
 
@@ -42,6 +43,12 @@ FREQUENCY_BITS = 18
 TILE_DOCUMENTS = 1024
 LIST_DOCUMENTS = 4096
 
+# N-grams on each side of a tile, so that long documents do not fill a task's memory.
+TILE_NGRAMS = 1 << 20
+
+# Bins over which the n-grams of a document are counted.
+BINS = 128
+
 
 def _shingles(column, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each chunk of rows: its first row, all n-gram fingerprints, and their bounds by row."""
@@ -89,7 +96,7 @@ def _describe(frequencies: np.ndarray, length: int, percent: int) -> Callable:
             for grams in _sets(batch.column(1), length):
                 sizes.append(len(grams))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                spreads.append(np.minimum(np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes())
+                spreads.append(np.minimum(np.bincount((grams % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes())
                 need = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 firsts.append(grams[np.argsort(frequencies[_cell(grams)], kind="stable")[:need]].view(np.int64))
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate([*firsts, np.empty(0, np.int64)]))
@@ -99,12 +106,20 @@ def _describe(frequencies: np.ndarray, length: int, percent: int) -> Callable:
     return describe
 
 
-def _shared(batches):
-    """Leave out n-grams that stand alone in their sorted batch; a batch's first and last rows always stay."""
-    for batch in batches:
-        gram = np.asarray(batch.column(0))
-        same = gram[1:] == gram[:-1]
-        yield batch.filter(pa.array(np.concatenate([[True], same]) | np.concatenate([same, [True]])))
+def _shared(percent: int) -> Callable:
+    """Leave out documents that no other one of the n-gram is close to in size; rows come sorted by n-gram and size.
+
+    Similar sets differ in size by a bounded share, and the next smaller or
+    larger set is the closest.  A batch's first and last rows always stay.
+    """
+
+    def shared(batches):
+        for batch in batches:
+            gram, size = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+            close = (gram[1:] == gram[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            yield batch.filter(pa.array(np.concatenate([[True], close]) | np.concatenate([close, [True]])))
+
+    return shared
 
 
 def may_link(spreads: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -142,7 +157,7 @@ def _compared(rows: list[tuple], percent: int) -> pa.RecordBatch:
     """Edges between documents of one n-gram that may be similar; rows are n-gram, set size, document and spread."""
     sizes, docs, spreads = ([row[k] for row in rows] for k in (1, 2, 3))
     docs = np.array(docs)
-    labels = may_link(np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, 256).astype(np.int16), np.array(sizes), percent)
+    labels = may_link(np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, BINS).astype(np.int16), np.array(sizes), percent)
     linked = labels != np.arange(len(labels))
     return _edges(0, np.full(linked.sum(), rows[0][0]), docs[linked], docs[labels[linked]])
 
@@ -186,14 +201,13 @@ def _tile_candidates(percent: int) -> Callable:
     return candidates
 
 
-def _tiled(members: DataFrame, side: int) -> DataFrame:
-    """Deal groups of ``n`` documents into parts of about ``side``, and each part into a tile with every part.
+def _tiled(members: DataFrame, parts: Column) -> DataFrame:
+    """Deal each group of documents into ``parts``, and each part into a tile with every part.
 
     A tile is named by its row and column, so any two documents of a group meet in one.
     """
-    parts = F.ceil(F.col("n") / side)
     dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    return dealt.withColumn("row", F.least("own", "other")).withColumn("column", F.greatest("own", "other")).drop("n", "own", "other")
+    return dealt.withColumn("row", F.least("own", "other")).withColumn("column", F.greatest("own", "other")).drop("own", "other")
 
 
 def _edges(kind: int, gram, a, b) -> pa.RecordBatch:
@@ -264,35 +278,39 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         docs.mapInArrow(_describe(gram_frequencies(docs, length), length, percent), "doc_id long, n_shingles long, set_key binary, spread binary, firsts array<long>"),
         "sets",
     )
-    classes = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    members = written(described.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "classes")
+    filled = described.where("n_shingles > 0")
+    classes = written(filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")), "classes")
 
-    chosen = described.where("n_shingles > 0 and doc_id is not null").join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = filled.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     postings = chosen.select(F.explode("firsts").alias("gram"), F.col("n_shingles").alias("size"), "doc_id")
     by_gram = ["gram", "size", "doc_id"]
-    shared = written(postings.repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_shared, postings.schema), "shared")
-    spreads = described.where("doc_id is not null").select("doc_id", "spread")
+    shared = written(postings.repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_shared(percent), postings.schema), "shared")
+    spreads = filled.where("doc_id is not null").select("doc_id", "spread")
     edges = "kind int, gram long, a long, b long"
     found = written(
         shared.join(spreads, "doc_id").select(*by_gram, "spread").repartitionByRange(*by_gram).sortWithinPartitions(*by_gram).mapInArrow(_candidates(percent), edges), "candidates"
     )
     unfinished = found.where("kind = 1").groupBy("gram").agg(F.sum("a").alias("n"), F.count("*").alias("tasks")).where(f"tasks > 1 or n > {LIST_DOCUMENTS}")
-    long_lists = shared.join(F.broadcast(unfinished.drop("tasks")), "gram").join(spreads, "doc_id").select(*by_gram, "spread", "n")
+    long_lists = shared.join(written(unfinished.drop("tasks"), "long-lists"), "gram").join(spreads, "doc_id")
     tile = ["gram", "row", "column"]
-    across = _tiled(long_lists, max(1, LIST_DOCUMENTS // 2)).repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_tile_candidates(percent), edges)
-    blocks = written(connected_components(found.where("kind = 0").union(across).select("a", "b")), "blocks")
-
-    sized = blocks.join(blocks.groupBy("component").agg(F.count("*").alias("n")), "component").where("n > 1")
-    tiled = _tiled(docs.join(sized.withColumnRenamed("id", "doc_id"), "doc_id"), TILE_DOCUMENTS).select("component", "row", "column", "doc_id", "text")
+    dealt = _tiled(long_lists, F.ceil(F.col("n") / max(1, LIST_DOCUMENTS // 2))).select(*by_gram, "spread", "row", "column")
+    across = dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_tile_candidates(percent), edges)
+    blocks = written(connected_components(found.where("kind = 0").union(across).select("a", "b")), "blocks").withColumnRenamed("id", "doc_id")
+
+    blocks = blocks.join(chosen.groupBy("doc_id").agg(F.max("n_shingles").alias("size")), "doc_id")
+    sized = blocks.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("grams")).where("n > 1")
+    parts = F.greatest(F.ceil(F.col("n") / TILE_DOCUMENTS), F.ceil(F.col("grams") / TILE_NGRAMS))
+    tiled = _tiled(docs.join(blocks.join(sized, "component"), "doc_id"), parts).select("component", "row", "column", "doc_id", "text")
     links = (
         tiled.repartition("component", "row", "column")
         .sortWithinPartitions("component", "row", "column")
         .mapInArrow(_multiply(length, percent), "a long, b long")
     )
     components = connected_components(links).withColumnRenamed("id", "class_id")
-    return members.join(components, "class_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")
-    )
+    labels = classes.join(components, "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"), "n")
+    columns = ["doc_id", "n_shingles", "component_id"]
+    alone = described.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(columns)
+    return join_counted(filled.select("doc_id", "n_shingles", "set_key"), written(labels, "labels"), "set_key").select(columns).union(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
