@@ -8,8 +8,8 @@ pair over the limit are multiplied:
    every document's n-grams from rare to common.
 2. Similar sets must share one of their first n - ceil(limit * n) + 1 n-grams
    in that order.  Documents that do are compared by how their n-grams spread
-   over 128 bins, which bounds their overlap from above; those that may still
-   be similar form a block.
+   over a number of bins, which bounds their overlap from above; those that
+   may still be similar form a block.
 3. Each block is multiplied, in tiles if it is large, accumulating overlap
    counts; pairs below the bound that follows from their sizes are discarded.
 
@@ -46,8 +46,11 @@ LIST_DOCUMENTS = 4096
 # N-grams on each side of a tile, so that long documents do not fill a task's memory.
 TILE_NGRAMS = 1 << 20
 
-# Bins over which the n-grams of a document are counted.
+# Bins over which the n-grams of a document are counted, and those for sets of
+# ``LONG_SET`` n-grams or more, whose overlap fewer bins would not bound well.
 BINS = 128
+LONG_BINS = 512
+LONG_SET = 2500
 
 
 def _shingles(column, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -87,6 +90,15 @@ def gram_frequencies(docs: DataFrame, length: int) -> np.ndarray:
     return cells
 
 
+def _spread(grams: np.ndarray, bins: int) -> bytes:
+    return np.minimum(np.bincount((grams % np.uint64(bins)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _folded(spread: bytes) -> np.ndarray:
+    """A spread over ``BINS`` bins."""
+    return np.minimum(np.frombuffer(spread, np.uint8).reshape(-1, BINS).sum(axis=0, dtype=np.int16), 255)
+
+
 def _describe(frequencies: np.ndarray, length: int, percent: int) -> Callable:
     """Each document's set size, a fingerprint of the set, its spread, and the n-grams that a similar set must touch."""
 
@@ -96,7 +108,7 @@ def _describe(frequencies: np.ndarray, length: int, percent: int) -> Callable:
             for grams in _sets(batch.column(1), length):
                 sizes.append(len(grams))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                spreads.append(np.minimum(np.bincount((grams % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes())
+                spreads.append(_spread(grams, LONG_BINS if 100 * len(grams) >= percent * LONG_SET else BINS))
                 need = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 firsts.append(grams[np.argsort(frequencies[_cell(grams)], kind="stable")[:need]].view(np.int64))
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), np.concatenate([*firsts, np.empty(0, np.int64)]))
@@ -153,13 +165,20 @@ def _join(labels: np.ndarray, row: int, linked: np.ndarray) -> None:
             labels[np.isin(labels, joined[1:])] = joined[0]
 
 
-def _compared(rows: list[tuple], percent: int) -> pa.RecordBatch:
-    """Edges between documents of one n-gram that may be similar; rows are n-gram, set size, document and spread."""
-    sizes, docs, spreads = ([row[k] for row in rows] for k in (1, 2, 3))
-    docs = np.array(docs)
-    labels = may_link(np.frombuffer(b"".join(spreads), np.uint8).reshape(-1, BINS).astype(np.int16), np.array(sizes), percent)
-    linked = labels != np.arange(len(labels))
-    return _edges(0, np.full(linked.sum(), rows[0][0]), docs[linked], docs[labels[linked]])
+def _compared(rows: list[tuple], percent: int) -> Iterator[pa.RecordBatch]:
+    """Edges between documents of one n-gram that may be similar; rows are n-gram, set size, document and spread.
+
+    Similar sets are both near ``LONG_SET`` or above, and compared by many
+    bins, or both below it, and compared by few.
+    """
+    for long in (False, True):
+        own = [row for row in rows if (100 * row[1] >= percent * LONG_SET if long else row[1] < LONG_SET)]
+        if len(own) > 1:
+            spreads = np.array([np.frombuffer(row[3], np.uint8) if long else _folded(row[3]) for row in own], np.int16)
+            docs = np.array([row[2] for row in own])
+            labels = may_link(spreads, np.array([row[1] for row in own]), percent)
+            linked = labels != np.arange(len(labels))
+            yield _edges(0, np.full(linked.sum(), rows[0][0]), docs[linked], docs[labels[linked]])
 
 
 def _rows(batches) -> Iterator[tuple]:
@@ -180,7 +199,7 @@ def _candidates(percent: int) -> Callable:
             rows = list(islice(group, LIST_DOCUMENTS))
             n = len(rows) + sum(1 for _ in group)
             if 1 < n <= LIST_DOCUMENTS:
-                yield _compared(rows, percent)
+                yield from _compared(rows, percent)
             last = _edges(1, [gram], [n], [n])
             if at == 0 or n > LIST_DOCUMENTS:
                 yield last
@@ -196,7 +215,7 @@ def _tile_candidates(percent: int) -> Callable:
 
     def candidates(batches):
         for _, group in groupby(_rows(batches), itemgetter(0, 4, 5)):
-            yield _compared(list(group), percent)
+            yield from _compared(list(group), percent)
 
     return candidates
 
