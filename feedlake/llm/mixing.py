@@ -64,8 +64,8 @@ def mix_sources(
     """Documents repeated to their source's target weight, in random order.
 
     Takes the parameters of ``repetition_rates``.  Returns the columns of
-    ``docs``; ``copy_column`` adds each repetition's number, from 1.  Null is
-    a source of its own.  Rows that repeat a doc_id are repeated equally
+    ``docs``; ``copy_column`` adds each repetition's number, from 1, in place
+    of a column of that name.  Null is a source of its own.  Rows that repeat a doc_id are repeated equally
     often.  An empty table, or weights that are all zero, give no rows.
     """
     rates = written(repetition_rates(docs, weights, flatten, output_ratio), "rates").withColumnRenamed("source", "name")
@@ -83,7 +83,10 @@ def mix_sources(
         .withColumn("place", F.xxhash64(F.lit(seed + 1), "id", "copy"))
     )
     shuffled = repeated.repartition("place").sortWithinPartitions("place")
-    return shuffled.select("row.*", *([F.col("copy").alias(copy_column)] if copy_column else []))
+    if copy_column is None:
+        return shuffled.select("row.*")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != copy_column.lower()]
+    return shuffled.select(*kept, F.col("copy").alias(copy_column))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,9 +53,9 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
 
     def _encode_word(self, word: str) -> list[int]:
-        word = "".join(c.lower() for c in word)
-        if word.isalpha() and unicodedata.is_normalized("NFC", word):
-            return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        lower = "".join(c.lower() for c in word)
+        if lower.isalpha() and unicodedata.is_normalized("NFC", lower):
+            return [t.id for t in self.tokenizer.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
