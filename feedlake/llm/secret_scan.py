@@ -9,7 +9,6 @@ text.  A secret inside base64 is reported at the whole encoded piece.
 from __future__ import annotations
 
 import base64
-import binascii
 import codecs
 import hashlib
 import re
@@ -42,6 +41,9 @@ LINE_END = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
 WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{LINE_END}[A-Za-z0-9+/_-]+)+={{0,2}}")
 LINE = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_\\-]))[A-Za-z0-9+/_-]+={0,2}")
 
+# The fewest ASCII characters in a row that a secret or another layer needs: "token=" and a value of eight.
+READABLE = re.compile(rb"[\t-\r\x20-\x7E]{14}")
+
 # Compressed bytes that are unpacked at a time, few enough for any ratio, and
 # bytes and characters that are gathered from them before they are scanned.
 STEP_BYTES = 256
@@ -120,21 +122,20 @@ def _in_parts(chunks: Iterable[bytes]) -> Iterator[str]:
 
 
 def _decoded_base64(piece: str) -> Iterator[str]:
-    """The text in a piece of base64, in parts if it is long; nothing if it holds none."""
+    """What a piece of base64 may say, as it stands and unpacked, in parts if it is long.
+
+    Bytes that are no text are replaced.  Text in UTF-16 or UTF-32 also comes
+    without its zero bytes, which leaves its ASCII characters.
+    """
     body = piece.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return
-    if (chunks := _unpacked(data)) is not None:
-        yield from _in_parts(chunks)
-        return
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return
-    if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text):
-        yield text
+    body = body[: len(body) - (len(body) % 4 == 1)]  # one letter alone stands for no byte
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    plain = [data] if READABLE.search(data.replace(b"\0", b"")) else None
+    for chunks in (plain, _unpacked(data)):
+        for part in _in_parts(chunks) if chunks is not None else ():
+            yield part
+            if "\0" in part:
+                yield part.replace("\0", "")
 
 
 def unescaped(text: str) -> tuple[str, np.ndarray]:
