@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.staging import table
 
-# Labelled documents that the classifier is fitted on at most, and the most
-# characters one of them may have.
+# Labelled documents that the classifier is fitted on at most.  Of a long one
+# it learns from this many excerpts, spread over the whole text.
 TOXIC_SAMPLE = 1500
 ORDINARY_SAMPLE = 6000
-SAMPLE_CHARACTERS = 20_000
+EXCERPTS = 20
+EXCERPT_CHARACTERS = 1000
 
 WINDOW_WORDS = 8
 DICTIONARY_BYTES = 16_384
@@ -143,16 +144,24 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
+def _excerpts(text: Column) -> Column:
+    """The text itself, or evenly spread excerpts of one that is longer than all of them together."""
+    last = F.length(text) - EXCERPT_CHARACTERS
+    starts = F.sequence(F.lit(0), F.lit(EXCERPTS - 1))
+    parts = F.transform(starts, lambda k: F.substring(text, (k * last / (EXCERPTS - 1)).cast("int") + 1, F.lit(EXCERPT_CHARACTERS)))
+    return F.when(F.length(text) <= EXCERPTS * EXCERPT_CHARACTERS, text).otherwise(F.concat_ws(" ", parts))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents that are not held out."""
     usable = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     counts = dict(usable.groupBy("toxic").count().collect())
     chosen = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for kind, size in ((0, ORDINARY_SAMPLE), (1, TOXIC_SAMPLE))]
     rows = (
-        docs.select("doc_id", "text")
-        .where(F.length("text") <= SAMPLE_CHARACTERS)
+        docs.where("text is not null")
+        .select("doc_id", "text")
         .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-        .select("doc_id", "text", "toxic")
+        .select("doc_id", _excerpts(F.col("text")).alias("text"), "toxic")
         .collect()
     )
     rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id))
@@ -187,7 +196,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the threshold, each row judged by its own text."""
+    """The documents that score below the threshold, each row judged by its own text.
+
+    A null or empty text has no toxic passage: it scores like any text without
+    savings and stays, unless nearly all labelled documents are toxic.
+    """
     model, text = learn_toxicity(docs, labels), docs.columns.index("text")
 
     def keep(batches):
