@@ -1,8 +1,7 @@
 """License notices in text, by templates with optional and replaceable regions.
 
-A template is written as words with marks: ``[...]`` may be missing, ``<n>``
-stands for up to n words of any kind.  It is compiled into an automaton over
-words that accepts a notice only if all other words match exactly.
+Each template is compiled into an automaton over words that accepts a notice
+only if its mandatory wording matches exactly.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.license_texts import DENIALS, TEMPLATES
 from feedlake.llm.staging import table
 from feedlake.llm.words import ALPHANUMERIC, LOWER, chunks, utf8, word_bounds, word_hashes
 
@@ -25,53 +25,49 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Wording of common license notices.
-TEMPLATES = {
-    "gpl": (
-        "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [version <1>]",
-        "under the terms of the gnu general public license [as published by the free software foundation]",
-    ),
-    "lgpl": ("under the [terms of the] gnu lesser general public license",),
-    "apache": ("licensed under the apache license version 2 0 [the license]", "released under the apache license [version 2 0]"),
-    "mit": (
-        "released under the mit license",
-        "licensed under the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    ),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",),
-    "cc-by": ("licensed under [a] [the] creative commons attribution <3> license", "licensed under cc by [nc] [sa] [nd] <2>"),
-    "cc-by-nc": ("licensed under cc by nc [sa] [nd] <2>", "creative commons attribution noncommercial <3> license"),
-    "mpl": ("subject to the terms of the mozilla public license",),
-}
-
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def words_of(text: str) -> list[str]:
+    """Letters and digits in runs, A-Z in lower case; everything beyond ASCII belongs to words."""
+    return _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+
+
 class Template:
-    """A word automaton: for each state the words that lead on, and states reachable without a word."""
+    """An automaton over words that accepts a notice only if all its mandatory wording is there.
+
+    Each state has words that lead on, perhaps a step for any word but some,
+    and states that are reached without a word.
+    """
 
     def __init__(self, markup: str) -> None:
-        self.steps: list[dict[str | None, int]] = [{}]
+        self.steps: list[dict[str, int]] = [{}]
+        self.refused: list[set[str] | None] = [None]
         self.skips: list[set[int]] = [set()]
         opened: list[int] = []
-        for mark in re.findall(r"\[|\]|<\d+>|\w+", markup):
+        for part in re.findall(r"\[|\]|<[^>]+>|[^\[\]<]+", markup):
             here = len(self.steps) - 1
-            if mark == "[":
+            if part == "[":
                 opened.append(here)
-            elif mark == "]":
+            elif part == "]":
                 self.skips[opened.pop()].add(here)
-            elif mark[0] == "<":
-                for _ in range(int(mark[1:-1])):
-                    self._extend(None)
+            elif part.startswith("<not "):
+                self._extend(set(words_of(part)[1:]))
+            elif part[0] == "<":
+                for _ in range(int(part[1:-1])):
+                    self._extend(set())
                 for state in range(here, len(self.steps) - 1):
                     self.skips[state].add(len(self.steps) - 1)
             else:
-                self._extend(mark)
-        self.start = tuple(re.findall(r"\w+", markup.split("[")[0].split("<")[0])[:2])
+                for word in words_of(part):
+                    self.steps[-1][word] = len(self.steps)
+                    self._extend(None)
+        self.start = tuple(words_of(re.split(r"[\[<]", markup, maxsplit=1)[0])[:2])
 
-    def _extend(self, word: str | None) -> None:
-        self.steps[-1][word] = len(self.steps)
+    def _extend(self, refused: set[str] | None) -> None:
+        self.refused[-1] = refused
         self.steps.append({})
+        self.refused.append(None)
         self.skips.append(set())
 
     def _closure(self, states: set[int]) -> set[int]:
@@ -83,19 +79,19 @@ class Template:
         return states
 
     def accepts(self, words: list[str], at: int) -> bool:
-        """Whether the template's wording stands at word ``at``."""
+        """Whether the notice stands at word ``at``, and isn't denied just before it."""
+        if not DENIALS.isdisjoint(words[max(0, at - 3) : at]):
+            return False
         states, last = self._closure({0}), len(self.steps) - 1
-        while last not in states and states and at < len(words):
-            states = self._closure({self.steps[s][w] for s in states for w in (words[at], None) if w in self.steps[s]})
+        while last not in states and states and at <= len(words):
+            word = words[at] if at < len(words) else ""
+            known = {self.steps[s][word] for s in states if word in self.steps[s]}
+            other = {s + 1 for s in states if self.refused[s] is not None and word not in self.refused[s]}
+            states = self._closure(known | other)
             at += 1
         return last in states
 
 
-def words_of(text: str) -> list[str]:
-    """Letters and digits in runs, A-Z in lower case; everything beyond ASCII belongs to words."""
-    return _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
-
-
 _COMPILED = [(label, Template(markup)) for label, all_ in TEMPLATES.items() for markup in all_]
 _SPLIT = [(phrase.split(), label) for phrase, label in PHRASES.items()]
 
