@@ -68,10 +68,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, word: np.ndarray) -> tupl
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, for one piece of text."""
     with np.errstate(over="ignore"):
-        up = np.full(size + 1, _BASE, np.uint64)
-        down = np.full(size + 1, pow(_BASE, -1, 2**64), np.uint64)
+        up = np.full(CHUNK_BYTES + 1, _BASE, np.uint64)
+        down = np.full(CHUNK_BYTES + 1, pow(_BASE, -1, 2**64), np.uint64)
         up[0] = down[0] = 1
         return np.cumprod(up), np.cumprod(down)
 
@@ -83,13 +84,37 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _long_word(data: np.ndarray) -> np.uint64:
+    """The polynomial sum of one word of any length, piece by piece."""
+    up, total = _powers()[0], 0
+    for at in range(0, len(data), CHUNK_BYTES):
+        piece = _BYTE_VALUES[data[at : at + CHUNK_BYTES]]
+        total += int((piece * up[: len(piece)]).sum()) * pow(_BASE, at, 2**64)
+    return np.uint64(total % 2**64)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of each word's bytes, from one running polynomial sum over the text."""
-    size = 1 << max(19, int(len(data)).bit_length())
-    up, down = _powers(size)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit fingerprint of each word's bytes, from a running polynomial sum over the text.
+
+    A long text is read in pieces of whole words, so that the working arrays
+    don't grow with it.
+    """
+    up, down = _powers()
+    out, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(ends, begin + CHUNK_BYTES, side="right"))
+        if last == first:
+            out[first] = _long_word(data[begin : ends[first]])
+            first += 1
+            continue
+        piece = data[begin : ends[last - 1]]
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[piece] * up[: len(piece)], out=total[1:])
+        at = starts[first:last] - begin
+        out[first:last] = (total[ends[first:last] - begin] - total[at]) * down[at]
+        first = last
+    return mix(out + (ends - starts).astype(np.uint64))
 
 
 def shingle_hashes(words: np.ndarray, row_starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,12 +125,17 @@ def shingle_hashes(words: np.ndarray, row_starts: np.ndarray, length: int) -> tu
     counts = np.diff(row_starts)
     runs = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     bounds = np.concatenate([[0], np.cumsum(runs)])
-    at = np.arange(bounds[-1]) + np.repeat(row_starts[:-1] - bounds[:-1], runs)
-    size = np.repeat(np.minimum(counts, length), runs)
-    padded = np.concatenate([words, np.zeros(length, np.uint64)])
-    out = size.astype(np.uint64)
-    for k in range(length):
-        out = mix(out * np.uint64(_BASE) + np.where(k < size, padded[at + k], np.uint64(0)))
+    size = np.minimum(counts, length)
+    out = np.empty(bounds[-1], np.uint64)
+    for first in range(0, len(out), CHUNK_BYTES):
+        runs_here = np.arange(first, min(first + CHUNK_BYTES, len(out)))
+        row = np.searchsorted(bounds, runs_here, side="right") - 1
+        at, words_here = runs_here - bounds[row] + row_starts[row], size[row]
+        hashes = words_here.astype(np.uint64)
+        for k in range(length):
+            word = words[np.minimum(at + k, len(words) - 1)]
+            hashes = mix(hashes * np.uint64(_BASE) + np.where(k < words_here, word, np.uint64(0)))
+        out[runs_here] = hashes
     return out, bounds
 
 
@@ -113,6 +143,11 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Fingerprints of every ``length`` consecutive words, whatever row they are in."""
     if len(words) < length:
         return np.empty(0, np.uint64)
-    up, down = _powers(1 << max(19, len(words).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
-    return mix((total[length:] - total[:-length]) * down[: len(words) - length + 1])
+    up, down = _powers()
+    out = np.empty(len(words) - length + 1, np.uint64)
+    step = CHUNK_BYTES - length
+    for first in range(0, len(out), step):
+        piece = words[first : first + step + length - 1]
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(piece * up[: len(piece)])])
+        out[first : first + step] = (total[length:] - total[:-length]) * down[: len(piece) - length + 1]
+    return mix(out)
