@@ -170,18 +170,25 @@ def nearest(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     routed = written(rows.mapInArrow(route, "vec_id long, vector array<double>, parts array<int>"), "routed")
     index = routed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
     queries = routed.where(F.col("vec_id") % every == 0)
-    sizes = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def search(queries: DataFrame, visits: int) -> DataFrame:
-        blocks = index.join(F.broadcast(sizes), "part").withColumn("row_block", F.pmod(F.xxhash64("vec_id"), "row_blocks").cast("int"))
-        blocks = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).drop("row_blocks")
+        asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode(F.slice("parts", 1, visits)).alias("part"))
+        # A part's rows are copied once per block of its own queries, and not at all if it has none.
+        sizes = (
+            index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
+            .join(asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks")), "part")
+        )
+        blocks = (
+            index.join(F.broadcast(sizes), "part")
+            .withColumn("row_block", F.pmod(F.xxhash64("vec_id"), "row_blocks").cast("int"))
+            .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
+            .drop("row_blocks", "query_blocks")
+        )
         asked = (
-            queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode(F.slice("parts", 1, visits)).alias("part"))
-            .join(F.broadcast(sizes), "part")
+            asked.join(F.broadcast(sizes), "part")
             .withColumn("row_block", F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)))
-            .withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
-            .drop("row_blocks")
+            .withColumn("query_block", F.pmod(F.xxhash64("query_id"), "query_blocks").cast("int"))
+            .drop("row_blocks", "query_blocks")
         )
         block = ["part", "row_block", "query_block"]
         best = blocks.groupBy(*block).cogroup(asked.groupBy(*block)).applyInArrow(_best_in_block(k), "query_id long, vec_id long, score double")
