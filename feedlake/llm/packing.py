@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.staging import table, written
-from feedlake.llm.tokens import tokenizer_definition, word_encoder
+from feedlake.llm.tokens import CHUNK_BYTES, tokenizer_definition, word_encoder
+from feedlake.llm.words import chunks, utf8
 
 # Second lengths tried for each first length of a pattern of three.
 SECOND_LENGTHS = 48
@@ -113,6 +114,13 @@ def packing_plan(histogram: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     return plan
 
 
+def _small_batches(batches):
+    """Batches (doc_id, text) of about CHUNK_BYTES of text, as a text's ids take more room than the text."""
+    for batch in batches:
+        for first, end in chunks(utf8(batch.column(1))[1], CHUNK_BYTES):
+            yield batch.slice(first, end - first)
+
+
 def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool):
     """Cut each document's ids into pieces and rank them among the task's pieces of the same length."""
 
@@ -120,7 +128,7 @@ def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool):
         encoder = word_encoder(definition)
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in _small_batches(batches):
             rows, parts = [], []
             for row, ids in enumerate(encoder.encode(batch.column(1), end_id)):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -156,7 +164,8 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, token
     histogram = np.zeros(capacity + 1, np.int64)
     for length, n in counts.groupBy("length").agg(F.sum("n")).collect():
         histogram[length] = n
-    plan = docs.sparkSession.createDataFrame(packing_plan(histogram), "length long, first long, last long, sequence long, offset long")
+    places = np.array(packing_plan(histogram), np.int64).reshape(-1, 5).T
+    plan = docs.sparkSession.createDataFrame(pa.table([*places], ["length", "first", "last", "sequence", "offset"]))  # Arrow needs no more Python workers
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     ranked = pieces.join(counts.select("length", "task", F.coalesce(earlier, F.lit(0)).alias("earlier")), ["length", "task"]).withColumn("rank", F.col("rank") + F.col("earlier"))
     placed = ranked.join(F.broadcast(plan), "length").where("rank between first and last")

@@ -20,7 +20,7 @@ from feedlake.llm.words import LOWER, chunks, utf8, word_hashes
 
 # Bytes of text handled together, and distinct words a worker remembers.
 CHUNK_BYTES = 1 << 21
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_000_000
 
 _SPACE, _LETTER, _MARK, _OTHER = 0, 1, 2, 4
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -44,14 +44,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
-        self.forget()
-
-    def forget(self) -> None:
         self.known = np.empty(0, np.uint64)
         self.first = np.empty(0, np.int64)
         self.count = np.empty(0, np.int64)
+        self.again = np.empty(0, bool)
         self.ids = np.empty(0, np.uint32)
 
+    def _ids_of(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the known words at ``place``, one word after another, and the ids before each word."""
+        count = self.count[place]
+        before = np.concatenate([[0], np.cumsum(count)])
+        return self.ids[np.arange(before[-1]) + np.repeat(self.first[place] - before[:-1], count)], before
+
+    def _make_room(self) -> None:
+        """Forget the words that came in one chunk only since the last time; most words of a large corpus do."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > REMEMBERED_WORDS // 2:
+            kept = kept[:0]
+        self.ids, before = self._ids_of(kept)
+        self.known, self.first, self.count = self.known[kept], before[:-1], self.count[kept]
+        self.again = np.zeros(len(kept), bool)
+
     def _encode_word(self, word: str) -> list[int]:
         lower = "".join(c.lower() for c in word)
         if lower.isalpha() and unicodedata.is_normalized("NFC", lower):
@@ -68,6 +81,7 @@ class WordEncoder:
         self.known = known[order]
         self.first = np.concatenate([self.first, first])[order]
         self.count = np.concatenate([self.count, count])[order]
+        self.again = np.concatenate([self.again, np.zeros(len(hashes), bool)])[order]
 
     def _chunk(self, text: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         text = LOWER[text]
@@ -82,17 +96,15 @@ class WordEncoder:
         starts, ends = starts[word], ends[word]
         hashes, at, back = np.unique(word_hashes(text, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > REMEMBERED_WORDS:
-            self.forget()
+            self._make_room()
         place = np.searchsorted(self.known, hashes)
         new = np.ones(len(hashes), bool) if not len(self.known) else self.known[np.minimum(place, len(self.known) - 1)] != hashes
+        self.again[place[~new]] = True
         if new.any():
             data = text.tobytes()
             self._learn(hashes[new], [data[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
             place = np.searchsorted(self.known, hashes)
-        place = place[back]
-        count = self.count[place]
-        before = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.arange(before[-1]) + np.repeat(self.first[place] - before[:-1], count)] if len(place) else np.empty(0, np.uint32)
+        ids, before = self._ids_of(place[back])
         bounds = before[np.searchsorted(starts, offsets)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
